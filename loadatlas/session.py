@@ -25,6 +25,8 @@ RECOMMENDED_CONF: dict[str, str] = {
     # Geometries can be tens of thousands of vertices; keep Arrow batches small.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "2048",
     "spark.ui.enabled": "false",
+    # Geometry plans carry large array expressions; cap their printed form.
+    "spark.sql.maxPlanStringLength": "200000",
 }
 
 

@@ -11,7 +11,8 @@ def spark():
     checkpoints = tempfile.mkdtemp(prefix="loadatlas-tests-")
     session = build_session(
         "loadatlas-tests", master="local[4]",
-        conf={"spark.sql.shuffle.partitions": "8", "spark.checkpoint.dir": checkpoints},
+        conf={"spark.sql.shuffle.partitions": "8", "spark.checkpoint.dir": checkpoints,
+              "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"},
     )
     yield session
     session.stop()
