@@ -81,3 +81,14 @@ def drop_groups_with_invalid(rows: DataFrame, group: Sequence[str]) -> DataFrame
     """Keep only groups none of whose rows has ``is_valid`` false (all or nothing)."""
     bad = rows.where(~F.col("is_valid")).select(*group).distinct()
     return rows.join(bad, list(group), "left_anti")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Cache ``df`` and compute it once, so later joins see its measured size.
+
+    Spark then broadcasts it only if that size is under the broadcast
+    threshold, and otherwise shuffles as usual.
+    """
+    df = df.persist()
+    df.count()
+    return df

@@ -22,13 +22,13 @@ DEFAULT_CUTOFF = dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc)
 PLACE = ["place_name", "charge_category", "scenario", "year"]
 
 
-def _rollup(spark: SparkSession, tables_dir: str, crosswalk: str, target) -> DataFrame:
+def table_rollup(spark: SparkSession, tables_dir: str, crosswalk: str, target) -> DataFrame:
     return rollup(read_evolved_load(spark, tables_dir), read_table(spark, tables_dir, crosswalk),
                   target, sort=False)
 
 
 def place_rollup(spark, tables_dir):
-    return _rollup(spark, tables_dir, "place_crosswalk", "place_name")
+    return table_rollup(spark, tables_dir, "place_crosswalk", "place_name")
 
 
 def hourly_load_long(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,19 +43,19 @@ def peak_hour_by_place(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def utility_peak_by_scenario(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Coincident peak across charge categories per utility, scenario and year."""
-    util = _rollup(spark, tables_dir, "utility_crosswalk", "utility_name")
+    util = table_rollup(spark, tables_dir, "utility_crosswalk", "utility_name")
     return profiles.coincident_peak(util, ["utility_name", "scenario", "year"])
 
 
 def state_coincident_peak(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Statewide coincident peak across places and categories per scenario and year."""
-    state = _rollup(spark, tables_dir, "place_crosswalk", "place_state")
+    state = table_rollup(spark, tables_dir, "place_crosswalk", "place_state")
     return profiles.coincident_peak(state, ["place_state", "scenario", "year"])
 
 
 def top_places_by_peak(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` places with the highest coincident peak per state, scenario and year."""
-    places = _rollup(spark, tables_dir, "place_crosswalk", ["place_name", "place_state"])
+    places = table_rollup(spark, tables_dir, "place_crosswalk", ["place_name", "place_state"])
     peaks = profiles.coincident_peak(places, ["place_name", "place_state", "scenario", "year"])
     return profiles.top_by_peak(peaks, ["place_state", "scenario", "year"], "place_name", n)
 
@@ -140,7 +140,7 @@ def block_group_load_with_demographics(spark: SparkSession, tables_dir: str) ->
 
 
 def _utility_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    util = _rollup(spark, tables_dir, "utility_crosswalk", "utility_name")
+    util = table_rollup(spark, tables_dir, "utility_crosswalk", "utility_name")
     return util.select("utility_name", "scenario", "year", daily_energy().alias("daily_kwh"))
 
 
