@@ -230,3 +230,10 @@ def rollup_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum("daily_kwh").alias("load_kwh"),
         F.coalesce(F.sum(F.col("daily_kwh") * F.col("place_w")), F.lit(0.0)).alias("place_kwh"),
         F.coalesce(F.sum(F.col("daily_kwh") * F.col("utility_w")), F.lit(0.0)).alias("utility_kwh"))
+
+
+def load_profile_clusters(spark: SparkSession, tables_dir: str, k: int = 8) -> DataFrame:
+    """Eight typical daily shapes of evolved block-group load curves (k-means)."""
+    from loadatlas.operators.clustering import profile_clusters
+
+    return profile_clusters(spark, read_evolved_load(spark, tables_dir), k)
