@@ -10,19 +10,22 @@ points.
 
 Nothing here loops over geometries or sends one geometry to one task:
 
-1. Ring checks are array expressions on each row.
-2. Rings are exploded to segments. Each geometry gets its own grid, with a
-   cell size of twice its mean segment length, and every segment is listed
-   in the cells its line passes through. A self-join on (geometry, cell)
-   yields the candidate segment pairs, so a 40,000-vertex coastline costs
-   about linear work spread over many tasks, not a quadratic test in one.
+1. Ring checks and a per-geometry grid (origin; square cells with sides of
+   twice the median segment extent) are array expressions on each row.
+2. Rings are exploded to segments and every segment is listed in the grid
+   cells its line passes through. A self-join on (geometry, cell) yields
+   the candidate segment pairs, so a 40,000-vertex coastline costs about
+   linear work spread over many tasks, not a quadratic test in one.
 3. Pairs are classified by orientation signs: proper crossings, collinear
    overlaps and point touches.
 4. Hole and part containment uses ray crossing counts: test vertices are
-   joined to the segments in the same horizontal band of the grid.
+   joined to the segments in the same horizontal band of the grid. Only
+   geometries with holes or several parts take this step.
 5. Touches between rings form a small graph per polygon; label propagation
    finds its components and a component with as many edges as nodes holds a
-   cycle, which means the touches enclose part of the interior.
+   cycle, which means the touches enclose part of the interior. Only
+   polygons with two or more touch points can hold a cycle, so usually no
+   round runs at all.
 """
 
 from __future__ import annotations
@@ -34,6 +37,7 @@ from pyspark.sql import functions as F
 
 # Relative padding of cell ranges, so rounding never drops a cell a segment touches.
 _PAD = 1e-9
+SEG_COLS = ("part", "ring", "seg", "nseg", "x1", "y1", "x2", "y2")
 
 
 def _finite(v: Column) -> Column:
@@ -48,10 +52,52 @@ def _between(v, a, b) -> Column:
     return (v >= F.least(a, b)) & (v <= F.greatest(a, b))
 
 
+def _ring_steps(r: Column) -> Column:
+    """Per segment of a ring: max(|dx|, |dy|)."""
+    last = F.greatest(F.size(r) - 1, F.lit(1))
+    return F.zip_with(F.slice(r, 1, last), F.slice(r, 2, last),
+                      lambda a, b: F.greatest(F.abs(b["x"] - a["x"]), F.abs(b["y"] - a["y"])))
+
+
+def _median_step(rings: Column) -> Column:
+    steps = F.array_sort(F.filter(F.flatten(F.transform(rings, _ring_steps)),
+                                  lambda v: v.isNotNull() & (v > 0)))
+    return F.when(F.size(steps) > 0, F.element_at(steps, (F.size(steps) / 2).cast("int") + 1))
+
+
+def with_grid(geoms: DataFrame) -> DataFrame:
+    """Add per-geometry grid origin ``gx, gy``, cell sizes ``csx, csy`` and shape flags.
+
+    Cells are squares with sides of twice the median segment extent
+    (max of |dx|, |dy|), so a cell holds a few segments even when a few long
+    segments would inflate a mean.
+    """
+    polys = F.col("polygons")
+    rings = F.flatten(polys)
+    pts = F.flatten(rings)
+    xs = F.transform(pts, lambda p: p["x"])
+    ys = F.transform(pts, lambda p: p["y"])
+    g = geoms.select("*", F.array_min(xs).alias("gx"), F.array_min(ys).alias("gy"),
+                     F.array_max(xs).alias("_mx"), F.array_max(ys).alias("_my"),
+                     _median_step(rings).alias("_step"),
+                     F.size(polys).alias("nparts"),
+                     F.exists(polys, lambda p: F.size(p) > 1).alias("has_holes"))
+    extent = F.greatest(F.col("_mx") - F.col("gx"), F.col("_my") - F.col("gy"), F.lit(1e-9))
+
+    def side(step):
+        cell = F.greatest(F.lit(2.0) * F.coalesce(step, extent), extent / F.lit(1e6))
+        return F.when(_finite(cell), cell).otherwise(F.lit(1.0))
+
+    cell = side(F.col("_step"))
+    return g.withColumn("csx", cell).withColumn("csy", cell).drop("_mx", "_my", "_step") \
+        .withColumn("complex", (F.col("nparts") > 1) | F.col("has_holes"))
+
+
 def rings_of(geoms: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per ring: keys, part, ring, cleaned vertices and ring checks."""
-    parts = geoms.select(*keys, F.posexplode("polygons").alias("part", "poly"))
-    rings = parts.select(*keys, "part", F.posexplode("poly").alias("ring", "pts"))
+    """One row per ring: keys, grid, part, ring, cleaned vertices and ring checks."""
+    carry = list(keys) + ["gx", "gy", "csx", "csy", "nparts", "complex"]
+    parts = geoms.select(*carry, F.posexplode("polygons").alias("part", "poly"))
+    rings = parts.select(*carry, "part", F.posexplode("poly").alias("ring", "pts"))
     clean = F.filter(F.col("pts"), lambda p, i: (i == 0) | (p != F.col("pts")[i - 1]))
     rings = rings.withColumn("pts", clean)
     n = F.size("pts")
@@ -60,36 +106,16 @@ def rings_of(geoms: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rings.withColumn("ring_ok", (n >= 4) & closed & finite)
 
 
-def _grid(rings: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per geometry: origin and cell size (twice the mean segment extent)."""
-    seg_len = F.aggregate(
-        F.zip_with(F.slice("pts", 1, F.size("pts") - 1), F.slice("pts", 2, F.size("pts")),
-                   lambda a, b: F.greatest(F.abs(b["x"] - a["x"]), F.abs(b["y"] - a["y"]))),
-        F.lit(0.0), lambda acc, v: acc + v)
-    per_ring = rings.select(
-        *keys, seg_len.alias("len"), (F.size("pts") - 1).alias("nseg"),
-        F.array_min(F.transform("pts", lambda p: p["x"])).alias("minx"),
-        F.array_min(F.transform("pts", lambda p: p["y"])).alias("miny"),
-        F.array_max(F.transform("pts", lambda p: p["x"])).alias("maxx"),
-        F.array_max(F.transform("pts", lambda p: p["y"])).alias("maxy"))
-    g = per_ring.groupBy(*keys).agg(F.sum("len").alias("len"), F.sum("nseg").alias("nseg"),
-                                    F.min("minx").alias("gx"), F.min("miny").alias("gy"),
-                                    F.max("maxx").alias("mx"), F.max("maxy").alias("my"))
-    extent = F.greatest(F.col("mx") - F.col("gx"), F.col("my") - F.col("gy"))
-    cell = F.greatest(F.lit(2.0) * F.col("len") / F.greatest(F.col("nseg"), F.lit(1)),
-                      extent / F.lit(1e6), F.lit(1e-12))
-    return g.select(*keys, "gx", "gy", cell.alias("cs"))
-
-
 def segments_of(rings: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per ring segment with its end points and the ring's segment count."""
     pts = F.col("pts")
     pairs = F.zip_with(F.slice(pts, 1, F.size(pts) - 1), F.slice(pts, 2, F.size(pts)),
                        lambda a, b: F.struct(a.alias("a"), b.alias("b")))
+    carry = list(keys) + ["gx", "gy", "csx", "csy", "complex"]
     segs = rings.where(F.size(pts) >= 2).select(
-        *keys, "part", "ring", (F.size(pts) - 1).alias("nseg"),
+        *carry, "part", "ring", (F.size(pts) - 1).alias("nseg"),
         F.posexplode(pairs).alias("seg", "s"))
-    return segs.select(*keys, "part", "ring", "nseg", "seg",
+    return segs.select(*carry, "part", "ring", "nseg", "seg",
                        F.col("s.a.x").alias("x1"), F.col("s.a.y").alias("y1"),
                        F.col("s.b.x").alias("x2"), F.col("s.b.y").alias("y2"))
 
@@ -99,35 +125,43 @@ def _cells(seg: DataFrame) -> DataFrame:
 
     Columns are enumerated along x; within a column the segment's y range
     there gives the rows. Work is proportional to the segment's length in
-    cells, also for long diagonal segments.
+    cells, also for long diagonal segments. A cell is one long:
+    column x 2^32 + row.
     """
-    cs, gx, gy = F.col("cs"), F.col("gx"), F.col("gy")
+    csx, csy, gx, gy = F.col("csx"), F.col("csy"), F.col("gx"), F.col("gy")
     x1, y1, x2, y2 = F.col("x1"), F.col("y1"), F.col("x2"), F.col("y2")
     lo_x, hi_x = F.least(x1, x2), F.greatest(x1, x2)
-    pad = cs * _PAD
-    c0 = F.floor((lo_x - gx - pad) / cs)
-    c1 = F.floor((hi_x - gx + pad) / cs)
+    c0 = F.floor((lo_x - gx - csx * _PAD) / csx)
+    c1 = F.floor((hi_x - gx + csx * _PAD) / csx)
     dx = x2 - x1
 
     def rows_in(cx):
-        xa = F.greatest(lo_x, gx + cx * cs)
-        xb = F.least(hi_x, gx + (cx + 1) * cs)
+        xa = F.greatest(lo_x, gx + cx * csx)
+        xb = F.least(hi_x, gx + (cx + 1) * csx)
         ya = F.when(dx == 0, y1).otherwise(y1 + (xa - x1) * (y2 - y1) / dx)
         yb = F.when(dx == 0, y2).otherwise(y1 + (xb - x1) * (y2 - y1) / dx)
-        r0 = F.floor((F.least(ya, yb) - gy - pad) / cs)
-        r1 = F.floor((F.greatest(ya, yb) - gy + pad) / cs)
-        return F.transform(F.sequence(r0, r1), lambda cy: F.struct(cx.alias("cx"), cy.alias("cy")))
+        r0 = F.floor((F.least(ya, yb) - gy - csy * _PAD) / csy)
+        r1 = F.floor((F.greatest(ya, yb) - gy + csy * _PAD) / csy)
+        return F.transform(F.sequence(r0, r1), lambda cy: cx * F.lit(1 << 32) + cy)
 
     cells = F.flatten(F.transform(F.sequence(c0, c1), rows_in))
-    return seg.withColumn("cell", F.explode(cells))
+    return seg.select(*seg.columns, F.explode(cells).alias("cell"))
 
 
 def _contacts(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Candidate segment pairs sharing a cell, classified."""
-    a = cells.select(*keys, F.col("cell"), *[F.col(c).alias(f"a_{c}") for c in
-                                             ("part", "ring", "seg", "nseg", "x1", "y1", "x2", "y2")])
-    b = cells.select(*keys, F.col("cell"), *[F.col(c).alias(f"b_{c}") for c in
-                                             ("part", "ring", "seg", "x1", "y1", "x2", "y2")])
+    """Candidate segment pairs sharing a cell, classified.
+
+    Returns ``bad`` (a crossing, an overlap, or a self-touch of one ring)
+    and, for point touches between different rings of one part, the touch
+    flags ``t1``-``t4`` of the four end points.
+    """
+    # The pair count can far exceed the cell rows (dense rings), so the join
+    # keeps its full partition count rather than letting adaptive execution
+    # coalesce the small input into a few tasks.
+    parts = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cells = cells.repartition(parts, *keys, "cell")
+    a = cells.select(*keys, "cell", *[F.col(c).alias(f"a_{c}") for c in SEG_COLS])
+    b = cells.select(*keys, "cell", *[F.col(c).alias(f"b_{c}") for c in SEG_COLS if c != "nseg"])
     first = (F.col("a_part") < F.col("b_part")) | (
         (F.col("a_part") == F.col("b_part")) & ((F.col("a_ring") < F.col("b_ring")) | (
             (F.col("a_ring") == F.col("b_ring")) & (F.col("a_seg") < F.col("b_seg")))))
@@ -136,11 +170,14 @@ def _contacts(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     boxes = (F.least(ax1, ax2) <= F.greatest(bx1, bx2)) & (F.least(bx1, bx2) <= F.greatest(ax1, ax2)) \
         & (F.least(ay1, ay2) <= F.greatest(by1, by2)) & (F.least(by1, by2) <= F.greatest(ay1, ay2))
     pairs = a.join(b, list(keys) + ["cell"]).where(first & boxes)
-
-    d1 = _orient(ax1, ay1, ax2, ay2, bx1, by1)
-    d2 = _orient(ax1, ay1, ax2, ay2, bx2, by2)
-    d3 = _orient(bx1, by1, bx2, by2, ax1, ay1)
-    d4 = _orient(bx1, by1, bx2, by2, ax2, ay2)
+    ids = list(keys) + ["a_part", "a_ring", "a_seg", "a_nseg", "b_part", "b_ring", "b_seg"]
+    coords = ["a_x1", "a_y1", "a_x2", "a_y2", "b_x1", "b_y1", "b_x2", "b_y2"]
+    staged = pairs.select(*ids, *coords,
+                          _orient(ax1, ay1, ax2, ay2, bx1, by1).alias("d1"),
+                          _orient(ax1, ay1, ax2, ay2, bx2, by2).alias("d2"),
+                          _orient(bx1, by1, bx2, by2, ax1, ay1).alias("d3"),
+                          _orient(bx1, by1, bx2, by2, ax2, ay2).alias("d4"))
+    d1, d2, d3, d4 = (F.col(c) for c in ("d1", "d2", "d3", "d4"))
     proper = (F.signum(d1) * F.signum(d2) < 0) & (F.signum(d3) * F.signum(d4) < 0)
     collinear = (d1 == 0) & (d2 == 0)
     vertical = ax1 == ax2
@@ -149,25 +186,37 @@ def _contacts(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     blo = F.when(vertical, F.least(by1, by2)).otherwise(F.least(bx1, bx2))
     bhi = F.when(vertical, F.greatest(by1, by2)).otherwise(F.greatest(bx1, bx2))
     overlap = collinear & (F.least(ahi, bhi) > F.greatest(alo, blo))
-
-    def on(d, px, py, sx1, sy1, sx2, sy2):
-        return (d == 0) & _between(px, sx1, sx2) & _between(py, sy1, sy2)
-
-    touch_pts = F.filter(F.array(
-        F.when(on(d1, bx1, by1, ax1, ay1, ax2, ay2), F.struct(bx1.alias("x"), by1.alias("y"))),
-        F.when(on(d2, bx2, by2, ax1, ay1, ax2, ay2), F.struct(bx2.alias("x"), by2.alias("y"))),
-        F.when(on(d3, ax1, ay1, bx1, by1, bx2, by2), F.struct(ax1.alias("x"), ay1.alias("y"))),
-        F.when(on(d4, ax2, ay2, bx1, by1, bx2, by2), F.struct(ax2.alias("x"), ay2.alias("y")))),
-        lambda p: p.isNotNull())
+    t1 = (d1 == 0) & _between(bx1, ax1, ax2) & _between(by1, ay1, ay2)
+    t2 = (d2 == 0) & _between(bx2, ax1, ax2) & _between(by2, ay1, ay2)
+    t3 = (d3 == 0) & _between(ax1, bx1, bx2) & _between(ay1, by1, by2)
+    t4 = (d4 == 0) & _between(ax2, bx1, bx2) & _between(ay2, by1, by2)
+    flags = staged.select(*ids, *coords, proper.alias("proper"), overlap.alias("overlap"),
+                          t1.alias("t1"), t2.alias("t2"), t3.alias("t3"), t4.alias("t4"))
     same_ring = (F.col("a_part") == F.col("b_part")) & (F.col("a_ring") == F.col("b_ring"))
     adjacent = same_ring & ((F.col("b_seg") == F.col("a_seg") + 1) | (
         (F.col("a_seg") == 0) & (F.col("b_seg") == F.col("a_nseg") - 1)))
-    touches = F.size(touch_pts) > 0
-    bad = F.when(adjacent, overlap) \
-        .when(same_ring, proper | overlap | touches) \
-        .otherwise(proper | overlap)
-    return pairs.select(*keys, "a_part", "a_ring", "b_part", "b_ring", bad.alias("bad"),
-                        F.when(~same_ring & ~proper & ~overlap, touch_pts).alias("touch_pts"))
+    touches = F.col("t1") | F.col("t2") | F.col("t3") | F.col("t4")
+    bad = F.when(adjacent, F.col("overlap")) \
+        .when(same_ring, F.col("proper") | F.col("overlap") | touches) \
+        .otherwise(F.col("proper") | F.col("overlap"))
+    ring_touch = ~same_ring & (F.col("a_part") == F.col("b_part")) & ~F.col("proper") \
+        & ~F.col("overlap") & touches
+    return flags.select(*keys, *coords, "a_part", "a_ring", "b_ring", "t1", "t2", "t3", "t4",
+                        bad.alias("bad"), ring_touch.alias("ring_touch"))
+
+
+def _touch_points(contacts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """(keys, part, ring, x, y): each point where a ring touches another ring of its part."""
+    t = contacts.where("ring_touch")
+    pts = F.filter(F.array(
+        F.when(F.col("t1"), F.struct(F.col("b_x1").alias("x"), F.col("b_y1").alias("y"))),
+        F.when(F.col("t2"), F.struct(F.col("b_x2").alias("x"), F.col("b_y2").alias("y"))),
+        F.when(F.col("t3"), F.struct(F.col("a_x1").alias("x"), F.col("a_y1").alias("y"))),
+        F.when(F.col("t4"), F.struct(F.col("a_x2").alias("x"), F.col("a_y2").alias("y")))),
+        lambda p: p.isNotNull())
+    t = t.select(*keys, F.col("a_part").alias("part"), "a_ring", "b_ring", F.explode(pts).alias("p"))
+    return t.select(*keys, "part", F.col("a_ring").alias("ring"), "p.x", "p.y").unionByName(
+        t.select(*keys, "part", F.col("b_ring").alias("ring"), "p.x", "p.y")).distinct()
 
 
 def _containment(rings: DataFrame, seg: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -178,24 +227,18 @@ def _containment(rings: DataFrame, seg: DataFrame, keys: Sequence[str]) -> DataF
     segments of its horizontal grid band and counts crossings of a ray
     towards +x.
     """
-    shape = rings.groupBy(*keys).agg(F.max("part").alias("max_part"), F.max("ring").alias("max_ring"))
-    complex_ = shape.where((F.col("max_part") > 0) | (F.col("max_ring") > 0)).select(*keys)
-    tested = rings.join(complex_, list(keys), "left_semi")
-    pts = tested.select(*keys, "part", "ring", "gx", "gy", "cs", F.posexplode(
+    tested = rings.where(F.col("complex") & ((F.col("ring") > 0) | (F.col("nparts") > 1)))
+    pts = tested.select(*keys, "part", "ring", "gy", "csy", F.posexplode(
         F.slice("pts", 1, F.greatest(F.size("pts") - 1, F.lit(1)))).alias("vid", "p"))
     pts = pts.select(*keys, F.col("part").alias("p_part"), F.col("ring").alias("p_ring"), "vid",
                      F.col("p.x").alias("px"), F.col("p.y").alias("py"),
-                     F.floor((F.col("p.y") - F.col("gy")) / F.col("cs")).alias("band"))
-    pts = pts.join(shape.where(F.col("max_part") > 0).select(*keys, F.lit(True).alias("multi")),
-                   list(keys), "left")
-    pts = pts.where((F.col("p_ring") > 0) | F.col("multi").isNotNull())
-
-    band_seg = seg.join(complex_, list(keys), "left_semi")
-    pad = F.col("cs") * _PAD
-    b0 = F.floor((F.least("y1", "y2") - F.col("gy") - pad) / F.col("cs"))
-    b1 = F.floor((F.greatest("y1", "y2") - F.col("gy") + pad) / F.col("cs"))
-    band_seg = band_seg.select(*keys, "part", "ring", "x1", "y1", "x2", "y2",
-                               F.explode(F.sequence(b0, b1)).alias("band"))
+                     F.floor((F.col("p.y") - F.col("gy")) / F.col("csy")).alias("band"))
+
+    pad = F.col("csy") * _PAD
+    b0 = F.floor((F.least("y1", "y2") - F.col("gy") - pad) / F.col("csy"))
+    b1 = F.floor((F.greatest("y1", "y2") - F.col("gy") + pad) / F.col("csy"))
+    band_seg = seg.where("complex").select(*keys, "part", "ring", "x1", "y1", "x2", "y2",
+                                           F.explode(F.sequence(b0, b1)).alias("band"))
     j = pts.join(band_seg, list(keys) + ["band"])
     hole_pt = F.col("p_ring") > 0
     target = F.when(hole_pt, (F.col("part") == F.col("p_part")) & (F.col("ring") != F.col("p_ring"))) \
@@ -210,12 +253,12 @@ def _containment(rings: DataFrame, seg: DataFrame, keys: Sequence[str]) -> DataF
     per_ring = j.groupBy(*keys, "p_part", "p_ring", "vid", "part", "ring").agg(
         F.sum(crosses.cast("int")).alias("cross"), F.max(on_seg).alias("on"))
 
-    # A hole vertex strictly outside its shell (no row for the shell = outside).
-    shell_rows = per_ring.where(F.col("p_ring") > 0).where(F.col("ring") == 0).select(
-        *keys, "p_part", "p_ring", "vid", ((F.col("cross") % 2 == 1) | F.col("on")).alias("inside"))
-    hole_pts = pts.where(F.col("p_ring") > 0).select(*keys, "p_part", "p_ring", "vid")
-    hole_out = hole_pts.join(shell_rows, list(keys) + ["p_part", "p_ring", "vid"], "left") \
-        .where(~F.coalesce(F.col("inside"), F.lit(False))).select(*keys)
+    vertex = list(keys) + ["p_part", "p_ring", "vid"]
+    # A hole vertex inside or on its shell; a vertex with no row for the shell is outside.
+    inside_shell = per_ring.where((F.col("p_ring") > 0) & (F.col("ring") == 0)) \
+        .where((F.col("cross") % 2 == 1) | F.col("on")).select(*vertex)
+    hole_pts = pts.where(F.col("p_ring") > 0).select(*vertex)
+    hole_out = hole_pts.join(inside_shell, vertex, "left_anti").select(*keys)
     # A hole vertex strictly inside another hole.
     nested = per_ring.where((F.col("p_ring") > 0) & (F.col("ring") > 0)) \
         .where((F.col("cross") % 2 == 1) & ~F.col("on")).select(*keys)
@@ -226,7 +269,7 @@ def _containment(rings: DataFrame, seg: DataFrame, keys: Sequence[str]) -> DataF
     return hole_out.unionByName(nested).unionByName(overlapping)
 
 
-def _touch_cycles(touches: DataFrame, keys: Sequence[str], max_rounds: int = 64) -> DataFrame:
+def _touch_cycles(touches: DataFrame, keys: Sequence[str], max_rounds: int = 10_000) -> DataFrame:
     """Polygons whose ring touches enclose part of the interior.
 
     Nodes are rings and touch points; an edge joins a ring to each point
@@ -235,12 +278,18 @@ def _touch_cycles(touches: DataFrame, keys: Sequence[str], max_rounds: int = 64)
     component with at least as many edges as nodes contains a cycle.
     """
     grp = list(keys) + ["part"]
-    edges = touches.select(*grp, F.concat(F.lit("r"), F.col("ring").cast("string")).alias("u"),
-                           F.concat(F.lit("p"), F.col("x").cast("string"), F.lit(","),
-                                    F.col("y").cast("string")).alias("v")).distinct().checkpoint()
+    # A cycle needs two distinct touch points in one polygon part.
+    multi = touches.groupBy(*grp).agg(F.count_distinct("x", "y").alias("n")) \
+        .where(F.col("n") >= 2).select(*grp)
+    edges = touches.join(multi, grp, "left_semi").select(
+        *grp, F.concat(F.lit("r"), F.col("ring").cast("string")).alias("u"),
+        F.concat(F.lit("p"), F.col("x").cast("string"), F.lit(","),
+                 F.col("y").cast("string")).alias("v")).distinct().persist()
+    if edges.limit(1).count() == 0:
+        return edges.select(*keys).limit(0)
     nodes = edges.select(*grp, F.col("u").alias("n")).unionByName(
         edges.select(*grp, F.col("v").alias("n"))).distinct()
-    labels = nodes.withColumn("label", F.col("n")).checkpoint()
+    labels = nodes.withColumn("label", F.col("n")).persist()
     for _ in range(max_rounds):
         lu = labels.select(*grp, F.col("n").alias("u"), F.col("label").alias("lu"))
         lv = labels.select(*grp, F.col("n").alias("v"), F.col("label").alias("lv"))
@@ -267,28 +316,22 @@ def geometry_validity(geoms: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Each row is tested as one geometry: all its parts together. To test
     polygon parts on their own, pass one part per row. A null geometry is
-    invalid.
+    invalid. Only keys and flags leave this function; geometries are never
+    shuffled by it except as segments.
     """
     keys = list(keys)
-    base = geoms.select(*keys, "polygons")
-    rings = rings_of(base.where(F.col("polygons").isNotNull()), keys)
-    grid = _grid(rings, keys)
-    rings = rings.join(grid, keys).persist()
+    present = geoms.where(F.col("polygons").isNotNull()).select(*keys, "polygons")
+    rings = rings_of(with_grid(present), keys).persist()
     bad_rings = rings.where(~F.col("ring_ok")).select(*keys)
 
-    seg = segments_of(rings.where(F.col("ring_ok")), keys).join(grid, keys)
+    seg = segments_of(rings.where(F.col("ring_ok")), keys)
     contacts = _contacts(_cells(seg), keys).persist()
     bad_pairs = contacts.where(F.col("bad")).select(*keys)
-    touches = contacts.where((F.col("a_part") == F.col("b_part")) & (F.size("touch_pts") > 0)) \
-        .select(*keys, F.col("a_part").alias("part"), F.col("a_ring"), F.col("b_ring"),
-                F.explode("touch_pts").alias("t"))
-    touches = touches.select(*keys, "part", F.col("a_ring").alias("ring"), "t.x", "t.y") \
-        .unionByName(touches.select(*keys, "part", F.col("b_ring").alias("ring"), "t.x", "t.y"))
-    cycles = _touch_cycles(touches, keys)
+    cycles = _touch_cycles(_touch_points(contacts, keys), keys)
     contained = _containment(rings.where(F.col("ring_ok")), seg, keys)
 
     invalid = bad_rings.unionByName(bad_pairs).unionByName(cycles).unionByName(contained) \
         .distinct().withColumn("_bad", F.lit(True))
-    out = base.join(invalid, keys, "left")
-    valid = F.col("polygons").isNotNull() & F.col("_bad").isNull()
-    return out.select(*keys, valid.alias("is_valid"))
+    out = geoms.select(*keys, F.col("polygons").isNotNull().alias("_present")) \
+        .join(invalid, keys, "left")
+    return out.select(*keys, (F.col("_present") & F.col("_bad").isNull()).alias("is_valid"))

@@ -66,3 +66,10 @@ def scan_load_curve_folders(spark: SparkSession, load_root: str) -> DataFrame:
 def scan_load_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Evolved load rows, all columns unchanged, repeats kept."""
     return read_evolved_load(spark, tables_dir)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names): the evolved load rows.
+EVOLVED_LOAD_SQL = (
+    "SELECT * FROM load_curves "
+    "WHERE regexp_matches(source_file, '^evolved_[^/]*/[^/]*\\.parquet$')"
+)
