@@ -26,7 +26,7 @@ def test_parse_number(spark):
 
 def test_clean_place_name(spark):
     cases = [("Los Angeles city, California", "Los Angeles"), ("Paradise CDP, Nevada", "Paradise"),
-             ("Paradise CDP, Nevada", "Paradise"),
+             ("Paradise\u00a0CDP, Nevada", "Paradise"), ("Twin  Falls city, Idaho", "Twin  Falls"),
              ("Salt Lake City city, Utah", "Salt Lake City"), ("Carson City, Nevada", "Carson City"),
              ("Gilbert town, Arizona", "Gilbert town"),
              ("Indianapolis city (balance), Indiana", "Indianapolis (balance)"),
