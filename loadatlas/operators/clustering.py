@@ -1,13 +1,13 @@
 """Typical daily load shapes by k-means over normalised profiles.
 
 Profiles are load rows divided by their daily total (24 shares summing to
-1). Spark ML's k-means (k-means|| start, distributed Lloyd steps) gives the
-first centroids. Lloyd steps then continue until the assignment no longer
-changes, so the result is an exact fixed point: every profile sits with its
-nearest centroid and every centroid is the mean of its members. Each step
-is one aggregation over the cached profiles; the k centroids (k x 24
-numbers) are the only values brought to the driver, and they go back into
-the plan as literals rather than through a join.
+1). Spark ML's k-means (k-means|| start, distributed Lloyd steps until no
+centre moves) finds the centroids. Exact-distance Lloyd steps then confirm
+the fixed point, continuing if needed: every profile sits with its nearest
+centroid (ties to the lower index) and every centroid is the mean of its
+members. Each step is one aggregation over the cached profiles; the k
+centroids (k x 24 numbers) are the only values brought to the driver, and
+they go back into the plan as literals rather than through a join.
 """
 
 from __future__ import annotations
@@ -64,7 +64,9 @@ def kmeans_profiles(profiles: DataFrame, k: int = 8, seed: int = 7,
     """Member counts and centroids of a k-means fixed point over the shares."""
     profiles = profiles.persist()
     vec = VectorAssembler(inputCols=SHARES, outputCol="features").transform(profiles)
-    model = KMeans(k=k, seed=seed, maxIter=50, tol=0.0, initMode="k-means||").fit(vec)
+    # Spark ML runs Lloyd steps until no centre moves at all (tol 0); the
+    # exact-distance steps below then only confirm (or finish) the fixed point.
+    model = KMeans(k=k, seed=seed, maxIter=max_steps, tol=0.0, initMode="k-means||").fit(vec)
     centroids = [list(map(float, c)) for c in model.clusterCenters()]
     counts = [0] * len(centroids)
     for _ in range(max_steps):
