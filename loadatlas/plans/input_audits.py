@@ -186,3 +186,20 @@ def approx_distinct_block_groups_by_place(spark: SparkSession, tables_dir: str,
         F.hll_sketch_agg(value, lg_config_k).alias("sketch"))
     return g.select("place_name", "place_state",
                     F.hll_sketch_estimate("sketch").cast("double").alias("block_groups"))
+
+
+def evolved_file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each delivered evolved file brings: rows, block groups, scenarios, years."""
+    load = read_evolved_load(spark, tables_dir)
+    return load.groupBy("source_file", "file_modified_at").agg(
+        F.count("*").alias("rows"), F.count_distinct("geoid").alias("block_groups"),
+        F.count_distinct("scenario").alias("scenarios"), F.count_distinct("year").alias("years"),
+        F.min("year").alias("first_year"), F.max("year").alias("last_year"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for the inventory.
+EVOLVED_FILE_INVENTORY_SQL = (
+    "SELECT source_file, file_modified_at, count(*), count(DISTINCT geoid), "
+    "count(DISTINCT scenario), count(DISTINCT year), min(year), max(year) FROM load_curves "
+    "WHERE regexp_matches(source_file, '^evolved_[^/]*/[^/]*\\.parquet$') GROUP BY 1, 2"
+)

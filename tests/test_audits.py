@@ -111,3 +111,13 @@ def test_name_match_and_sketch(spark, sf_dir):
         "FROM place_crosswalk GROUP BY 1, 2").df()
     exact.columns = approx.columns
     same_rows(approx, exact.astype({"block_groups": float}))  # small groups are exact
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_file_inventory(spark, data_root, folder):
+    t = os.path.join(data_root, folder)
+    got = A.evolved_file_inventory(spark, t).toPandas()
+    want = duckdb_over(t).sql(A.EVOLVED_FILE_INVENTORY_SQL).df()
+    want.columns = got.columns
+    want["file_modified_at"] = want["file_modified_at"].dt.tz_localize(None)
+    same_rows(got, want)
