@@ -7,12 +7,12 @@ to every crosswalk row with the same block group and charger type, and sums
 are used as stored: not normalised, repeated crosswalk rows count twice, and
 load without a crosswalk row drops out.
 
-Plan shape: the crosswalk is far smaller than the load, so Spark broadcasts
-it when its measured size is under the broadcast threshold (adaptive
-execution re-checks this at run time) and the load is never shuffled; past
-the threshold the join falls back to a sort-merge join whose hot block
-groups adaptive execution splits. The aggregate runs map-side before the
-only shuffle, which moves one partial row per group and task.
+Plan shape: the crosswalk is far smaller than the load, so it is broadcast
+when its counted size is under a limit (``operators.joins``) and the load
+is never shuffled; past the limit the join falls back to a sort-merge join
+whose hot block groups adaptive execution splits. The aggregate runs
+map-side before the only shuffle, which moves one partial row per group
+and task.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadatlas.operators.joins import sized_broadcast
 from loadatlas.schema import CROSSWALK_REQUIRED, HOURS, LOAD_REQUIRED, ROLLUP_KEYS
 from loadatlas.sources.tables import require_columns
 
@@ -113,6 +114,6 @@ def rollup(load: DataFrame, crosswalk: DataFrame, target: Sequence[str] | str,
     require_columns(load, LOAD_REQUIRED, "load curves")
     require_columns(crosswalk, CROSSWALK_REQUIRED + target, "crosswalk")
     load_cols = ["geoid", "charge_category", "scenario", "year", "ports"] + list(hours)
-    xw = crosswalk.select("destination_bgrp", "charger_type", "weight", *target)
+    xw = sized_broadcast(crosswalk.select("destination_bgrp", "charger_type", "weight", *target))
     joined = crosswalk_join(load.select(*load_cols), xw)
     return weighted_rollup(joined, target, hours, decimal_ports=decimal_ports, sort=sort)

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from loadatlas.operators.apportion import ceiling_as_double, crosswalk_join
+from loadatlas.operators.joins import sized_broadcast
 from loadatlas.schema import HOURS
 from loadatlas.session import scratch_path
 from loadatlas.sources.load_curves import read_evolved_load
@@ -59,7 +60,8 @@ def _null_add(a, b):
 
 def pair_sums(load: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Weighted hour sums and the raw port sum per group for the given load rows."""
-    xw = crosswalk.select("destination_bgrp", "charger_type", "weight", "place_name")
+    xw = sized_broadcast(crosswalk.select("destination_bgrp", "charger_type", "weight",
+                                          "place_name"))
     cols = ["geoid", "charge_category", "scenario", "year", "ports"] + HOURS
     pairs = crosswalk_join(load.select(*cols), xw)
     w = F.col("weight")
@@ -92,9 +94,7 @@ def merge_new_files(spark: SparkSession, load: DataFrame, crosswalk: DataFrame,
     if files.limit(1).count() == 0:
         files.unpersist()
         return done
-    new_rows = load.join(F.broadcast(files.select("source_file")), "source_file", "left_semi") \
-        if files.count() <= 100_000 else load.join(files.select("source_file"), "source_file",
-                                                   "left_semi")
+    new_rows = load.join(sized_broadcast(files.select("source_file")), "source_file", "left_semi")
     delta = pair_sums(new_rows, crosswalk).persist()
 
     old = _read_or_none(spark, f"{state_dir}/totals")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from loadatlas.functions.text import is_block_group_id, is_unparsable, parse_number
 from loadatlas.operators import quality
+from loadatlas.operators.joins import sized_broadcast
 from loadatlas.schema import ACS_CODES, ACS_SENTINEL_BELOW, HOURS
 from loadatlas.sources.load_curves import read_evolved_load
 from loadatlas.sources.tables import read_table
@@ -51,8 +52,12 @@ def load_duplicate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_load_files(spark: SparkSession, tables_dir: str,
                     cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Evolved files delivered at or after ``cutoff`` and how much of them repeats
-    content delivered earlier. One window over equal content finds the
-    earliest delivery of each row content."""
+    content delivered earlier.
+
+    One window over equal content (nulls equal) finds each content's earliest
+    delivery; rows of one content are few, so the window partitions stay
+    small even when one block group holds many rows.
+    """
     load = read_evolved_load(spark, tables_dir)
     first = F.min("file_modified_at").over(Window.partitionBy(*LOAD_CONTENT))
     marked = load.select("source_file", "file_modified_at",

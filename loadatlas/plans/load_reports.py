@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from loadatlas.functions.hours import daily_energy
 from loadatlas.operators import profiles
 from loadatlas.operators.apportion import ceiling_as_double, crosswalk_join, rollup
+from loadatlas.operators.joins import sized_broadcast
 from loadatlas.schema import HOURS
 from loadatlas.sources.load_curves import read_evolved_load
 from loadatlas.sources.tables import read_table, require_columns
@@ -92,8 +93,8 @@ def late_file_rollup_delta(spark: SparkSession, tables_dir: str,
     when its file came before the cutoff, into the early totals as well.
     """
     load = read_evolved_load(spark, tables_dir)
-    xw = read_table(spark, tables_dir, "place_crosswalk") \
-        .select("destination_bgrp", "charger_type", "weight", "place_name")
+    xw = sized_broadcast(read_table(spark, tables_dir, "place_crosswalk")
+                         .select("destination_bgrp", "charger_type", "weight", "place_name"))
     cols = ["geoid", "charge_category", "scenario", "year", "ports", "file_modified_at"] + HOURS
     pairs = crosswalk_join(load.select(*cols), xw)
     late = F.col("file_modified_at") >= F.lit(cutoff)
@@ -133,7 +134,7 @@ def block_group_load_with_demographics(spark: SparkSession, tables_dir: str) ->
     pop = acs.groupBy("GEOID").agg(F.max("B01003_001E").alias("pop"))
     pop = pop.select(F.col("GEOID").alias("geoid"),
                      F.when(F.col("pop") >= 0, F.col("pop")).alias("total_pop"))
-    out = per_bg.join(pop, "geoid", "left")
+    out = per_bg.join(sized_broadcast(pop), "geoid", "left")
     per_capita = F.when(F.col("total_pop") > 0, F.col("daily_kwh") / F.col("total_pop"))
     return out.select("geoid", "scenario", "year", "daily_kwh", "ports", "total_pop",
                       per_capita.alias("kwh_per_capita"))
@@ -200,9 +201,9 @@ def hot_block_group_share(spark: SparkSession, tables_dir: str, n: int = 10) ->
 def unmatched_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Evolved load with no place crosswalk row, which the roll-up drops."""
     load = read_evolved_load(spark, tables_dir)
-    keys = read_table(spark, tables_dir, "place_crosswalk") \
-        .select(F.col("destination_bgrp").alias("geoid"),
-                F.col("charger_type").alias("charge_category")).distinct()
+    keys = sized_broadcast(read_table(spark, tables_dir, "place_crosswalk")
+                           .select(F.col("destination_bgrp").alias("geoid"),
+                                   F.col("charger_type").alias("charge_category")).distinct())
     unmatched = load.join(keys, ["geoid", "charge_category"], "left_anti")
     return unmatched.groupBy("charge_category", "scenario", "year").agg(
         F.count("*").alias("rows"), F.count_distinct("geoid").alias("block_groups"),
@@ -225,7 +226,7 @@ def rollup_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
         weight_sums("utility_crosswalk", "utility_w"), ["geoid", "charge_category"], "full")
     load = read_evolved_load(spark, tables_dir).select(
         "geoid", "charge_category", "scenario", "year", daily_energy().alias("daily_kwh"))
-    both = load.join(weights, ["geoid", "charge_category"], "left")
+    both = load.join(sized_broadcast(weights), ["geoid", "charge_category"], "left")
     return both.groupBy("charge_category", "scenario", "year").agg(
         F.sum("daily_kwh").alias("load_kwh"),
         F.coalesce(F.sum(F.col("daily_kwh") * F.col("place_w")), F.lit(0.0)).alias("place_kwh"),

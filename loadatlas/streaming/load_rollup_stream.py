@@ -23,6 +23,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 from pyspark.sql.utils import AnalysisException
 
 from loadatlas.operators.apportion import ceiling_as_double, crosswalk_join
+from loadatlas.operators.joins import sized_broadcast
 from loadatlas.schema import HOURS
 from loadatlas.sources.load_curves import EVOLVED_GLOB
 
@@ -44,7 +45,8 @@ def _bucket() -> F.Column:
 
 def running_sums(load: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Streaming aggregate: weighted hour sums and the raw port sum per group."""
-    xw = crosswalk.select("destination_bgrp", "charger_type", "weight", "place_name")
+    xw = sized_broadcast(crosswalk.select("destination_bgrp", "charger_type", "weight",
+                                          "place_name"))
     pairs = crosswalk_join(load, xw)
     w = F.col("weight")
     return pairs.groupBy(*KEYS).agg(*[F.sum(w * F.col(h)).alias(h) for h in HOURS],
