@@ -59,15 +59,35 @@ def _step(profiles: DataFrame, centroids) -> list[tuple[int, int, list[float]]]:
     return [(r["cluster"], r["members"], [r[s] for s in SHARES]) for r in g.collect()]
 
 
+def _model_step(model, vec: DataFrame) -> list[tuple[int, int, list[float]]]:
+    g = model.transform(vec).groupBy(F.col("prediction").alias("cluster")).agg(
+        F.count("*").alias("members"), *[F.avg(s).alias(s) for s in SHARES])
+    return [(r["cluster"], r["members"], [r[s] for s in SHARES]) for r in g.collect()]
+
+
+def _settled(stats, centroids, tol: float = 1e-12) -> bool:
+    return len(stats) == len(centroids) and all(
+        members > 0 and all(abs(a - b) <= tol for a, b in zip(mean, centroids[c]))
+        for c, members, mean in stats)
+
+
 def kmeans_profiles(profiles: DataFrame, k: int = 8, seed: int = 7,
                     max_steps: int = 500) -> tuple[list[int], list[list[float]]]:
     """Member counts and centroids of a k-means fixed point over the shares."""
     profiles = profiles.persist()
     vec = VectorAssembler(inputCols=SHARES, outputCol="features").transform(profiles)
-    # Spark ML runs Lloyd steps until no centre moves at all (tol 0); the
-    # exact-distance steps below then only confirm (or finish) the fixed point.
+    # Spark ML runs Lloyd steps until no centre moves at all (tol 0). When it
+    # stopped there, one pass confirms that every centre is the mean of the
+    # profiles nearest to it; otherwise exact-distance steps finish the job.
     model = KMeans(k=k, seed=seed, maxIter=max_steps, tol=0.0, initMode="k-means||").fit(vec)
     centroids = [list(map(float, c)) for c in model.clusterCenters()]
+    stats = _model_step(model, vec)
+    if _settled(stats, centroids):
+        counts = [0] * len(centroids)
+        for cluster, members, _ in stats:
+            counts[cluster] = members
+        profiles.unpersist()
+        return counts, centroids
     counts = [0] * len(centroids)
     for _ in range(max_steps):
         stats = _step(profiles, centroids)

@@ -36,7 +36,7 @@ from loadatlas.sources.load_curves import read_evolved_load
 from loadatlas.sources.tables import read_table
 
 KEYS = ["place_name", "charge_category", "scenario", "year"]
-BUCKETS = 64
+BUCKETS = 16
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
