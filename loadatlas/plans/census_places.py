@@ -90,7 +90,7 @@ def _checked_places(spark: SparkSession, tables_dir: str) -> DataFrame:
     keys = filtered.select("GEOID").distinct()
     bounds = read_table(spark, tables_dir, "place_boundaries").select("GEOID", "geometry") \
         .join(keys, "GEOID", "left_semi")
-    d = B.decode(bounds)
+    d = B.decode(bounds).persist()
     valid = B.whole_validity(d, ["GEOID"])
     checks = d.select("GEOID", G.geometry_wkt(F.col("geom_type"), F.col("polygons"))
                       .alias("boundary_wkt")).join(valid, "GEOID")

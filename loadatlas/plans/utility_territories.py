@@ -94,7 +94,8 @@ def _gated(spark: SparkSession, tables_dir: str):
     The skipped-utility list is materialised once; its measured size lets
     Spark broadcast it to the part rows, so geometries are not shuffled.
     """
-    parts = _large_parts(spark, tables_dir)
+    # Decoded once: validity, the gate and the output all read these parts.
+    parts = _large_parts(spark, tables_dir).persist()
     keys = parts.select("OBJECTID", "part_index", "NAME")
     valid = B.part_validity(parts, ["OBJECTID", "part_index"]).join(keys, ["OBJECTID", "part_index"])
     valid = B.materialize(valid)
