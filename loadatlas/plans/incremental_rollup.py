@@ -9,20 +9,23 @@ re-read.
 
 State lives under ``state_dir``:
 
-* ``totals/v=<n>/``: running totals after run ``n`` (one row per group,
-  with null-aware sums so that an all-null hour stays null);
-* ``files/v=<n>/``: the files merged by run ``n``;
+* ``totals/v=<n>/attempt=<id>/``: running totals after run ``n`` (one row
+  per group, with null-aware sums so that an all-null hour stays null);
+* ``files/v=<n>/attempt=<id>/``: the files merged by run ``n``;
 * ``rollup/``: the published roll-up, partitioned by a hash bucket of the
   four keys, so an upsert rewrites only the buckets it touches;
-* ``commits/v=<n>/``: written last; a run counts only once this exists.
+* ``commits/``: one row (run, attempt) appended last; a run counts only
+  once its row exists.
 
-A run that stops midway leaves no commit, so the next run redoes it from
-the last committed totals: every file is merged exactly once.
+Each attempt writes to folders of its own and never overwrites state. A run
+that stops midway leaves no commit row, so the next run redoes it from the
+last committed totals: every file is merged exactly once.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,14 +49,29 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def committed(spark: SparkSession, state_dir: str) -> DataFrame | None:
+    """(v, attempt) of every committed run."""
+    commits = _read_or_none(spark, f"{state_dir.rstrip('/')}/commits")
+    return None if commits is None else commits.select("v", "attempt")
+
+
 def last_commit(spark: SparkSession, state_dir: str) -> int:
     """Number of the last committed run (0 before the first)."""
-    commits = _read_or_none(spark, f"{state_dir}/commits")
+    commits = committed(spark, state_dir)
     if commits is None:
         return 0
     return int(commits.agg(F.max("v")).first()[0] or 0)
 
 
+def _committed_part(spark: SparkSession, state_dir: str, name: str) -> DataFrame | None:
+    """Rows of ``name`` written by committed runs only."""
+    part = _read_or_none(spark, f"{state_dir}/{name}")
+    commits = committed(spark, state_dir)
+    if part is None or commits is None:
+        return None
+    return part.join(F.broadcast(commits), ["v", "attempt"], "left_semi")
+
+
 def _null_add(a, b):
     return F.when(a.isNull(), b).when(b.isNull(), a).otherwise(a + b)
 
@@ -83,12 +101,14 @@ def merge_new_files(spark: SparkSession, load: DataFrame, crosswalk: DataFrame,
     state_dir = state_dir.rstrip("/")
     done = last_commit(spark, state_dir)
     run = done + 1
+    # Every attempt writes to fresh folders; only the committed attempt counts.
+    attempt = uuid.uuid4().hex
     files = load.select("source_file", "file_modified_at").distinct()
     if as_of is not None:
         files = files.where(F.col("file_modified_at") <= F.lit(as_of))
-    merged = _read_or_none(spark, f"{state_dir}/files")
+    merged = _committed_part(spark, state_dir, "files")
     if merged is not None:
-        merged = merged.where(F.col("v") <= done).select("source_file")
+        merged = merged.select("source_file")
         files = files.join(merged, "source_file", "left_anti")
     files = files.persist()
     if files.limit(1).count() == 0:
@@ -97,9 +117,9 @@ def merge_new_files(spark: SparkSession, load: DataFrame, crosswalk: DataFrame,
     new_rows = load.join(sized_broadcast(files.select("source_file")), "source_file", "left_semi")
     delta = pair_sums(new_rows, crosswalk).persist()
 
-    old = _read_or_none(spark, f"{state_dir}/totals")
+    old = _committed_part(spark, state_dir, "totals")
     if old is not None:
-        old = old.where(F.col("v") == done).drop("v")
+        old = old.where(F.col("v") == done).drop("v", "attempt")
         both = old.alias("o").join(delta.alias("d"), [
             F.col(f"o.{k}").eqNullSafe(F.col(f"d.{k}")) for k in KEYS], "full")
         totals = both.select(
@@ -107,8 +127,9 @@ def merge_new_files(spark: SparkSession, load: DataFrame, crosswalk: DataFrame,
             *[_null_add(F.col(f"o.{c}"), F.col(f"d.{c}")).alias(c) for c in HOURS + ["port_sum"]])
     else:
         totals = delta
-    totals.write.mode("overwrite").parquet(f"{state_dir}/totals/v={run}")
-    totals = spark.read.parquet(f"{state_dir}/totals/v={run}")
+    totals_path = f"{state_dir}/totals/v={run}/attempt={attempt}"
+    totals.write.parquet(totals_path)
+    totals = spark.read.parquet(totals_path)
 
     # Upsert the touched groups into the published table (idempotent: values are totals).
     touched = totals.join(delta.select(*KEYS), [totals[k].eqNullSafe(delta[k]) for k in KEYS],
@@ -123,15 +144,16 @@ def merge_new_files(spark: SparkSession, load: DataFrame, crosswalk: DataFrame,
             [F.col(f"p.{k}").eqNullSafe(F.col(f"f.{k}")) for k in KEYS], "left_anti")
         fresh = keep.select(fresh.columns).unionByName(fresh)
     # Materialise before overwriting the buckets this plan also reads.
-    staged = f"{state_dir}/staging/v={run}"
-    fresh.write.mode("overwrite").parquet(staged)
+    staged = f"{state_dir}/staging/v={run}/attempt={attempt}"
+    fresh.write.parquet(staged)
     spark.read.parquet(staged).write.mode("overwrite") \
         .option("partitionOverwriteMode", "dynamic").partitionBy("bucket") \
         .parquet(f"{state_dir}/rollup")
 
-    files.write.mode("overwrite").parquet(f"{state_dir}/files/v={run}")
-    spark.createDataFrame([(dt.datetime.now(dt.timezone.utc),)], "committed_at timestamp") \
-        .write.mode("overwrite").parquet(f"{state_dir}/commits/v={run}")
+    files.write.parquet(f"{state_dir}/files/v={run}/attempt={attempt}")
+    spark.createDataFrame([(run, attempt, dt.datetime.now(dt.timezone.utc))],
+                          "v int, attempt string, committed_at timestamp") \
+        .write.mode("append").parquet(f"{state_dir}/commits")
     files.unpersist()
     delta.unpersist()
     return run
@@ -148,13 +170,13 @@ def incremental_place_rollup(spark: SparkSession, tables_dir: str, state_dir: st
 
     ``deliveries`` lists the ``as_of`` time of each run (None: everything
     delivered). By default the files delivered before June 2026 are merged
-    first, then everything, then a run with nothing new.
+    first, then the rest.
     """
     state_dir = state_dir or scratch_path(spark, "incremental-place-rollup")
     load = read_evolved_load(spark, tables_dir)
     xw = read_table(spark, tables_dir, "place_crosswalk")
     if deliveries is None:
-        deliveries = [dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc), None, None]
+        deliveries = [dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc), None]
     for as_of in deliveries:
         merge_new_files(spark, load, xw, state_dir, as_of)
     return stored_rollup(spark, state_dir)

@@ -16,6 +16,8 @@ not increments, so replaying a batch after a failure gives the same table.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -70,8 +72,8 @@ def upsert_groups(result_path: str):
                 fresh.select(*KEYS).alias("f"),
                 [F.col(f"c.{k}").eqNullSafe(F.col(f"f.{k}")) for k in KEYS], "left_anti")
             fresh = keep.select(fresh.columns).unionByName(fresh)
-        staged = f"{result_path}_staging/batch={batch_id}"
-        fresh.write.mode("overwrite").parquet(staged)
+        staged = f"{result_path}_staging/batch={batch_id}/attempt={uuid.uuid4().hex}"
+        fresh.write.parquet(staged)
         spark.read.parquet(staged).write.mode("overwrite") \
             .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(result_path)
 

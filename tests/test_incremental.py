@@ -19,7 +19,10 @@ def test_runs_add_up_to_the_batch_rollup(spark, sf_dir, workdir):
     got = I.incremental_place_rollup(spark, sf_dir, state_dir=workdir).toPandas()
     want = load_rollup.load_rollup_by_place(spark, sf_dir).toPandas()
     same_rows(got, want)
-    assert I.last_commit(spark, workdir) == 2  # the third run found nothing new
+    assert I.last_commit(spark, workdir) == 2
+    load = read_evolved_load(spark, sf_dir)
+    xw = read_table(spark, sf_dir, "place_crosswalk")
+    assert I.merge_new_files(spark, load, xw, workdir) == 2  # nothing new: no run
 
 
 def test_failed_run_is_redone_once(spark, sf_dir, workdir, monkeypatch):
