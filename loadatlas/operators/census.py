@@ -94,3 +94,8 @@ def demographic_rates(places: DataFrame) -> DataFrame:
         ratio(["unemployed"], ["civilian_labor"]).alias("unemployment_rate"),
         ratio(["bachelors", "masters", "doctorate"], ["pop_above_25"]).alias("degree_share"),
         ratio(rich, incomes).alias("income_100k_plus_share"))
+
+
+def drop_margin_columns(df: DataFrame) -> DataFrame:
+    """Drop every column whose name ends in 'm' or 'M' (ACS margins of error)."""
+    return df.select(*[F.col(f"`{c}`") for c in df.columns if not c.lower().endswith("m")])
