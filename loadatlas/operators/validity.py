@@ -321,17 +321,21 @@ def geometry_validity(geoms: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     keys = list(keys)
     present = geoms.where(F.col("polygons").isNotNull()).select(*keys, "polygons")
-    rings = rings_of(with_grid(present), keys).persist()
+    rings = rings_of(with_grid(present), keys)
     bad_rings = rings.where(~F.col("ring_ok")).select(*keys)
 
-    seg = segments_of(rings.where(F.col("ring_ok")), keys)
+    # Flat segment rows are cached (cheap to store); nested vertex arrays are not.
+    seg = segments_of(rings.where(F.col("ring_ok")), keys).persist()
     contacts = _contacts(_cells(seg), keys).persist()
     bad_pairs = contacts.where(F.col("bad")).select(*keys)
-    cycles = _touch_cycles(_touch_points(contacts, keys), keys)
-    contained = _containment(rings.where(F.col("ring_ok")), seg, keys)
-
-    invalid = bad_rings.unionByName(bad_pairs).unionByName(cycles).unionByName(contained) \
-        .distinct().withColumn("_bad", F.lit(True))
+    invalid = bad_rings.unionByName(bad_pairs)
+    # Rings rarely touch and most geometries have neither holes nor several
+    # parts; the cached flags show whether those steps have anything to do.
+    if contacts.where("ring_touch").limit(1).count() > 0:
+        invalid = invalid.unionByName(_touch_cycles(_touch_points(contacts, keys), keys))
+    if rings.where("complex").limit(1).count() > 0:
+        invalid = invalid.unionByName(_containment(rings.where(F.col("ring_ok")), seg, keys))
+    invalid = invalid.distinct().withColumn("_bad", F.lit(True))
     out = geoms.select(*keys, F.col("polygons").isNotNull().alias("_present")) \
         .join(invalid, keys, "left")
     return out.select(*keys, (F.col("_present") & F.col("_bad").isNull()).alias("is_valid"))
