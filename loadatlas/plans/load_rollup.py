@@ -2,7 +2,7 @@
 
 Run as::
 
-    spark-submit -m loadatlas.plans.load_rollup \\
+    python -m loadatlas.plans.load_rollup \\
         --inputs_path IN --outputs_path OUT \\
         --cross_table_path XWALK.parquet --aggregation_col place_name
 
