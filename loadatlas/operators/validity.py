@@ -35,6 +35,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadatlas.session import scratch_root
+
 # Relative padding of cell ranges, so rounding never drops a cell a segment touches.
 _PAD = 1e-9
 SEG_COLS = ("part", "ring", "seg", "nseg", "x1", "y1", "x2", "y2")
@@ -278,6 +280,7 @@ def _touch_cycles(touches: DataFrame, keys: Sequence[str], max_rounds: int = 10_
     component with at least as many edges as nodes contains a cycle.
     """
     grp = list(keys) + ["part"]
+    scratch_root(touches.sparkSession)  # checkpoints go to the shared checkpoint folder
     # A cycle needs two distinct touch points in one polygon part.
     multi = touches.groupBy(*grp).agg(F.count_distinct("x", "y").alias("n")) \
         .where(F.col("n") >= 2).select(*grp)
