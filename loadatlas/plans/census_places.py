@@ -180,3 +180,18 @@ def load_density_by_place(spark: SparkSession, tables_dir: str) -> DataFrame:
     j = daily.join(land, ["place_name", "place_state"]).where(F.col("land_km2") > 0)
     return j.select(*keys, "daily_kwh", "land_km2",
                     (F.col("daily_kwh") / F.col("land_km2")).alias("kwh_per_km2"))
+
+
+def _typed_places_sql() -> str:
+    from loadatlas.functions.text import NUMBER_PATTERN
+    from loadatlas.schema import ACS_VARIABLES
+
+    casts = ", ".join(
+        f"CASE WHEN regexp_matches(trim({code}), '{NUMBER_PATTERN}') "
+        f"THEN TRY_CAST(trim({code}) AS DOUBLE) END AS {name}" for code, name in ACS_VARIABLES)
+    return (f"SELECT NAME, {casts}, state AS state_fips, place FROM acs_places "
+            f"WHERE state IN (SELECT FIPS FROM states)")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names): typed ACS places.
+TYPED_ACS_PLACES_SQL = _typed_places_sql()

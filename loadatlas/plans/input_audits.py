@@ -208,3 +208,34 @@ EVOLVED_FILE_INVENTORY_SQL = (
     "count(DISTINCT scenario), count(DISTINCT year), min(year), max(year) FROM load_curves "
     "WHERE regexp_matches(source_file, '^evolved_[^/]*/[^/]*\\.parquet$') GROUP BY 1, 2"
 )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for the audits.
+_EVOLVED = "regexp_matches(source_file, '^evolved_[^/]*/[^/]*\\.parquet$')"
+LOAD_DUPLICATE_ROWS_SQL = (
+    "SELECT source_file, count(*) AS rows, count(DISTINCT l) AS distinct_rows, "
+    "count(*) - count(DISTINCT l) AS repeated_rows FROM load_curves l GROUP BY 1"
+)
+CROSSWALK_WEIGHT_AUDIT_SQL = (
+    "SELECT destination_bgrp, charger_type, count(*), count(*) - count(weight), sum(weight), "
+    "sum(weight) FILTER (WHERE place_name IS NOT NULL), "
+    "count(DISTINCT CASE WHEN place_name IS NOT NULL THEN "
+    "coalesce(place_name, '') || chr(1) || coalesce(place_state, chr(2)) END) "
+    "FROM place_crosswalk GROUP BY 1, 2"
+)
+GEOID_FORMAT_AUDIT_SQL = """
+    SELECT t, c, count(*), count(*) - count(v),
+           count(*) FILTER (WHERE v IS NOT NULL AND NOT regexp_matches(v, '^[0-9]{12}$')),
+           count(DISTINCT v)
+    FROM (SELECT 'load_curves' t, 'geoid' c, geoid v FROM load_curves
+          UNION ALL SELECT 'place_crosswalk', 'destination_bgrp', destination_bgrp FROM place_crosswalk
+          UNION ALL SELECT 'utility_crosswalk', 'destination_bgrp', destination_bgrp FROM utility_crosswalk
+          UNION ALL SELECT 'acs_block_groups', 'GEOID', GEOID FROM acs_block_groups) GROUP BY 1, 2"""
+_CONTENT = "geoid, charge_category, scenario, year, ports, " + ", ".join(HOURS)
+LATE_LOAD_FILES_SQL = f"""
+    WITH e AS (SELECT * FROM load_curves WHERE {_EVOLVED}),
+    f AS (SELECT ({_CONTENT}) AS c, min(file_modified_at) AS first FROM e GROUP BY 1)
+    SELECT source_file, file_modified_at, count(*),
+           count(*) FILTER (WHERE f.first < e.file_modified_at)
+    FROM e JOIN f ON f.c IS NOT DISTINCT FROM ({_CONTENT})
+    WHERE file_modified_at >= TIMESTAMPTZ '2026-06-01 00:00:00+00' GROUP BY 1, 2"""

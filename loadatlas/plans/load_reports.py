@@ -238,3 +238,27 @@ def load_profile_clusters(spark: SparkSession, tables_dir: str, k: int = 8) -> D
     from loadatlas.operators.clustering import profile_clusters
 
     return profile_clusters(spark, read_evolved_load(spark, tables_dir), k)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for two reports.
+_EVOLVED = "regexp_matches(source_file, '^evolved_[^/]*/[^/]*\\.parquet$')"
+_DAILY = "CASE WHEN coalesce(" + ", ".join(HOURS) + ") IS NULL THEN NULL ELSE " + \
+    " + ".join(f"coalesce({h}, 0)" for h in HOURS) + " END"
+UNMATCHED_LOAD_SQL = f"""
+    SELECT charge_category, scenario, year, count(*), count(DISTINCT geoid), sum({_DAILY})
+    FROM load_curves l WHERE {_EVOLVED} AND NOT EXISTS (
+        SELECT 1 FROM place_crosswalk x
+        WHERE x.destination_bgrp = l.geoid AND x.charger_type = l.charge_category)
+    GROUP BY 1, 2, 3"""
+ROLLUP_RECONCILIATION_SQL = f"""
+    WITH l AS (SELECT *, {_DAILY} AS d FROM load_curves WHERE {_EVOLVED}),
+    p AS (SELECT charge_category, scenario, year, sum(weight * d) AS s FROM l JOIN place_crosswalk x
+          ON x.destination_bgrp = l.geoid AND x.charger_type = l.charge_category GROUP BY ALL),
+    u AS (SELECT charge_category, scenario, year, sum(weight * d) AS s FROM l JOIN utility_crosswalk x
+          ON x.destination_bgrp = l.geoid AND x.charger_type = l.charge_category GROUP BY ALL),
+    a AS (SELECT charge_category, scenario, year, sum(d) AS s FROM l GROUP BY ALL)
+    SELECT a.charge_category, a.scenario, a.year, a.s, coalesce(p.s, 0), coalesce(u.s, 0)
+    FROM a LEFT JOIN p ON a.charge_category IS NOT DISTINCT FROM p.charge_category
+        AND a.scenario IS NOT DISTINCT FROM p.scenario AND a.year IS NOT DISTINCT FROM p.year
+    LEFT JOIN u ON a.charge_category IS NOT DISTINCT FROM u.charge_category
+        AND a.scenario IS NOT DISTINCT FROM u.scenario AND a.year IS NOT DISTINCT FROM u.year"""

@@ -12,9 +12,6 @@ from loadatlas.plans import input_audits as A
 from loadatlas.plans import load_reports as R
 from loadatlas.schema import HOURS
 
-EVOLVED = "regexp_matches(source_file, '^evolved_[^/]*/[^/]*\\.parquet$')"
-DAILY = "CASE WHEN coalesce(" + ", ".join(HOURS) + ") IS NULL THEN NULL ELSE " + \
-    " + ".join(f"coalesce({h}, 0)" for h in HOURS) + " END"
 
 
 def compare(spark, tables, fn, sql, rel=1e-9):
@@ -27,60 +24,21 @@ def compare(spark, tables, fn, sql, rel=1e-9):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_duplicates_and_weights(spark, data_root, folder):
     t = os.path.join(data_root, folder)
-    compare(spark, t, A.load_duplicate_rows,
-            "SELECT source_file, count(*) AS rows, count(DISTINCT l) AS distinct_rows, "
-            "count(*) - count(DISTINCT l) FROM load_curves l GROUP BY 1")
-    compare(spark, t, A.crosswalk_weight_audit,
-            "SELECT destination_bgrp, charger_type, count(*), count(*) - count(weight), sum(weight), "
-            "sum(weight) FILTER (WHERE place_name IS NOT NULL), "
-            "count(DISTINCT CASE WHEN place_name IS NOT NULL THEN "
-            "coalesce(place_name, '') || chr(1) || coalesce(place_state, chr(2)) END) "
-            "FROM place_crosswalk GROUP BY 1, 2")
-    compare(spark, t, A.geoid_format_audit, """
-        SELECT t, c, count(*), count(*) - count(v),
-               count(*) FILTER (WHERE v IS NOT NULL AND NOT regexp_matches(v, '^[0-9]{12}$')),
-               count(DISTINCT v)
-        FROM (SELECT 'load_curves' t, 'geoid' c, geoid v FROM load_curves
-              UNION ALL SELECT 'place_crosswalk', 'destination_bgrp', destination_bgrp FROM place_crosswalk
-              UNION ALL SELECT 'utility_crosswalk', 'destination_bgrp', destination_bgrp FROM utility_crosswalk
-              UNION ALL SELECT 'acs_block_groups', 'GEOID', GEOID FROM acs_block_groups) GROUP BY 1, 2""")
+    compare(spark, t, A.load_duplicate_rows, A.LOAD_DUPLICATE_ROWS_SQL)
+    compare(spark, t, A.crosswalk_weight_audit, A.CROSSWALK_WEIGHT_AUDIT_SQL)
+    compare(spark, t, A.geoid_format_audit, A.GEOID_FORMAT_AUDIT_SQL)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_unmatched_and_reconciliation(spark, data_root, folder):
     t = os.path.join(data_root, folder)
-    compare(spark, t, R.unmatched_load, f"""
-        SELECT charge_category, scenario, year, count(*), count(DISTINCT geoid), sum({DAILY})
-        FROM load_curves l WHERE {EVOLVED} AND NOT EXISTS (
-            SELECT 1 FROM place_crosswalk x
-            WHERE x.destination_bgrp = l.geoid AND x.charger_type = l.charge_category)
-        GROUP BY 1, 2, 3""")
-    compare(spark, t, R.rollup_reconciliation, f"""
-        WITH l AS (SELECT *, {DAILY} AS d FROM load_curves WHERE {EVOLVED}),
-        p AS (SELECT charge_category, scenario, year, sum(weight * d) AS s FROM l JOIN place_crosswalk x
-              ON x.destination_bgrp = l.geoid AND x.charger_type = l.charge_category GROUP BY ALL),
-        u AS (SELECT charge_category, scenario, year, sum(weight * d) AS s FROM l JOIN utility_crosswalk x
-              ON x.destination_bgrp = l.geoid AND x.charger_type = l.charge_category GROUP BY ALL),
-        a AS (SELECT charge_category, scenario, year, sum(d) AS s FROM l GROUP BY ALL)
-        SELECT a.charge_category, a.scenario, a.year, a.s, coalesce(p.s, 0), coalesce(u.s, 0)
-        FROM a LEFT JOIN p ON a.charge_category IS NOT DISTINCT FROM p.charge_category
-            AND a.scenario IS NOT DISTINCT FROM p.scenario AND a.year IS NOT DISTINCT FROM p.year
-        LEFT JOIN u ON a.charge_category IS NOT DISTINCT FROM u.charge_category
-            AND a.scenario IS NOT DISTINCT FROM u.scenario AND a.year IS NOT DISTINCT FROM u.year""",
-            rel=1e-7)
+    compare(spark, t, R.unmatched_load, R.UNMATCHED_LOAD_SQL)
+    compare(spark, t, R.rollup_reconciliation, R.ROLLUP_RECONCILIATION_SQL, rel=1e-7)
 
 
 def test_late_files(spark, sf_dir):
     got = A.late_load_files(spark, sf_dir).toPandas()
-    con = duckdb_over(sf_dir)
-    content = "geoid, charge_category, scenario, year, ports, " + ", ".join(HOURS)
-    want = con.sql(f"""
-        WITH e AS (SELECT * FROM load_curves WHERE {EVOLVED}),
-        f AS (SELECT ({content}) AS c, min(file_modified_at) AS first FROM e GROUP BY 1)
-        SELECT source_file, file_modified_at, count(*),
-               count(*) FILTER (WHERE f.first < e.file_modified_at)
-        FROM e JOIN f ON f.c IS NOT DISTINCT FROM ({content})
-        WHERE file_modified_at >= TIMESTAMPTZ '2026-06-01 00:00:00+00' GROUP BY 1, 2""").df()
+    want = duckdb_over(sf_dir).sql(A.LATE_LOAD_FILES_SQL).df()
     want.columns = got.columns
     want["file_modified_at"] = want["file_modified_at"].dt.tz_localize(None)
     same_rows(got, want)

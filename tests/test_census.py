@@ -101,10 +101,5 @@ def test_block_groups_by_state_written_per_state(spark, sf_dir, workdir):
 def test_typed_places_match_duckdb(spark, data_root, folder):
     tables = os.path.join(data_root, folder)
     got = census_places.typed_acs_places(spark, tables).toPandas()
-    casts = ", ".join(
-        f"CASE WHEN regexp_matches(trim({c}), '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$') "
-        f"THEN TRY_CAST(trim({c}) AS DOUBLE) END AS {n}" for c, n in zip(ACS_CODES, ACS_NAMES))
-    want = duckdb_over(tables).sql(
-        f"SELECT NAME, {casts}, state AS state_fips, place FROM acs_places "
-        f"WHERE state IN (SELECT FIPS FROM states)").df()
+    want = duckdb_over(tables).sql(census_places.TYPED_ACS_PLACES_SQL).df()
     same_rows(got, want)
