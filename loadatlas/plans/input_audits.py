@@ -54,17 +54,21 @@ def late_load_files(spark: SparkSession, tables_dir: str,
     """Evolved files delivered at or after ``cutoff`` and how much of them repeats
     content delivered earlier.
 
-    One window over equal content (nulls equal) finds each content's earliest
-    delivery; rows of one content are few, so the window partitions stay
-    small even when one block group holds many rows.
+    Rows are first counted per content and file, which folds exact copies
+    map-side, so even a content repeated across a third of all rows becomes
+    one row per file. A window over equal content (nulls equal) then finds
+    each content's earliest delivery among those few rows.
     """
     load = read_evolved_load(spark, tables_dir)
+    per_file = load.groupBy(*LOAD_CONTENT, "source_file", "file_modified_at") \
+        .agg(F.count("*").alias("n"))
     first = F.min("file_modified_at").over(Window.partitionBy(*LOAD_CONTENT))
-    marked = load.select("source_file", "file_modified_at",
-                         (first < F.col("file_modified_at")).alias("seen_before"))
+    marked = per_file.select("source_file", "file_modified_at", "n",
+                             (first < F.col("file_modified_at")).alias("seen_before"))
     late = marked.where(F.col("file_modified_at") >= F.lit(cutoff))
     return late.groupBy("source_file", "file_modified_at").agg(
-        F.count("*").alias("rows"), F.count(F.when(F.col("seen_before"), 1)).alias("repeated_rows"))
+        F.sum("n").alias("rows"),
+        F.coalesce(F.sum(F.when(F.col("seen_before"), F.col("n"))), F.lit(0)).alias("repeated_rows"))
 
 
 def crosswalk_weight_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
