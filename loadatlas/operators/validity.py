@@ -338,7 +338,10 @@ def geometry_validity(geoms: DataFrame, keys: Sequence[str]) -> DataFrame:
         invalid = invalid.unionByName(_touch_cycles(_touch_points(contacts, keys), keys))
     if rings.where("complex").limit(1).count() > 0:
         invalid = invalid.unionByName(_containment(rings.where(F.col("ring_ok")), seg, keys))
-    invalid = invalid.distinct().withColumn("_bad", F.lit(True))
+    # Keys of invalid geometries only: computed once, then joined back by their
+    # measured size (a broadcast when small), so the rows are not shuffled.
+    invalid = invalid.distinct().withColumn("_bad", F.lit(True)).persist()
+    invalid.count()
     out = geoms.select(*keys, F.col("polygons").isNotNull().alias("_present")) \
         .join(invalid, keys, "left")
     return out.select(*keys, (F.col("_present") & F.col("_bad").isNull()).alias("is_valid"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from loadatlas.functions import geometry as G
 from loadatlas.operators import boundaries as B
 from loadatlas.operators import census as C
+from loadatlas.operators.joins import sized_broadcast
 from loadatlas.plans.load_reports import table_rollup
 from loadatlas.schema import ACS_NAMES, NAD83, WGS84
 from loadatlas.sources.tables import read_table, require_columns
@@ -83,11 +84,12 @@ def place_boundary_wkt_export(spark: SparkSession, tables_dir: str) -> DataFrame
 def _checked_places(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Filtered places with ``boundary_wkt`` and whole-geometry ``is_valid``.
 
-    Only boundaries of filtered places are decoded and validated; the
-    per-GEOID results (no geometry) are materialised and joined back.
+    Only boundaries of filtered places are decoded and validated (their keys
+    are broadcast after a size check, so boundary bytes are not shuffled);
+    the per-GEOID results (no geometry) are materialised and joined back.
     """
     filtered = filter_place_type_and_area(spark, tables_dir)
-    keys = filtered.select("GEOID").distinct()
+    keys = sized_broadcast(filtered.select("GEOID").distinct())
     bounds = read_table(spark, tables_dir, "place_boundaries").select("GEOID", "geometry") \
         .join(keys, "GEOID", "left_semi")
     d = B.decode(bounds)
