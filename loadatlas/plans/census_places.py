@@ -19,7 +19,7 @@ from loadatlas.operators import census as C
 from loadatlas.operators.joins import sized_broadcast
 from loadatlas.plans.load_reports import table_rollup
 from loadatlas.schema import ACS_NAMES, NAD83, WGS84
-from loadatlas.sources.tables import read_table, require_columns
+from loadatlas.sources.tables import geoparquet_srid, read_table, require_columns, table_path
 
 OUTPUT_NAME = "filtered_census_places.parquet"
 FILTERED_COLUMNS = ["GEOID", "STUSPS", "LSAD", "ALAND", "geometry", "NAME", *ACS_NAMES,
@@ -49,8 +49,15 @@ def duplicate_name_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def place_boundaries_wgs84(spark: SparkSession, tables_dir: str,
-                           source_srid: int = NAD83) -> DataFrame:
-    """Place boundaries relabelled to WGS84, reduced to the columns the job uses."""
+                           source_srid: int | None = None) -> DataFrame:
+    """Place boundaries relabelled to WGS84, reduced to the columns the job uses.
+
+    The source system comes from ``source_srid``, else from the file's
+    GeoParquet footer, else NAD83 (EPSG:4269), the system the census
+    publishes boundaries in.
+    """
+    if source_srid is None:
+        source_srid = geoparquet_srid(table_path(tables_dir, "place_boundaries")) or NAD83
     b = read_table(spark, tables_dir, "place_boundaries")
     require_columns(b, ["GEOID", "STUSPS", "LSAD", "ALAND", "geometry"], "place_boundaries")
     return B.to_wgs84(b.select("GEOID", "STUSPS", "LSAD", "ALAND", "geometry"), source_srid)
