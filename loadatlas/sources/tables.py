@@ -13,7 +13,6 @@ import os
 from collections.abc import Iterable
 
 import pyarrow.parquet as pq
-
 from pyspark.sql import DataFrame, SparkSession
 
 
