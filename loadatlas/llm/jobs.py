@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from loadatlas.llm import id_files, packing, quality
+from loadatlas.llm import archive, id_files, packing, quality, topk, toxicity
 from loadatlas.llm.token_ids import tokenizer_path
 from loadatlas.session import scratch_path
 
@@ -29,3 +30,25 @@ def token_id_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     path = scratch_path(spark, "token-ids")
     id_files.write_id_files(table(spark, sf_dir, "documents"), path, tokenizer_path())
     return id_files.read_documents(spark, path)
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Toxicity of every document by a model that never saw a third of the labels."""
+    docs = table(spark, sf_dir, "documents")
+    model = toxicity.train_toxicity(docs, table(spark, sf_dir, "labels"))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", toxicity.held_out("doc_id").alias("held_out"), "score", "predicted")
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 highest inner products of every twentieth vector with all the others."""
+    vectors = topk.integer_vectors(table(spark, sf_dir, "embeddings"))
+    return topk.top_k(vectors.where(F.col("vec_id") % 20 == 0), vectors)
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write all pages to a content-addressed archive and read the records back."""
+    path = scratch_path(spark, "archive")
+    archive.write_archive(table(spark, sf_dir, "pages"), path)
+    return archive.read_archive(spark, path).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
