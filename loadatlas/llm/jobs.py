@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadatlas.llm import archive, id_files, packing, quality, topk, toxicity
+from loadatlas.llm import archive, id_files, near_dups, packing, quality, topk, toxicity
 from loadatlas.llm.token_ids import tokenizer_path
 from loadatlas.session import scratch_path
 
@@ -52,3 +52,8 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     archive.write_archive(table(spark, sf_dir, "pages"), path)
     return archive.read_archive(spark, path).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents that share at least 80 % of their four-word shingles."""
+    return near_dups.near_duplicates(table(spark, sf_dir, "documents"), shingle_words=4)
