@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from loadatlas.session import scratch_path
 
 
-def _stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str) -> DataFrame:
     """Written and read back: the next step neither repeats this one nor loses it with an executor."""
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
@@ -29,7 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     nodes = (edges.select(F.explode(F.array("a", "b")).alias("node")).where("node is not null").distinct())
     tree = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    tree, last = _stored(tree, "edges"), None
+    tree, last = stored(tree, "edges"), None
     while True:
         # Large star: larger neighbours of a node move to the smallest node around it.
         both = tree.unionByName(tree.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -41,7 +41,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         tree = (tree.join(least, "a").select(F.explode(F.array(
             F.struct(F.col("b").alias("a"), F.col("m").alias("b")), F.struct("a", F.col("m").alias("b")))).alias("e"))
             .select("e.*").where("a <> b").distinct())
-        tree = _stored(tree, "edges")
+        tree = stored(tree, "edges")
         state = tree.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == last:
             break

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadatlas.llm import archive, id_files, near_dups, packing, quality, topk, toxicity
+from loadatlas.llm import archive, id_files, near_dups, packing, quality, repeated_passages, topk, toxicity
 from loadatlas.llm.token_ids import tokenizer_path
 from loadatlas.session import scratch_path
 
@@ -57,3 +57,8 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents that share at least 80 % of their four-word shingles."""
     return near_dups.near_duplicates(table(spark, sf_dir, "documents"), shingle_words=4)
+
+
+def passages_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without the 50-byte strings of earlier documents, as counts and a digest."""
+    return repeated_passages.remove_repeated_passages(table(spark, sf_dir, "documents"))

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadatlas.llm.components import _stored, connected_components
+from loadatlas.llm.components import stored, connected_components
 from loadatlas.llm.textblocks import TextBlock, mix, run_hash, span_hash, text_blocks
 from loadatlas.operators.joins import sized_broadcast
 
@@ -188,12 +188,12 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     rate below one in a million for a pair exactly at 80 %.
     """
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    described = _stored(_describe(rows, shingle_words), "signatures")
+    described = stored(_describe(rows, shingle_words), "signatures")
     keyed = described.where("set_id is not null and doc_id is not null")
-    classes = _stored(keyed.groupBy("set_id").agg(F.min("doc_id").alias("first_doc")), "classes")
+    classes = stored(keyed.groupBy("set_id").agg(F.min("doc_id").alias("first_doc")), "classes")
     one = keyed.join(classes.select("set_id", F.col("first_doc").alias("doc_id")), ["set_id", "doc_id"])
     order = ["tree", "key"]
-    pairs = _stored(_forest(one).repartitionByRange(*order).sortWithinPartitions(*order)
+    pairs = stored(_forest(one).repartitionByRange(*order).sortWithinPartitions(*order)
                     .mapInArrow(_neighbours, "a long, b long, close boolean")
                     .where("a <> b").groupBy("a", "b").agg(F.max("close").alias("close")), "pairs")
 
@@ -215,13 +215,13 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                     [pa.array(set_id), pa.ListArray.from_arrays(offsets, pa.array(hashes.view(np.int64)))],
                     ["set_id", "shingles"])
 
-    sets = _stored(rows.join(sized_broadcast(needed, BROADCAST_LIMIT), F.col("doc_id") == F.col("first_doc"),
+    sets = stored(rows.join(sized_broadcast(needed, BROADCAST_LIMIT), F.col("doc_id") == F.col("first_doc"),
                              "left_semi")
                    .select("text").mapInArrow(read_sets, "set_id long, shingles array<long>"), "sets")
 
-    groups = _stored(connected_components(pairs.where("close")), "groups")
+    groups = stored(connected_components(pairs.where("close")), "groups")
     star = groups.where("node <> component").select(F.col("node").alias("a"), F.col("component").alias("b"))
-    linked = _stored(_confirmed(star, sets, percent), "links")
+    linked = stored(_confirmed(star, sets, percent), "links")
     # Group of each set after that: its first set if confirmed, else itself.
     settled = linked.select(F.col("a").alias("node"), F.col("b").alias("group"))
     side = [settled.select(F.col("node").alias(c), F.col("group").alias(f"{c}_group")) for c in ("a", "b")]
