@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadatlas.llm import archive, id_files, near_dups, packing, quality, repeated_passages, topk, toxicity
+from loadatlas.llm import archive, id_files, near_dups, packing, pieces, quality, repeated_passages, topk, toxicity
 from loadatlas.llm.token_ids import tokenizer_path
 from loadatlas.session import scratch_path
 
@@ -62,3 +62,8 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 def passages_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document without the 50-byte strings of earlier documents, as counts and a digest."""
     return repeated_passages.remove_repeated_passages(table(spark, sf_dir, "documents"))
+
+
+def piece_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """SentencePiece ids of every document as a count and checksum, decoded again as a test."""
+    return pieces.encode_pieces(table(spark, sf_dir, "documents"), tokenizer_path(name="piece_bpe_32k.model"))

@@ -10,7 +10,8 @@ similar texts of any size is spread over tasks.
 Candidates whose other hashes agree well enough are confirmed on the sets.
 Inside a group of very similar texts each one is compared with the group's
 first text only; texts that this leaves apart are compared with all their
-candidates.
+candidates. A few trees run first, and the others skip pairs that links
+already connect, so a large group causes few links per text.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ SIMILARITY_PERCENT = 80
 HASHES = 64
 PREFIX = 3
 TREES = HASHES // PREFIX
+# The first trees link most of what belongs together; the others look only between components.
+FIRST_TREES = 4
 # How many following sets each set is compared with in each tree.
 REACH = 24
 # Agreeing hashes, of the 61 outside the prefix: sets that are 80 % alike have 49 on average and
@@ -104,7 +107,7 @@ def _describe(docs: DataFrame, n: int) -> DataFrame:
     return docs.mapInArrow(describe, "doc_id long, n_shingles long, set_id long, hashes binary")
 
 
-def _forest(sets: DataFrame) -> DataFrame:
+def _forest(sets: DataFrame, trees: range) -> DataFrame:
     """A row per set and tree: three hashes in full, then one byte of each of the others."""
 
     def plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,22 +116,27 @@ def _forest(sets: DataFrame) -> DataFrame:
                 continue
             joined = b"".join(batch.column(1).to_pylist())
             hashes = np.frombuffer(joined, np.uint16).reshape(-1, HASHES)
-            for tree in range(TREES):
+            for tree in trees:
                 turned = np.roll(hashes, -PREFIX * tree, axis=1)
                 head = turned[:, :PREFIX].astype(">u2").view(np.uint8)
                 key = np.concatenate([head, (turned[:, PREFIX:] & 255).astype(np.uint8)], axis=1)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(key), tree, np.int32)), pa.array([k.tobytes() for k in key], pa.binary()),
-                     batch.column(0)], ["tree", "key", "set_id"])
+                     batch.column(0), batch.column(2)], ["tree", "key", "set_id", "component"])
 
-    return sets.select("set_id", "hashes").mapInArrow(plant, "tree int, key binary, set_id long")
+    return (sets.select("set_id", "hashes", "component")
+            .mapInArrow(plant, "tree int, key binary, set_id long, component long"))
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Candidate pairs among sorted rows of a forest: (a, b, whether they are very close)."""
+    """Candidate pairs of different components among sorted rows of a forest.
+
+    Returns (a, b, whether they are very close).
+    """
     head = PREFIX * 2
     width = head + HASHES - PREFIX
     keys, trees, ids = np.zeros((0, width), np.uint8), np.zeros(0, np.int32), np.zeros(0, np.int64)
+    parts = np.zeros(0, np.int64)
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -136,6 +144,7 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = np.concatenate([keys, np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint8)
                                .reshape(-1, width)])
         trees, ids = np.append(trees, batch.column(0)), np.append(ids, batch.column(2))
+        parts = np.append(parts, batch.column(3))
         same = (trees[1:] == trees[:-1]) & (keys[1:, :head] == keys[:-1, :head]).all(axis=1)
         region = np.concatenate([[0], np.cumsum(~same)])
         pairs = []
@@ -160,10 +169,12 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 keep = (agree >= MIN_AGREE) & (chain[i] != chain[i + step])
                 pairs.append((i[keep], step, close[keep]))
         for i, step, close in pairs:
+            apart = parts[i] != parts[i + step]
+            i, close = i[apart], close[apart]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.minimum(ids[i], ids[i + step])), pa.array(np.maximum(ids[i], ids[i + step])),
                  pa.array(close)], ["a", "b", "close"])
-        keys, trees, ids = keys[-REACH:], trees[-REACH:], ids[-REACH:]
+        keys, trees, ids, parts = keys[-REACH:], trees[-REACH:], ids[-REACH:], parts[-REACH:]
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -175,28 +186,13 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(100 * both >= percent * (F.size("x") + F.size("y") - both)).select("a", "b"))
 
 
-def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                    shingle_words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` of every row.
-
-    Documents are linked when their shingle sets overlap by at least
-    ``percent`` of their union; ``component_id`` is the smallest id that
-    links lead to, and ``kept`` marks the rows that carry it. Null and empty
-    texts and texts without words are linked with nothing. Rows with a null
-    id stay on their own, with a null ``component_id``, and are kept. Rows
-    that repeat an id are all returned. Candidates are found with a miss
-    rate below one in a million for a pair exactly at 80 %.
-    """
-    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    described = stored(_describe(rows, shingle_words), "signatures")
-    keyed = described.where("set_id is not null and doc_id is not null")
-    classes = stored(keyed.groupBy("set_id").agg(F.min("doc_id").alias("first_doc")), "classes")
-    one = keyed.join(classes.select("set_id", F.col("first_doc").alias("doc_id")), ["set_id", "doc_id"])
+def _links(rows: DataFrame, classes: DataFrame, sets: DataFrame, trees: range, shingle_words: int,
+           percent: int) -> DataFrame:
+    """Confirmed links (a, b) between sets that these trees bring together."""
     order = ["tree", "key"]
-    pairs = stored(_forest(one).repartitionByRange(*order).sortWithinPartitions(*order)
-                    .mapInArrow(_neighbours, "a long, b long, close boolean")
-                    .where("a <> b").groupBy("a", "b").agg(F.max("close").alias("close")), "pairs")
-
+    pairs = stored(_forest(sets, trees).repartitionByRange(*order).sortWithinPartitions(*order)
+                   .mapInArrow(_neighbours, "a long, b long, close boolean")
+                   .where("a <> b").groupBy("a", "b").agg(F.max("close").alias("close")), "pairs")
     ends = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     needed = classes.join(ends, "set_id").select("first_doc").distinct()
 
@@ -215,21 +211,47 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                     [pa.array(set_id), pa.ListArray.from_arrays(offsets, pa.array(hashes.view(np.int64)))],
                     ["set_id", "shingles"])
 
-    sets = stored(rows.join(sized_broadcast(needed, BROADCAST_LIMIT), F.col("doc_id") == F.col("first_doc"),
-                             "left_semi")
-                   .select("text").mapInArrow(read_sets, "set_id long, shingles array<long>"), "sets")
+    full = stored(rows.join(sized_broadcast(needed, BROADCAST_LIMIT), F.col("doc_id") == F.col("first_doc"),
+                            "left_semi")
+                  .select("text").mapInArrow(read_sets, "set_id long, shingles array<long>"), "sets")
 
-    groups = stored(connected_components(pairs.where("close")), "groups")
+    groups = connected_components(pairs.where("close"))
     star = groups.where("node <> component").select(F.col("node").alias("a"), F.col("component").alias("b"))
-    linked = stored(_confirmed(star, sets, percent), "links")
+    linked = stored(_confirmed(star, full, percent), "links")
     # Group of each set after that: its first set if confirmed, else itself.
-    settled = linked.select(F.col("a").alias("node"), F.col("b").alias("group"))
-    side = [settled.select(F.col("node").alias(c), F.col("group").alias(f"{c}_group")) for c in ("a", "b")]
+    side = [linked.select(F.col("a").alias(c), F.col("b").alias(f"{c}_group")) for c in ("a", "b")]
     rest = (pairs.join(side[0], "a", "left").join(side[1], "b", "left")
             .where(F.coalesce("a_group", "a") != F.coalesce("b_group", "b")).select("a", "b"))
-    links = linked.unionByName(_confirmed(rest, sets, percent))
+    return stored(linked.unionByName(_confirmed(rest, full, percent)), "links")
+
+
+def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
+                    shingle_words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
+    """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` of every row.
 
-    reached = connected_components(links).withColumnRenamed("node", "set_id")
+    Documents are linked when their shingle sets overlap by at least
+    ``percent`` of their union; ``component_id`` is the smallest id that
+    links lead to, and ``kept`` marks the rows that carry it. Null and empty
+    texts and texts without words are linked with nothing. Rows with a null
+    id stay on their own, with a null ``component_id``, and are kept. Rows
+    that repeat an id are all returned. Candidates are found with a miss
+    rate below one in a million for a pair exactly at 80 %.
+    """
+    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    described = stored(_describe(rows, shingle_words), "signatures")
+    keyed = described.where("set_id is not null and doc_id is not null")
+    classes = stored(keyed.groupBy("set_id").agg(F.min("doc_id").alias("first_doc")), "classes")
+    one = keyed.join(classes.select("set_id", F.col("first_doc").alias("doc_id")), ["set_id", "doc_id"])
+    links = None
+    reached = one.select(F.col("set_id").alias("node"), F.col("set_id").alias("component")).limit(0)
+    for trees in (range(FIRST_TREES), range(FIRST_TREES, TREES)):
+        known = reached.select(F.col("node").alias("set_id"), "component")
+        sets = one.join(known, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+        found = _links(rows, classes, sets, trees, shingle_words, percent)
+        links = found if links is None else links.unionByName(found)
+        reached = stored(connected_components(links), "components")
+
+    reached = reached.withColumnRenamed("node", "set_id")
     member = classes.join(reached, "set_id", "left").select(
         "set_id", "first_doc", F.coalesce("component", "set_id").alias("component"))
     smallest = member.groupBy("component").agg(F.min("first_doc").alias("component_id"))

@@ -115,10 +115,8 @@ class _Anchors:
         start = np.arange(len(least))
         offset = (least - start.astype(np.uint64)) & np.uint64(63)
         anchor = start + offset.astype(np.int64)
-        room = np.zeros(n + 1, np.int64)  # windows must end within their text
-        np.add.at(room, block.starts[:-1], 1)
-        np.add.at(room, np.maximum(block.starts[1:] - LENGTH + 1, block.starts[:-1]), -1)
-        valid = np.cumsum(room)[: len(least)] > 0
+        # Windows must end within their text.
+        valid = _mark(block.starts[:-1], np.maximum(block.starts[1:] - LENGTH + 1, block.starts[:-1]), n)[: len(least)]
         change = np.ones(len(least), bool)
         change[1:] = (anchor[1:] != anchor[:-1]) | ~valid[:-1]
         begins = np.flatnonzero(change & valid)
@@ -235,10 +233,8 @@ _OPEN = np.iinfo(np.int64).min
 
 def _mark(begins: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     """Which positions lie in one of the spans [begin, end)."""
-    change = np.zeros(size + 1, np.int64)
-    np.add.at(change, begins, 1)
-    np.add.at(change, ends, -1)
-    return np.cumsum(change[:-1]) > 0
+    change = np.bincount(begins, minlength=size + 1) - np.bincount(ends, minlength=size + 1)
+    return np.cumsum(change[:size]) > 0
 
 
 def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 
 # Bytes of text handled at once; one longer text forms a block of its own.
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 19
 
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
@@ -49,7 +49,7 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers 0..n of the hash base and of its inverse, modulo 2**64."""
-    up, down = _powers(max(BLOCK_BYTES * 2, 1 << int(n).bit_length()))
+    up, down = _powers(max(BLOCK_BYTES, 1 << int(n).bit_length()))
     return up[: n + 1], down[: n + 1]
 
 

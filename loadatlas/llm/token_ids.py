@@ -93,19 +93,25 @@ class WordEncoder:
                 known[word] = self._encode_word(word)
         encoded = [known[word] for word in distinct]
         encoded.append(b"" if end_id is None else np.array([end_id], "<u4").tobytes())
-        size = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
-        pool, first = np.frombuffer(b"".join(encoded), "<u4"), np.cumsum(size) - size
+        return lay_out(encoded, code, offsets)
 
-        code = np.insert(code, offsets[1:], len(distinct))  # the end of each text
-        length = size[code]
-        total = np.concatenate([[0], np.cumsum(length)])
-        take = np.repeat(first[code] - total[:-1], length) + np.arange(total[-1])
-        bounds = total[offsets + np.arange(len(offsets))]
-        return pool[take], np.diff(bounds)
+
+def lay_out(encoded: list[bytes], code: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of texts given as word numbers, and each text's id count.
+
+    ``encoded`` holds the ids of every distinct word and, last, what ends each text.
+    """
+    size = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
+    pool, first = np.frombuffer(b"".join(encoded), "<u4"), np.cumsum(size) - size
+    code = np.insert(code, offsets[1:], len(encoded) - 1)
+    length = size[code]
+    total = np.concatenate([[0], np.cumsum(length)])
+    take = np.repeat(first[code] - total[:-1], length) + np.arange(total[-1])
+    return pool[take], np.diff(total[offsets + np.arange(len(offsets))])
 
 
 @contextmanager
-def _no_cycle_search() -> Iterator[None]:
+def no_cycle_search() -> Iterator[None]:
     """Many small strings and no reference cycles: searching for cycles would only cost time."""
     on = gc.isenabled()
     gc.disable()
@@ -124,7 +130,7 @@ def encoded_slices(encoder: WordEncoder, column: pa.Array, end_id: int | None =
     while row < len(column):
         end = int(np.searchsorted(before, before[row] + SLICE_BYTES, side="right")) - 1
         end = min(max(end, row + 1), len(column))
-        with _no_cycle_search():
+        with no_cycle_search():
             ids, counts = encoder.encode(column.slice(row, end - row), end_id)
         yield row, ids, np.concatenate([[0], np.cumsum(counts)])
         row = end
