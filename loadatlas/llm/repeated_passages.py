@@ -34,7 +34,7 @@ LENGTH = 50
 ANCHOR = 24
 SHARD_BYTES = 8 << 20
 # Entries of this many shards meet in one merging task on average.
-SHARDS_PER_BUCKET = 8
+SHARDS_PER_BUCKET = 4
 
 _MESSAGE = "bucket long, shard long, payload binary"
 _NONE = np.zeros(0, np.uint64)
@@ -209,23 +209,20 @@ def _runs(table: pa.Table) -> Iterator[tuple[np.ndarray, TextBlock, _Anchors]]:
         yield ids[row: row + len(block)], block, _Anchors(block)
 
 
-def _shared_anchors(table: pa.Table, answers: pa.Table, buckets: int) -> np.ndarray:
-    """Sorted short keys of anchors that occur in more than one document."""
+def _shared_anchors(keys: np.ndarray, docs: np.ndarray, answers: pa.Table) -> np.ndarray:
+    """Sorted short keys of anchors that occur in more than one document, here or elsewhere."""
     elsewhere, row = _received(answers, np.uint32)
     bucket = answers["bucket"].to_numpy().astype(np.uint64)
-    keys, docs = [_NONE], [np.zeros(0, np.int64)]
-    for ids, _, anchors in _runs(table):
-        keys.append(_short(anchors.key, buckets))
-        docs.append(ids[anchors.doc])
-    here, least, most = _smallest(np.concatenate(keys), np.concatenate(docs))
+    here, least, most = _smallest(keys, docs)
     return np.union1d((bucket[row] << np.uint64(32)) | elsewhere, here[least != most])
 
 
-def _settled(answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted anchors and the smallest document of each, or -1 where windows must be compared."""
-    keys, docs, _ = _received(answers, np.uint64, np.int64)
+def _settled(answers: pa.Table, id_type: type) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted keys and the smallest document of each, or ``_OPEN`` where windows must be compared."""
+    keys, docs, _ = _received(answers, np.uint64, id_type)
     order = np.argsort(keys)
-    return keys[order], docs[order]
+    docs = docs[order].astype(np.int64)
+    return keys[order], np.where(docs == np.iinfo(id_type).min, _OPEN, docs)
 
 
 _OPEN = np.iinfo(np.int64).min
@@ -252,7 +249,9 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"),
                        *[F.col(c).alias(f"carried {i}") for i, c in enumerate(carry)])
     carried = rows.columns[2:]
-    total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    total, largest = rows.agg(F.sum(F.octet_length("text")), F.max(F.abs("doc_id"))).first()
+    total = total or 0
+    id_type = np.int32 if (largest or 0) < (1 << 31) - 1 else np.int64  # ids are most of what shards exchange
     shards = max(1, -(-total // shard_bytes))
     buckets = max(1, -(-shards // SHARDS_PER_BUCKET))
     dealt = rows.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)))
@@ -272,24 +271,24 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     def offer_surroundings(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
         if not table.num_rows:
             return _messages(0, _NONE, buckets)
-        shared = _shared_anchors(table, answers, buckets)
-        parts = []
-        for ids, _, anchors in _runs(table):
-            keep = _find(shared, _short(anchors.key, buckets))[1]
-            parts.append((anchors.key[keep], anchors.surroundings()[keep], ids[anchors.doc[keep]]))
-        keys, around, doc = (np.concatenate(p) for p in zip(*parts))
+        keys, around, doc = (np.concatenate(p) for p in zip(
+            *((a.key, a.surroundings(), ids[a.doc]) for ids, _, a in _runs(table))))
+        short = _short(keys, buckets)
+        keep = _find(_shared_anchors(short, doc, answers), short)[1]
+        keys, around, doc = keys[keep], around[keep], doc[keep]
         order, new = _groups(keys, around)
         first = np.flatnonzero(new)
         least = np.minimum.reduceat(doc[order], first) if len(first) else doc
-        return _messages(key[0].as_py(), keys[order][first], buckets, keys[order][first], around[order][first], least)
+        return _messages(key[0].as_py(), keys[order][first], buckets, keys[order][first], around[order][first],
+                         least.astype(id_type))
 
     def meet_surroundings(table: pa.Table) -> pa.Table:
-        keys, around, doc, row = _received(table, np.uint64, np.uint64, np.int64)
+        keys, around, doc, row = _received(table, np.uint64, np.uint64, id_type)
         distinct, least, _ = _smallest(keys, doc)
         order, new = _groups(keys, around)
         variants = np.bincount(_find(distinct, keys[order][new])[0], minlength=len(distinct))
         at = _find(distinct, keys)[0]
-        verdict = np.where(variants > 1, _OPEN, least)[at]
+        verdict = np.where(variants > 1, np.iinfo(id_type).min, least)[at].astype(id_type)
         once = np.ones(len(keys), bool)  # a shard's entries are sorted by key
         once[1:] = (keys[1:] != keys[:-1]) | (row[1:] != row[:-1])
         return _answers(table, row[once], keys[once], verdict[once])
@@ -297,7 +296,7 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     def offer_windows(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
         if not table.num_rows:
             return _messages(0, _NONE, buckets)
-        known, verdict = _settled(answers)
+        known, verdict = _settled(answers, id_type)
         hashes, doc = [_NONE], [np.zeros(0, np.int64)]
         for ids, block, anchors in _runs(table):
             at, found = _find(known, anchors.key)
@@ -317,10 +316,10 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
             hashes.append(span_hash(anchors.prefix, source[begins], source[begins] + LENGTH))
             doc.append(np.minimum.reduceat(owner, begins))
         keys, least, _ = _smallest(np.concatenate(hashes), np.concatenate(doc))
-        return _messages(key[0].as_py(), keys, buckets, keys, least)
+        return _messages(key[0].as_py(), keys, buckets, keys, least.astype(id_type))
 
     def meet_windows(table: pa.Table) -> pa.Table:
-        keys, doc, row = _received(table, np.uint64, np.int64)
+        keys, doc, row = _received(table, np.uint64, id_type)
         distinct, least, _ = _smallest(keys, doc)
         overall = least[_find(distinct, keys)[0]]
         lower = overall < doc  # a shard knows its own smallest document
@@ -328,8 +327,8 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
 
     def finish(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
         kind = answers["bucket"].to_numpy() < 0
-        known, verdict = _settled(answers.filter(pa.array(~kind)))
-        windows, smallest = _settled(answers.filter(pa.array(kind)))
+        known, verdict = _settled(answers.filter(pa.array(~kind)), id_type)
+        windows, smallest = _settled(answers.filter(pa.array(kind)), id_type)
         found_here: list[tuple[np.ndarray, np.ndarray]] = []
         results: list[tuple] = []
         edges = []
