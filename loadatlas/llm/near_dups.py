@@ -34,7 +34,7 @@ HASHES = 64
 PREFIX = 3
 TREES = HASHES // PREFIX
 # The first trees link most of what belongs together; the others look only between components.
-FIRST_TREES = 4
+FIRST_TREES = 2
 # How many following sets each set is compared with in each tree.
 REACH = 24
 # Agreeing hashes, of the 61 outside the prefix: sets that are 80 % alike have 49 on average and

@@ -124,14 +124,17 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", t
     known = (labels.where(F.col(toxic).isNotNull() & F.col(doc_id).isNotNull() & ~held_out(doc_id))
              .groupBy(F.col(doc_id).alias("key")).agg((F.max(toxic) > 0).alias("is_toxic")))
     share = known.agg(F.avg(F.col("is_toxic").cast("int")).alias("p"), F.count("*").alias("n")).first()
-    prior = min(max(share.p or 0.0, 0.01), 0.5)
+    # An overestimated prior would hold back the scores of toxic texts: take the low end of its range.
+    p = share.p or 0.0
+    prior = min(max(p - 2 * (p * (1 - p) / max(share.n, 1)) ** 0.5, 0.01), 0.5)
     texts = docs.where(F.col(doc_id).isNotNull() & ~held_out(doc_id))
     # The sample is chosen by key alone, so the texts of other documents never leave their files.
     keys = texts.select(F.col(doc_id).alias("key")).join(known.where("is_toxic"), "key", "left")
     order = F.xxhash64("key")
     chosen = (keys.where("is_toxic").select("key", F.lit(True).alias("positive")).orderBy(order).limit(max_positive)
-              .unionByName(keys.where("is_toxic is null").select("key", F.lit(False).alias("positive"))
-                           .orderBy(order).limit(max_unlabelled)).dropDuplicates(["key"]))
+              # Unlabelled texts stand for all texts, so that ``prior`` holds for them.
+              .unionByName(keys.select("key", F.lit(False).alias("positive")).orderBy(order).limit(max_unlabelled))
+              .distinct())
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
