@@ -6,11 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal number: optional sign, digits with an optional fraction, optional exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # A place type word after white space: ' city' or ' CDP' (Unicode white space, case kept).
 PLACE_TYPE_SUFFIX = r"(?U)\s+(city|CDP)"
 # A block-group identifier: exactly 12 ASCII digits.
-BLOCK_GROUP_PATTERN = r"^[0-9]{12}$"
+BLOCK_GROUP_PATTERN = r"^[0-9]{12}\z"
 
 
 def parse_number(text: Column) -> Column:

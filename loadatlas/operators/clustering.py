@@ -59,56 +59,35 @@ def _step(profiles: DataFrame, centroids) -> list[tuple[int, int, list[float]]]:
     return [(r["cluster"], r["members"], [r[s] for s in SHARES]) for r in g.collect()]
 
 
-def _model_step(model, vec: DataFrame) -> list[tuple[int, int, list[float]]]:
-    g = model.transform(vec).groupBy(F.col("prediction").alias("cluster")).agg(
-        F.count("*").alias("members"), *[F.avg(s).alias(s) for s in SHARES])
-    return [(r["cluster"], r["members"], [r[s] for s in SHARES]) for r in g.collect()]
-
-
-def _settled(stats, centroids, tol: float = 1e-12) -> bool:
-    return len(stats) == len(centroids) and all(
-        members > 0 and all(abs(a - b) <= tol for a, b in zip(mean, centroids[c]))
-        for c, members, mean in stats)
-
-
 def kmeans_profiles(profiles: DataFrame, k: int = 8, seed: int = 7,
-                    max_steps: int = 500) -> tuple[list[int], list[list[float]]]:
-    """Member counts and centroids of a k-means fixed point over the shares."""
+                    tolerance: float = 1e-6) -> tuple[list[int], list[list[float]]]:
+    """Member counts and centroids of a k-means fixed point over the shares.
+
+    Spark ML comes close to it (``tolerance``); exact-distance steps follow
+    until no profile changes its cluster. Fewer than ``k`` distinct profiles
+    are an error.
+    """
     profiles = profiles.persist()
+    distinct = profiles.select(*SHARES).distinct().limit(k).count()
+    if distinct < k:
+        raise ValueError(f"{k} clusters need as many distinct profiles; there are {distinct}")
     vec = VectorAssembler(inputCols=SHARES, outputCol="features").transform(profiles)
-    # Spark ML runs Lloyd steps until no centre moves at all (tol 0). When it
-    # stopped there, one pass confirms that every centre is the mean of the
-    # profiles nearest to it; otherwise exact-distance steps finish the job.
-    model = KMeans(k=k, seed=seed, maxIter=max_steps, tol=0.0, initMode="k-means||").fit(vec)
+    model = KMeans(k=k, seed=seed, maxIter=500, tol=tolerance, initMode="k-means||").fit(vec)
     centroids = [list(map(float, c)) for c in model.clusterCenters()]
-    stats = _model_step(model, vec)
-    if _settled(stats, centroids):
-        counts = [0] * len(centroids)
-        for cluster, members, _ in stats:
-            counts[cluster] = members
-        profiles.unpersist()
-        return counts, centroids
-    counts = [0] * len(centroids)
-    for _ in range(max_steps):
-        stats = _step(profiles, centroids)
-        new_counts = [0] * len(centroids)
-        new = [list(c) for c in centroids]
-        for cluster, members, mean in stats:
-            new_counts[cluster] = members
-            new[cluster] = mean
-        empty = [i for i, n in enumerate(new_counts) if n == 0]
-        if empty:
+    while True:
+        counts, new = [0] * k, [list(c) for c in centroids] + [None] * (k - len(centroids))
+        for cluster, members, mean in _step(profiles, centroids):
+            counts[cluster], new[cluster] = members, mean
+        if 0 in counts:
             # An empty cluster restarts at the profile farthest from its centroid.
-            gap = F.array_min(distances(new))
-            row = profiles.orderBy(gap.desc()).select(*SHARES).first()
-            new[empty[0]] = [float(row[s]) for s in SHARES]
-        elif new_counts == counts and all(
-                abs(a - b) <= 1e-15 for c1, c2 in zip(new, centroids) for a, b in zip(c1, c2)):
-            centroids = new
-            break
-        counts, centroids = new_counts, new
-    profiles.unpersist()
-    return counts, centroids
+            gap = F.array_min(distances([c for c, n in zip(new, counts) if n]))
+            row = profiles.orderBy(gap.desc(), *SHARES).select(*SHARES).first()
+            new[counts.index(0)] = [float(row[s]) for s in SHARES]
+            new = [c for c in new if c is not None]
+        elif not profiles.where(nearest(new) != nearest(centroids)).limit(1).count():
+            profiles.unpersist()
+            return counts, new
+        centroids = new
 
 
 def profile_clusters(spark, load: DataFrame, k: int = 8) -> DataFrame:

@@ -224,14 +224,19 @@ def _touch_points(contacts: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _containment(rings: DataFrame, seg: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Geometries with a hole outside its shell, nested holes, or overlapping parts.
 
-    Test vertices are every vertex of every hole, and every shell vertex of
-    multipolygons with two or more parts. Each test vertex is joined to the
+    Test vertices are the vertices and segment middles of every hole, and of
+    every shell of multipolygons with two or more parts. Each test vertex is joined to the
     segments of its horizontal grid band and counts crossings of a ray
     towards +x.
     """
     tested = rings.where(F.col("complex") & ((F.col("ring") > 0) | (F.col("nparts") > 1)))
-    pts = tested.select(*keys, "part", "ring", "gy", "csy", F.posexplode(
-        F.slice("pts", 1, F.greatest(F.size("pts") - 1, F.lit(1)))).alias("vid", "p"))
+    last = F.greatest(F.size("pts") - 1, F.lit(1))
+    vertices = F.slice("pts", 1, last)
+    # A ring inscribed in another has all its vertices on it; the middles of its segments tell.
+    middles = F.zip_with(vertices, F.slice("pts", 2, last), lambda a, b: F.struct(
+        ((a["x"] + b["x"]) / 2).alias("x"), ((a["y"] + b["y"]) / 2).alias("y")))
+    pts = tested.select(*keys, "part", "ring", "gy", "csy",
+                        F.posexplode(F.concat(vertices, middles)).alias("vid", "p"))
     pts = pts.select(*keys, F.col("part").alias("p_part"), F.col("ring").alias("p_ring"), "vid",
                      F.col("p.x").alias("px"), F.col("p.y").alias("py"),
                      F.floor((F.col("p.y") - F.col("gy")) / F.col("csy")).alias("band"))
@@ -271,13 +276,14 @@ def _containment(rings: DataFrame, seg: DataFrame, keys: Sequence[str]) -> DataF
     return hole_out.unionByName(nested).unionByName(overlapping)
 
 
-def _touch_cycles(touches: DataFrame, keys: Sequence[str], max_rounds: int = 10_000) -> DataFrame:
+def _touch_cycles(touches: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Polygons whose ring touches enclose part of the interior.
 
     Nodes are rings and touch points; an edge joins a ring to each point
     where it touches another ring of the same polygon. Minimum-label
-    propagation finds components (rounds until no label changes); a
-    component with at least as many edges as nodes contains a cycle.
+    propagation finds components; every round also takes over the label of
+    the node a label names, so rounds grow with the logarithm of a chain's
+    length. A component with at least as many edges as nodes contains a cycle.
     """
     grp = list(keys) + ["part"]
     scratch_root(touches.sparkSession)  # checkpoints go to the shared checkpoint folder
@@ -293,7 +299,7 @@ def _touch_cycles(touches: DataFrame, keys: Sequence[str], max_rounds: int = 10_
     nodes = edges.select(*grp, F.col("u").alias("n")).unionByName(
         edges.select(*grp, F.col("v").alias("n"))).distinct()
     labels = nodes.withColumn("label", F.col("n")).persist()
-    for _ in range(max_rounds):
+    while True:
         lu = labels.select(*grp, F.col("n").alias("u"), F.col("label").alias("lu"))
         lv = labels.select(*grp, F.col("n").alias("v"), F.col("label").alias("lv"))
         e = edges.join(lu, grp + ["u"]).join(lv, grp + ["v"])
@@ -301,7 +307,9 @@ def _touch_cycles(touches: DataFrame, keys: Sequence[str], max_rounds: int = 10_
         proposals = e.select(*grp, F.col("u").alias("n"), m.alias("label")).unionByName(
             e.select(*grp, F.col("v").alias("n"), m.alias("label"))).unionByName(labels)
         # Checkpointing each round keeps the plan from growing with the rounds.
-        new = proposals.groupBy(*grp, "n").agg(F.min("label").alias("label")).checkpoint()
+        new = proposals.groupBy(*grp, "n").agg(F.min("label").alias("label"))
+        named = new.select(*grp, F.col("n").alias("label"), F.col("label").alias("further"))
+        new = new.join(named, grp + ["label"]).select(*grp, "n", F.col("further").alias("label")).checkpoint()
         changed = new.join(labels.withColumnRenamed("label", "old"), grp + ["n"]) \
             .where(F.col("label") != F.col("old")).limit(1).count()
         labels = new
@@ -324,8 +332,10 @@ def geometry_validity(geoms: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     keys = list(keys)
     present = geoms.where(F.col("polygons").isNotNull()).select(*keys, "polygons")
-    rings = rings_of(with_grid(present), keys)
-    bad_rings = rings.where(~F.col("ring_ok")).select(*keys)
+    # No grid fits a geometry that reaches to infinity; it is settled here.
+    finite = F.forall(F.flatten(F.flatten("polygons")), lambda p: _finite(p["x"]) & _finite(p["y"]))
+    rings = rings_of(with_grid(present.where(finite)), keys)
+    bad_rings = rings.where(~F.col("ring_ok")).select(*keys).unionByName(present.where(~finite).select(*keys))
 
     # Flat segment rows are cached (cheap to store); nested vertex arrays are not.
     seg = segments_of(rings.where(F.col("ring_ok")), keys).persist()

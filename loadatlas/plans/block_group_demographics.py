@@ -1,9 +1,8 @@
 """Block-group demographics: one wide estimate table per state.
 
 Keeps ACS block-group rows of covered states, drops every margin-of-error
-column, gives the 23 estimates readable names and writes the table
-partitioned by state abbreviation. A rerun replaces only the states it
-writes (dynamic partition overwrite).
+column, gives the 23 estimates readable names and writes one output per
+state. A rerun replaces only the states it writes.
 """
 
 from __future__ import annotations
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 
 from loadatlas.operators.census import covered_states
 from loadatlas.schema import ACS_NAMES, ACS_VARIABLES
+from loadatlas.session import scratch_path
 from loadatlas.sources.tables import read_table, require_columns
 
 
@@ -36,10 +36,19 @@ def block_group_demographics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_by_state(df: DataFrame, output_path: str) -> None:
-    """One Parquet folder per state (``state_abbr=<ABBR>``), replacing those states only."""
-    df.repartition("state_abbr").write.mode("overwrite") \
-        .option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("state_abbr").parquet(output_path)
+    """One Parquet output per state, ``<ABBR>_BGs``, replacing those of the states in ``df`` only.
+
+    The rows are staged by state once; each state's output is then written
+    from its own files, a large state by several tasks.
+    """
+    spark = df.sparkSession
+    staged = scratch_path(spark, "block-groups")
+    df.write.partitionBy("state_abbr").parquet(staged)
+    rows = spark.read.schema(df.schema).parquet(staged)
+    for state in rows.select("state_abbr").distinct().collect():  # at most one row per state
+        abbreviation = state["state_abbr"]
+        rows.where(F.col("state_abbr") == abbreviation).write.mode("overwrite") \
+            .parquet(f"{output_path.rstrip('/')}/{abbreviation}_BGs")
 
 
 def run_block_group_demographics(spark: SparkSession, tables_dir: str, output_path: str) -> None:

@@ -90,21 +90,21 @@ def load_rollup_decimal_ports(spark: SparkSession, tables_dir: str) -> DataFrame
     return _table_rollup(spark, tables_dir, "place_crosswalk", "place_name", decimal_ports=True)
 
 
-def _joined(spark: SparkSession, tables_dir: str, crosswalk: str) -> DataFrame:
+def _joined(spark: SparkSession, tables_dir: str, crosswalk: str, view: str) -> DataFrame:
     load = read_evolved_load(spark, tables_dir)
     joined = crosswalk_join(load, read_table(spark, tables_dir, crosswalk))
-    joined.createOrReplaceTempView(JOINED_VIEW)
+    joined.createOrReplaceTempView(view)
     return joined
 
 
-def crosswalk_join_place(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every pair of an evolved load row and a place crosswalk row; registered as a view."""
-    return _joined(spark, tables_dir, "place_crosswalk")
+def crosswalk_join_place(spark: SparkSession, tables_dir: str, view: str = JOINED_VIEW) -> DataFrame:
+    """Every pair of an evolved load row and a place crosswalk row; registered as ``view``."""
+    return _joined(spark, tables_dir, "place_crosswalk", view)
 
 
-def crosswalk_join_utility(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every pair of an evolved load row and a utility crosswalk row; registered as a view."""
-    return _joined(spark, tables_dir, "utility_crosswalk")
+def crosswalk_join_utility(spark: SparkSession, tables_dir: str, view: str = JOINED_VIEW) -> DataFrame:
+    """Every pair of an evolved load row and a utility crosswalk row; registered as ``view``."""
+    return _joined(spark, tables_dir, "utility_crosswalk", view)
 
 
 def main(argv: list[str] | None = None) -> None:

@@ -20,12 +20,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadatlas.schema import LOAD_REQUIRED
+from loadatlas.schema import HOURS, LOAD_REQUIRED
 from loadatlas.sources.tables import read_table, require_columns
 
 EVOLVED_GLOB = "evolved_*/*.parquet"
 # A delivered file directly inside an evolved_* run folder: one slash only.
-EVOLVED_FILE_PATTERN = r"^evolved_[^/]*/[^/]*\.parquet$"
+EVOLVED_FILE_PATTERN = r"^evolved_[^/]*/[^/]*\.parquet\z"
 
 
 def is_evolved_file(source_file: Column) -> Column:
@@ -49,11 +49,13 @@ def scan_load_curve_folders(spark: SparkSession, load_root: str) -> DataFrame:
 
     Adds ``source_file`` (path relative to ``load_root``, ``folder/name``) and
     ``file_modified_at`` from the file metadata, so the result has the same
-    shape as the consolidated table. Fails when no file matches or a required
+    shape as the consolidated table. Hour columns named ``0`` to ``23`` become ``h00`` to ``h23``. Fails when no file matches or a required
     column is missing.
     """
     root = load_root.rstrip("/")
     df = spark.read.parquet(f"{root}/{EVOLVED_GLOB}")
+    # Some deliveries name the hours 0 ... 23.
+    df = df.withColumnsRenamed({str(i): h for i, h in enumerate(HOURS) if h not in df.columns})
     require_columns(df, LOAD_REQUIRED, "load curves")
     path = F.col("_metadata.file_path")
     # The last two path segments: run folder and file name.

@@ -40,8 +40,8 @@ def geoparquet_srid(path: str, column: str = "geometry") -> int | None:
 
     Only the footer of one file is read. A ``geo`` entry without a CRS means
     longitude/latitude on WGS84 (4326), as GeoParquet specifies. Returns None
-    when the file has no ``geo`` entry, names an unknown system, or cannot be
-    opened from here (for example a cluster URI).
+    when the file has no ``geo`` entry or cannot be opened from here (for
+    example a cluster URI). A system that isn't an EPSG one is an error.
     """
     files = [path] if os.path.isfile(path) else sorted(glob.glob(os.path.join(path, "*.parquet")))
     if not files:
@@ -62,4 +62,4 @@ def geoparquet_srid(path: str, column: str = "geometry") -> int | None:
         return int(ident["code"])
     if ident.get("authority") == "OGC" and ident.get("code") == "CRS84":
         return 4326
-    return None
+    raise ValueError(f"{path} is in an unsupported coordinate system: {ident or 'unknown'}")

@@ -47,6 +47,12 @@ VALIDITY_CASES = [
     ("touch_cycle_of_two_holes", poly(box(0, 0, 10), [(0, 5), (3, 4), (3, 6), (0, 5)],
                                       [(3, 6), (5, 5), (3, 4), (2, 5), (3, 6)]), False),
     ("not_finite", poly([(0, 0), (4, 0), (float("nan"), 4), (0, 4), (0, 0)]), False),
+    ("hole_at_infinity", poly(SQ, [(float("-inf"), 1), (2, 1), (2, 2), (float("-inf"), 1)]), False),
+    ("inscribed_part", multi([SQ], [[(2, 0), (4, 2), (2, 4), (0, 2), (2, 0)]]), False),
+    ("chain_of_touching_holes", poly(box(0, 0, 40), *[
+        [(i, 5), (i + 1, 4), (i + 2, 5), (i + 1, 6), (i, 5)] for i in range(2, 36, 2)]), True),
+    ("chain_from_side_to_side", poly(box(0, 0, 40), *[
+        [(i, 5), (i + 1, 4), (i + 2, 5), (i + 1, 6), (i, 5)] for i in range(0, 40, 2)]), False),
     ("missing", None, False),
 ]
 

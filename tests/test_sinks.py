@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
+import json
 import os
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
-from loadatlas.plans import census_places, input_audits, utility_territories
+from loadatlas.functions.text import is_block_group_id
+from loadatlas.plans import block_group_demographics, census_places, input_audits, utility_territories
+from loadatlas.schema import HOURS
+from loadatlas.sources.load_curves import scan_load_curve_folders
+from loadatlas.sources.tables import geoparquet_srid
 
 
 def test_census_places_output(spark, sf_dir, workdir):
@@ -41,3 +49,37 @@ def test_quarantine(spark, sf_dir, workdir):
     assert flagged.where(F.size("issues") == 0).count() == 0
     assert "issues" not in kept.columns
     assert counts.agg(F.sum("rows")).first()[0] >= flagged.count()
+
+
+def test_state_outputs_are_replaced_one_by_one(spark, workdir):
+    rows = [("010010001001", "AL"), ("010010001002", "AL"), ("020010001001", "AK")]
+    df = spark.createDataFrame(rows, "GEOID string, state_abbr string").repartition(2)
+    block_group_demographics.write_by_state(df, workdir)
+    block_group_demographics.write_by_state(df.limit(0).union(df.where("GEOID = '010010001001'")), workdir)
+    assert sorted(os.listdir(workdir)) == ["AK_BGs", "AL_BGs"]
+    assert [spark.read.parquet(os.path.join(workdir, f)).count() for f in ("AK_BGs", "AL_BGs")] == [1, 1]
+
+
+def test_unknown_coordinate_system_is_an_error(workdir):
+    crs = {"id": {"authority": "ESRI", "code": 102008}}
+    for label, expected in ((None, None), ({}, 4326), ({"crs": crs}, "error"),
+                            ({"crs": {"id": {"authority": "EPSG", "code": 4269}}}, 4269)):
+        table = pa.table({"geometry": pa.array([b""], pa.binary())})
+        if label is not None:
+            table = table.replace_schema_metadata({"geo": json.dumps({"columns": {"geometry": label}})})
+        path = os.path.join(workdir, "b.parquet")
+        pq.write_table(table, path)
+        if expected == "error":
+            with pytest.raises(ValueError, match="102008"):
+                geoparquet_srid(path)
+        else:
+            assert geoparquet_srid(path) == expected
+
+
+def test_numbered_hours_and_strict_identifiers(spark, sf_dir, workdir):
+    load = spark.read.parquet(os.path.join(sf_dir, "load_curves.parquet")).drop("source_file", "file_modified_at")
+    load.limit(5).withColumnsRenamed({h: str(i) for i, h in enumerate(HOURS)}).write.parquet(
+        os.path.join(workdir, "evolved_a"))
+    assert set(HOURS) <= set(scan_load_curve_folders(spark, workdir).columns)
+    ids = spark.createDataFrame([("010010001001",), ("010010001001\n",)], "g string")
+    assert [r[0] for r in ids.select(is_block_group_id(F.col("g"))).collect()] == [True, False]
