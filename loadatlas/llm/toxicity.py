@@ -126,7 +126,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", t
     share = known.agg(F.avg(F.col("is_toxic").cast("int")).alias("p"), F.count("*").alias("n")).first()
     # An overestimated prior would hold back the scores of toxic texts: take the low end of its range.
     p = share.p or 0.0
-    prior = min(max(p - 2 * (p * (1 - p) / max(share.n, 1)) ** 0.5, 0.01), 0.5)
+    prior = min(max(p - (p * (1 - p) / max(share.n, 1)) ** 0.5, 0.01), 0.5)
     texts = docs.where(F.col(doc_id).isNotNull() & ~held_out(doc_id))
     # The sample is chosen by key alone, so the texts of other documents never leave their files.
     keys = texts.select(F.col(doc_id).alias("key")).join(known.where("is_toxic"), "key", "left")

@@ -182,17 +182,19 @@ def test_near_duplicates(docs, rows):
 def test_toxicity_on_held_out_texts(spark):
     """Made-up texts; the insults stand in for toxic content."""
     rng = np.random.default_rng(8)
-    toxic = rng.random(900) < 0.2
-    texts = [sentence(rng, 60) + " " + " ".join(rng.choice(["idiot", "moron", "scum"], 4)) * int(t) for t in toxic]
-    docs = spark.createDataFrame([(i, t, "en", "clash") for i, t in enumerate(texts)] + [(None, None, None, None)], SCHEMA)
+    toxic = rng.random(3000) < 0.2
+    names = [f"name{i}" for i in range(400)]
+    texts = [" ".join([*rng.choice(names, 60), *rng.choice(["idiot", "moron", "scum"], 4)][: 64 if t else 60])
+             for t in toxic]
+    docs = spark.createDataFrame([*((i, t, "en", "clash") for i, t in enumerate(texts)), (None,) * 4], SCHEMA)
     labels = spark.createDataFrame([(i, int(t)) for i, t in enumerate(toxic) if i % 2] + [(None, 1), (2, None)],
                                    "doc_id long, toxic int")
     model = toxicity.train_toxicity(docs, labels)
     scored = toxicity.score_toxicity(docs, model).withColumn("held", toxicity.held_out("doc_id")).collect()
     held = [r for r in scored if r.held]
-    assert len(held) > 200
+    assert len(held) > 800
     assert np.mean([r.predicted == int(toxic[r.doc_id]) for r in held]) > 0.97
-    assert all(0 <= r.score <= 1 for r in scored) and len(scored) == 901
+    assert all(0 <= r.score <= 1 for r in scored) and len(scored) == 3001
 
 
 def test_empty_tables(spark, workdir):
