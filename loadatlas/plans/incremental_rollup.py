@@ -1,25 +1,17 @@
 """Incremental place roll-up: merge newly delivered load files into stored results.
 
 Each run takes the evolved load files not merged yet, computes their
-weighted sums per roll-up group, adds them to the stored running totals,
-and upserts the touched groups into the published roll-up table. The
+weighted sums per roll-up group and adds them to the stored running totals. The
 roll-up is a sum over pairs, so running totals (hour sums and the port
 sum before rounding up) are all a run needs; old load rows are never
 re-read.
 
-State lives under ``state_dir``:
-
-* ``totals/v=<n>/attempt=<id>/``: running totals after run ``n`` (one row
-  per group, with null-aware sums so that an all-null hour stays null);
-* ``files/v=<n>/attempt=<id>/``: the files merged by run ``n``;
-* ``rollup/``: the published roll-up, partitioned by a hash bucket of the
-  four keys, so an upsert rewrites only the buckets it touches;
-* ``commits/``: one row (run, attempt) appended last; a run counts only
-  once its row exists.
-
-Each attempt writes to folders of its own and never overwrites state. A run
-that stops midway leaves no commit row, so the next run redoes it from the
-last committed totals: every file is merged exactly once.
+State lives under ``state_dir``. Each run writes one new version there, which
+holds the running totals per group (null-aware sums, so that an all-null hour
+stays null) and the list of merged files; the roll-up is read from the totals.
+A version counts once its row is appended (``operators.snapshots``). A run that
+stops at any point before that changes nothing, and the next run redoes it:
+every file is merged exactly once.
 """
 
 from __future__ import annotations
@@ -29,47 +21,22 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from loadatlas.operators.apportion import ceiling_as_double, crosswalk_join
 from loadatlas.operators.joins import sized_broadcast
+from loadatlas.operators.snapshots import current_version, make_current
 from loadatlas.schema import HOURS
 from loadatlas.session import scratch_path
 from loadatlas.sources.load_curves import read_evolved_load
 from loadatlas.sources.tables import read_table
 
 KEYS = ["place_name", "charge_category", "scenario", "year"]
-BUCKETS = 16
-
-
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
-def committed(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    """(v, attempt) of every committed run."""
-    commits = _read_or_none(spark, f"{state_dir.rstrip('/')}/commits")
-    return None if commits is None else commits.select("v", "attempt")
+TOTALS, FILES = "totals", "files"
 
 
 def last_commit(spark: SparkSession, state_dir: str) -> int:
     """Number of the last committed run (0 before the first)."""
-    commits = committed(spark, state_dir)
-    if commits is None:
-        return 0
-    return int(commits.agg(F.max("v")).first()[0] or 0)
-
-
-def _committed_part(spark: SparkSession, state_dir: str, name: str) -> DataFrame | None:
-    """Rows of ``name`` written by committed runs only."""
-    part = _read_or_none(spark, f"{state_dir}/{name}")
-    commits = committed(spark, state_dir)
-    if part is None or commits is None:
-        return None
-    return part.join(F.broadcast(commits), ["v", "attempt"], "left_semi")
+    return current_version(spark, state_dir.rstrip("/"))[0]
 
 
 def _null_add(a, b):
@@ -87,10 +54,6 @@ def pair_sums(load: DataFrame, crosswalk: DataFrame) -> DataFrame:
                                     F.sum(F.col("ports") * w).alias("port_sum"))
 
 
-def bucket_of(keys=KEYS) -> F.Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(BUCKETS)).cast("int")
-
-
 def merge_new_files(spark: SparkSession, load: DataFrame, crosswalk: DataFrame, state_dir: str,
                     as_of: dt.datetime | None = None) -> int:
     """Merge evolved files not merged yet (delivered by ``as_of``); return the run number.
@@ -99,69 +62,41 @@ def merge_new_files(spark: SparkSession, load: DataFrame, crosswalk: DataFrame,
     delivered files. A run with no new file commits nothing.
     """
     state_dir = state_dir.rstrip("/")
-    done = last_commit(spark, state_dir)
-    run = done + 1
-    # Every attempt writes to fresh folders; only the committed attempt counts.
-    attempt = uuid.uuid4().hex
+    done, folder = current_version(spark, state_dir)
     files = load.select("source_file", "file_modified_at").distinct()
     if as_of is not None:
         files = files.where(F.col("file_modified_at") <= F.lit(as_of))
-    merged = _committed_part(spark, state_dir, "files")
-    if merged is not None:
-        merged = merged.select("source_file")
-        files = files.join(merged, "source_file", "left_anti")
+    if folder is not None:
+        merged = spark.read.parquet(f"{state_dir}/{folder}/{FILES}")
+        files = files.join(merged.select("source_file"), "source_file", "left_anti")
     files = files.persist()
     if files.limit(1).count() == 0:
         files.unpersist()
         return done
     new_rows = load.join(sized_broadcast(files.select("source_file")), "source_file", "left_semi")
-    delta = pair_sums(new_rows, crosswalk).persist()
-
-    old = _committed_part(spark, state_dir, "totals")
-    if old is not None:
-        old = old.where(F.col("v") == done).drop("v", "attempt")
-        both = old.alias("o").join(delta.alias("d"), [
+    totals = pair_sums(new_rows, crosswalk)
+    if folder is not None:
+        old = spark.read.parquet(f"{state_dir}/{folder}/{TOTALS}")
+        both = old.alias("o").join(totals.alias("d"), [
             F.col(f"o.{k}").eqNullSafe(F.col(f"d.{k}")) for k in KEYS], "full")
         totals = both.select(
             *[F.coalesce(F.col(f"o.{k}"), F.col(f"d.{k}")).alias(k) for k in KEYS],
             *[_null_add(F.col(f"o.{c}"), F.col(f"d.{c}")).alias(c) for c in HOURS + ["port_sum"]])
+        files_now = merged.unionByName(files)
     else:
-        totals = delta
-    totals_path = f"{state_dir}/totals/v={run}/attempt={attempt}"
-    totals.write.parquet(totals_path)
-    totals = spark.read.parquet(totals_path)
-
-    # Upsert the touched groups into the published table (idempotent: values are totals).
-    touched = totals.join(delta.select(*KEYS), [totals[k].eqNullSafe(delta[k]) for k in KEYS],
-                          "left_semi")
-    fresh = touched.select(*KEYS, *HOURS, ceiling_as_double(F.col("port_sum")).alias("ports")) \
-        .withColumn("bucket", bucket_of())
-    published = _read_or_none(spark, f"{state_dir}/rollup")
-    if published is not None:
-        buckets = fresh.select("bucket").distinct()
-        keep = published.join(buckets, "bucket", "left_semi").alias("p").join(
-            fresh.select(*KEYS).alias("f"),
-            [F.col(f"p.{k}").eqNullSafe(F.col(f"f.{k}")) for k in KEYS], "left_anti")
-        fresh = keep.select(fresh.columns).unionByName(fresh)
-    # Materialise before overwriting the buckets this plan also reads.
-    staged = f"{state_dir}/staging/v={run}/attempt={attempt}"
-    fresh.write.parquet(staged)
-    spark.read.parquet(staged).write.mode("overwrite") \
-        .option("partitionOverwriteMode", "dynamic").partitionBy("bucket") \
-        .parquet(f"{state_dir}/rollup")
-
-    files.write.parquet(f"{state_dir}/files/v={run}/attempt={attempt}")
-    spark.createDataFrame([(run, attempt, dt.datetime.now(dt.timezone.utc))],
-                          "v int, attempt string, committed_at timestamp") \
-        .write.mode("append").parquet(f"{state_dir}/commits")
+        files_now = files
+    new = f"run-{uuid.uuid4().hex}"  # no two attempts share a folder
+    totals.write.parquet(f"{state_dir}/{new}/{TOTALS}")
+    files_now.write.parquet(f"{state_dir}/{new}/{FILES}")
     files.unpersist()
-    delta.unpersist()
-    return run
+    return make_current(spark, state_dir, new)
 
 
 def stored_rollup(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The published roll-up table."""
-    return spark.read.parquet(f"{state_dir.rstrip('/')}/rollup").select(*KEYS, *HOURS, "ports")
+    """The roll-up as of the last committed run."""
+    state_dir = state_dir.rstrip("/")
+    totals = spark.read.parquet(f"{state_dir}/{current_version(spark, state_dir)[1]}/{TOTALS}")
+    return totals.select(*KEYS, *HOURS, ceiling_as_double(F.col("port_sum")).alias("ports"))
 
 
 def incremental_place_rollup(spark: SparkSession, tables_dir: str, state_dir: str | None = None,

@@ -4,9 +4,8 @@ Files landing in ``<load_root>/evolved_*/`` are picked up in modification
 order by Spark's file stream source; the crosswalk is a static table.
 Each micro-batch joins its load rows to the crosswalk and updates running
 per-group sums held in Spark's state store. In update mode only the groups
-a batch changed are emitted, and ``foreachBatch`` upserts them into the
-result table, which is partitioned by a hash bucket of the keys so that a
-batch rewrites only the buckets it touches.
+a batch changed are emitted, and ``foreachBatch`` writes a new version of the
+result table with them, which becomes current in one step.
 
 Restarts resume from the checkpoint: the file source remembers which files
 were processed and the state store holds the sums as of the last finished
@@ -16,21 +15,18 @@ not increments, so replaying a batch after a failure gives the same table.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
-from pyspark.sql.utils import AnalysisException
 
 from loadatlas.operators.apportion import ceiling_as_double, crosswalk_join
 from loadatlas.operators.joins import sized_broadcast
+from loadatlas.operators.snapshots import make_current, read_current, write_aside
 from loadatlas.schema import HOURS
 from loadatlas.sources.load_curves import EVOLVED_GLOB
 
 KEYS = ["place_name", "charge_category", "scenario", "year"]
-BUCKETS = 16
 
 # Columns of a delivered load-curve file (a streaming source needs its schema up front).
 LOAD_FILE_SCHEMA = StructType(
@@ -41,10 +37,6 @@ LOAD_FILE_SCHEMA = StructType(
 )
 
 
-def _bucket() -> F.Column:
-    return F.pmod(F.xxhash64(*KEYS), F.lit(BUCKETS)).cast("int")
-
-
 def running_sums(load: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Streaming aggregate: weighted hour sums and the raw port sum per group."""
     xw = sized_broadcast(crosswalk.select("destination_bgrp", "charger_type", "weight",
@@ -60,22 +52,16 @@ def upsert_groups(result_path: str):
 
     def apply(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
-        fresh = changed.select(*KEYS, *HOURS, ceiling_as_double(F.col("port_sum")).alias("ports")) \
-            .withColumn("bucket", _bucket())
-        try:
-            current = spark.read.parquet(result_path)
-        except AnalysisException:
-            current = None
+        changed = changed.persist()  # else each use below would run the batch again
+        fresh = changed.select(*KEYS, *HOURS, ceiling_as_double(F.col("port_sum")).alias("ports"))
+        current = read_current(spark, result_path)
         if current is not None:
-            buckets = fresh.select("bucket").distinct()
-            keep = current.join(buckets, "bucket", "left_semi").alias("c").join(
+            keep = current.alias("c").join(
                 fresh.select(*KEYS).alias("f"),
                 [F.col(f"c.{k}").eqNullSafe(F.col(f"f.{k}")) for k in KEYS], "left_anti")
             fresh = keep.select(fresh.columns).unionByName(fresh)
-        staged = f"{result_path}_staging/batch={batch_id}/attempt={uuid.uuid4().hex}"
-        fresh.write.parquet(staged)
-        spark.read.parquet(staged).write.mode("overwrite") \
-            .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(result_path)
+        make_current(spark, result_path, write_aside(fresh, result_path))
+        changed.unpersist()
 
     return apply
 
@@ -106,4 +92,4 @@ def start_place_rollup_stream(spark: SparkSession, load_root: str, crosswalk: Da
 
 def read_result(spark: SparkSession, result_path: str) -> DataFrame:
     """The maintained roll-up table."""
-    return spark.read.parquet(result_path).select(*KEYS, *HOURS, "ports")
+    return read_current(spark, result_path.rstrip("/")).select(*KEYS, *HOURS, "ports")

@@ -29,15 +29,18 @@ def test_failed_run_is_redone_once(spark, sf_dir, workdir, monkeypatch):
     load = read_evolved_load(spark, sf_dir)
     xw = read_table(spark, sf_dir, "place_crosswalk")
     assert I.merge_new_files(spark, load, xw, workdir, as_of=CUTOFF) == 1
+    before = I.stored_rollup(spark, workdir).toPandas()
 
     def fail(*args, **kwargs):
         raise RuntimeError("stopped midway")
 
-    # The second run stops after writing its totals, before publishing or committing.
-    with monkeypatch.context() as m:
-        m.setattr(I, "ceiling_as_double", fail)
-        with pytest.raises(RuntimeError):
-            I.merge_new_files(spark, load, xw, workdir)
+    # The second run stops before it computes, and again after writing all but the commit row.
+    for step in ("pair_sums", "make_current"):
+        with monkeypatch.context() as m:
+            m.setattr(I, step, fail)
+            with pytest.raises(RuntimeError):
+                I.merge_new_files(spark, load, xw, workdir)
+        same_rows(I.stored_rollup(spark, workdir).toPandas(), before)
     assert I.last_commit(spark, workdir) == 1
     assert I.merge_new_files(spark, load, xw, workdir) == 2
     assert I.merge_new_files(spark, load, xw, workdir) == 2
