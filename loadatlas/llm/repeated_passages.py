@@ -138,11 +138,16 @@ def _bucket(keys: np.ndarray, buckets: int) -> np.ndarray:
     return ((keys >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
 
 
+def _planes(column: np.ndarray) -> bytes:
+    """A column's bytes plane by plane: sorted keys and small ids then compress well on the way."""
+    return column.view(np.uint8).reshape(-1, column.itemsize).T.tobytes()
+
+
 def _messages(shard: int, keys: np.ndarray, buckets: int, *columns: np.ndarray) -> pa.Table:
     """One row per bucket with the columns' entries for it; ``keys`` must be sorted."""
     bucket = _bucket(keys, buckets)
     edges = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])) if len(keys) else np.zeros(0, int)
-    parts = [b"".join(c[a:b].tobytes() for c in columns) for a, b in zip(edges, [*edges[1:], len(keys)])]
+    parts = [b"".join(_planes(c[a:b]) for c in columns) for a, b in zip(edges, [*edges[1:], len(keys)])]
     return pa.table({"bucket": pa.array(bucket[edges].astype(np.int64)),
                      "shard": pa.array(np.full(len(edges), shard, np.int64)),
                      "payload": pa.array(parts, pa.binary())})
@@ -157,8 +162,10 @@ def _received(table: pa.Table, *types: type) -> tuple[np.ndarray, ...]:
         data, at = payload.as_buffer(), 0
         n = len(data) // width
         for part, t in zip(parts, types):
-            part.append(np.frombuffer(data, t, n, at))
-            at += n * np.dtype(t).itemsize
+            size = np.dtype(t).itemsize
+            planes = np.frombuffer(data, np.uint8, n * size, at).reshape(size, n)
+            part.append(np.ascontiguousarray(planes.T).reshape(-1).view(t))
+            at += n * size
         sizes.append(n)
     return *(np.concatenate(p) for p in parts), np.repeat(np.arange(len(sizes)), sizes)
 
@@ -166,7 +173,7 @@ def _received(table: pa.Table, *types: type) -> tuple[np.ndarray, ...]:
 def _answers(table: pa.Table, row: np.ndarray, *columns: np.ndarray) -> pa.Table:
     """Send entries back to the shards of the rows they came with."""
     edges = np.searchsorted(row, np.arange(table.num_rows + 1))
-    parts = [b"".join(c[a:b].tobytes() for c in columns) for a, b in zip(edges[:-1], edges[1:])]
+    parts = [b"".join(_planes(c[a:b]) for c in columns) for a, b in zip(edges[:-1], edges[1:])]
     out = pa.table({"bucket": table["bucket"], "shard": table["shard"], "payload": pa.array(parts, pa.binary())})
     return out.filter(pa.array(np.diff(edges) > 0))
 
