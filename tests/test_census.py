@@ -92,9 +92,10 @@ def test_block_groups_by_state_written_per_state(spark, sf_dir, workdir):
     out = os.path.join(workdir, "bg")
     BG.write_by_state(df, out)
     BG.write_by_state(df.where(F.col("state_abbr") == df.first()["state_abbr"]), out)
-    back = spark.read.parquet(out)
+    back = spark.read.parquet(f"{out}/*_BGs")
     assert back.count() == df.count()  # rewriting one state replaced only that state
-    assert all(name.startswith("state_abbr=") for name in os.listdir(out) if not name.startswith(("_", ".")))
+    states = {r["state_abbr"] for r in df.select("state_abbr").distinct().collect()}
+    assert set(os.listdir(out)) == {f"{state}_BGs" for state in states}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
