@@ -1,6 +1,6 @@
 """Near-duplicate documents through an LSH forest, confirmed on full shingle sets.
 
-Every distinct shingle set gets 64 min-hashes. A tree of the forest sorts all
+Every distinct shingle set gets 128 min-hashes. A tree of the forest sorts all
 sets by its own order of those hashes; sets that agree on at least three
 leading hashes and lie close together are candidates. Where many sets share
 three hashes, the nearest in order are those that share the most, so dense
@@ -30,16 +30,17 @@ from loadatlas.operators.joins import sized_broadcast
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
 
-HASHES = 64
+HASHES = 128
 PREFIX = 3
-TREES = HASHES // PREFIX
+# A pair that is 80 % alike shares no tree's three hashes less than once in a million pairs.
+TREES = 21
 # The first trees link most of what belongs together; the others look only between components.
 FIRST_TREES = 2
 # How many following sets each set is compared with in each tree.
 REACH = 24
-# Agreeing hashes, of the 61 outside the prefix: sets that are 80 % alike have 49 on average and
-# fewer than 34 once in a million pairs; above 56 they are taken as one group for confirming.
-MIN_AGREE, CLOSE_AGREE = 34, 56
+# Agreeing hashes, of the 125 outside the prefix: sets that are 80 % alike have 100 on average and
+# fewer than 78 once in a million pairs; from 115 they are taken as one group for confirming.
+MIN_AGREE, CLOSE_AGREE = 78, 115
 BROADCAST_LIMIT = 32 << 20
 
 _RNG = np.random.default_rng(7)
