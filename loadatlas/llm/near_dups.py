@@ -1,22 +1,27 @@
 """Near-duplicate documents through an LSH forest, confirmed on full shingle sets.
 
-Every distinct shingle set gets 128 min-hashes. A tree of the forest sorts all
+Every distinct shingle set gets 64 min-hashes. A tree of the forest sorts all
 sets by its own order of those hashes; sets that agree on at least three
 leading hashes and lie close together are candidates. Where many sets share
 three hashes, the nearest in order are those that share the most, so dense
 regions are searched deeper by themselves. Sorting is by range, so a group of
 similar texts of any size is spread over tasks.
 
-Candidates whose other hashes agree well enough are confirmed on the sets.
+Each set also has a parity sketch: 512 bits, each telling whether an odd number
+of its shingles fall on it. Two sketches never differ in more bits than their
+sets differ in shingles, so a pair with too many differing bits is out for
+certain, without reading the sets. Candidates that pass and whose other hashes
+agree well enough are confirmed on the sets.
 Inside a group of very similar texts each one is compared with the group's
 first text only; texts that this leaves apart are compared with all their
-candidates. A few trees run first, and the others skip pairs that links
-already connect, so a large group causes few links per text.
+candidates. A few trees run first with a short reach; then all trees look much
+further, but only between sets that no links connect yet, so a large group
+causes few links per text and a text at its edge still finds its partner.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,17 +35,17 @@ from loadatlas.operators.joins import sized_broadcast
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
 
-HASHES = 128
+HASHES = 64
 PREFIX = 3
-# A pair that is 80 % alike shares no tree's three hashes less than once in a million pairs.
-TREES = 21
-# The first trees link most of what belongs together; the others look only between components.
-FIRST_TREES = 2
-# How many following sets each set is compared with in each tree.
-REACH = 24
-# Agreeing hashes, of the 125 outside the prefix: sets that are 80 % alike have 100 on average and
-# fewer than 78 once in a million pairs; from 115 they are taken as one group for confirming.
-MIN_AGREE, CLOSE_AGREE = 78, 115
+TREES = HASHES // PREFIX
+# The first trees link most of what belongs together; after them, all look only between components.
+FIRST_TREES = 5
+# How many following sets each set is compared with, first and then between components only.
+FIRST_REACH, REACH = 24, 1024
+# Agreeing hashes, of the 61 outside the prefix: sets that are 80 % alike have 49 on average and
+# fewer than 34 four times in a million pairs; from 56 they are taken as one group for confirming.
+MIN_AGREE, CLOSE_AGREE = 34, 56
+SKETCH_WORDS = 8
 BROADCAST_LIMIT = 32 << 20
 
 _RNG = np.random.default_rng(7)
@@ -85,8 +90,16 @@ def _min_hashes(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
     return out
 
 
+def _parity_sketch(mixed: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """For each set that starts at ``first``, the parity of its shingles on each of 512 bits."""
+    bit = np.uint64(1) << (mixed & np.uint64(63))
+    word = (mixed >> np.uint64(6)) % np.uint64(SKETCH_WORDS)
+    return np.stack([np.bitwise_xor.reduceat(np.where(word == w, bit, np.uint64(0)), first)
+                     for w in range(SKETCH_WORDS)], axis=1)
+
+
 def _describe(docs: DataFrame, n: int) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``set_id`` (equal for equal sets, null for empty ones), ``hashes``."""
+    """``doc_id``, ``n_shingles``, ``set_id`` (equal for equal sets, null for empty ones), ``hashes``, ``sketch``."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -96,16 +109,20 @@ def _describe(docs: DataFrame, n: int) -> DataFrame:
                 some = size > 0
                 first = (np.cumsum(size) - size)[some]
                 set_id, signature = np.zeros(len(block), np.int64), np.zeros((len(block), HASHES), np.uint16)
+                sketch = np.zeros((len(block), SKETCH_WORDS), np.uint64)
                 if len(first):
-                    total = np.add.reduceat(mix(hashes), first) + size[some].astype(np.uint64)
+                    mixed = mix(hashes)
+                    total = np.add.reduceat(mixed, first) + size[some].astype(np.uint64)
+                    sketch[some] = _parity_sketch(mixed, first)
                     set_id[some] = mix(total).view(np.int64)
                     signature[some] = _min_hashes(hashes, first)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(row, len(block)), pa.array(size, pa.int64()),
-                     pa.array(set_id, mask=~some), pa.array([s.tobytes() for s in signature], pa.binary())],
-                    ["doc_id", "n_shingles", "set_id", "hashes"])
+                     pa.array(set_id, mask=~some), pa.array([s.tobytes() for s in signature], pa.binary()),
+                     pa.array([s.tobytes() for s in sketch], pa.binary())],
+                    ["doc_id", "n_shingles", "set_id", "hashes", "sketch"])
 
-    return docs.mapInArrow(describe, "doc_id long, n_shingles long, set_id long, hashes binary")
+    return docs.mapInArrow(describe, "doc_id long, n_shingles long, set_id long, hashes binary, sketch binary")
 
 
 def _forest(sets: DataFrame, trees: range) -> DataFrame:
@@ -123,59 +140,69 @@ def _forest(sets: DataFrame, trees: range) -> DataFrame:
                 key = np.concatenate([head, (turned[:, PREFIX:] & 255).astype(np.uint8)], axis=1)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(key), tree, np.int32)), pa.array([k.tobytes() for k in key], pa.binary()),
-                     batch.column(0), batch.column(2)], ["tree", "key", "set_id", "component"])
+                     *(batch.column(c) for c in kept)], ["tree", "key", *kept])
+
+    kept = ["set_id", "component", "n_shingles", "sketch"]
+    return (sets.select("set_id", "hashes", *kept[1:])
+            .mapInArrow(plant, "tree int, key binary, set_id long, component long, n_shingles long, sketch binary"))
+
 
-    return (sets.select("set_id", "hashes", "component")
-            .mapInArrow(plant, "tree int, key binary, set_id long, component long"))
+def _rows(column: pa.Array, dtype: type, width: int) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), dtype).reshape(-1, width)
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Candidate pairs of different components among sorted rows of a forest.
+def _neighbours(reach: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Finds candidate pairs of different components among sorted rows of a forest.
 
-    Returns (a, b, whether they are very close).
+    The pairs have the columns a, b and close (whether they are very close).
     """
     head = PREFIX * 2
-    width = head + HASHES - PREFIX
-    keys, trees, ids = np.zeros((0, width), np.uint8), np.zeros(0, np.int32), np.zeros(0, np.int64)
-    parts = np.zeros(0, np.int64)
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        old = len(ids)
-        keys = np.concatenate([keys, np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint8)
-                               .reshape(-1, width)])
-        trees, ids = np.append(trees, batch.column(0)), np.append(ids, batch.column(2))
-        parts = np.append(parts, batch.column(3))
-        same = (trees[1:] == trees[:-1]) & (keys[1:, :head] == keys[:-1, :head]).all(axis=1)
-        region = np.concatenate([[0], np.cumsum(~same)])
-        pairs = []
-        # Very close neighbours form chains; inside a chain the links of the chain suffice.
-        chain = None
-        for step in range(1, REACH + 1):
-            i = np.arange(max(old - step, 0), len(ids) - step) if chain is not None else np.arange(len(ids) - step)
-            i = i[region[i] == region[i + step]] if len(i) else i
-            if not len(i):
-                if chain is None:
-                    chain = region
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            if not batch.num_rows:
                 continue
-            agree = (keys[i, head:] == keys[i + step, head:]).sum(axis=1)
-            close = agree >= CLOSE_AGREE
-            if chain is None:
-                linked = np.zeros(len(ids), bool)
-                linked[i[close] + 1] = True
-                chain = np.cumsum(~linked)
-                fresh = i + 1 >= old
-                pairs.append((i[(agree >= MIN_AGREE) & fresh], 1, close[(agree >= MIN_AGREE) & fresh]))
-            else:
-                keep = (agree >= MIN_AGREE) & (chain[i] != chain[i + step])
-                pairs.append((i[keep], step, close[keep]))
-        for i, step, close in pairs:
-            apart = parts[i] != parts[i + step]
-            i, close = i[apart], close[apart]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.minimum(ids[i], ids[i + step])), pa.array(np.maximum(ids[i], ids[i + step])),
-                 pa.array(close)], ["a", "b", "close"])
-        keys, trees, ids, parts = keys[-REACH:], trees[-REACH:], ids[-REACH:], parts[-REACH:]
+            new = [batch.column(0).to_numpy(), _rows(batch.column(1), np.uint8, head + HASHES - PREFIX),
+                   *(batch.column(c).to_numpy() for c in (2, 3, 4)), _rows(batch.column(5), np.uint64, SKETCH_WORDS)]
+            old = len(held[0]) if held else 0
+            held = [np.concatenate(both) for both in zip(held, new)] if held else new
+            trees, keys, ids, parts, sizes, sketches = held
+            same = (trees[1:] == trees[:-1]) & (keys[1:, :head] == keys[:-1, :head]).all(axis=1)
+            region = np.concatenate([[0], np.cumsum(~same)])
+
+            def alike(i: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]:
+                """Those of ``i`` that may be similar to the row ``step`` further, and their agreeing hashes."""
+                differing = np.bitwise_count(sketches[i] ^ sketches[i + step]).sum(axis=1, dtype=np.int64)
+                i = i[differing * (100 + percent) <= (100 - percent) * (sizes[i] + sizes[i + step])]
+                agree = (keys[i, head:] == keys[i + step, head:]).sum(axis=1)
+                return i[agree >= MIN_AGREE], agree[agree >= MIN_AGREE]
+
+            # Very close neighbours form chains; inside a chain the links of the chain suffice.
+            i, agree = alike(np.flatnonzero(same), 1)
+            linked = np.zeros(len(ids), bool)
+            linked[i[agree >= CLOSE_AGREE] + 1] = True
+            chain = np.cumsum(~linked)
+            found = [(i, 1, agree)]
+            near = np.flatnonzero(same)
+            for step in range(2, reach + 1):
+                near = near[near + step < len(ids)]
+                near = near[region[near] == region[near + step]]
+                if not len(near):
+                    break
+                i = near[(near + step >= old) & (parts[near] != parts[near + step]) & (chain[near] != chain[near + step])]
+                i, agree = alike(i, step)
+                found.append((i, step, agree))
+            for i, step, agree in found:
+                new_pair = (parts[i] != parts[i + step]) & (i + step >= old)
+                i, agree = i[new_pair], agree[new_pair]
+                if len(i):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.minimum(ids[i], ids[i + step])), pa.array(np.maximum(ids[i], ids[i + step])),
+                         pa.array(agree >= CLOSE_AGREE)], ["a", "b", "close"])
+            held = [column[-reach:] for column in held]
+
+    return search
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -187,12 +214,12 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(100 * both >= percent * (F.size("x") + F.size("y") - both)).select("a", "b"))
 
 
-def _links(rows: DataFrame, classes: DataFrame, sets: DataFrame, trees: range, shingle_words: int,
+def _links(rows: DataFrame, classes: DataFrame, sets: DataFrame, trees: range, reach: int, shingle_words: int,
            percent: int) -> DataFrame:
     """Confirmed links (a, b) between sets that these trees bring together."""
     order = ["tree", "key"]
     pairs = stored(_forest(sets, trees).repartitionByRange(*order).sortWithinPartitions(*order)
-                   .mapInArrow(_neighbours, "a long, b long, close boolean")
+                   .mapInArrow(_neighbours(reach, percent), "a long, b long, close boolean")
                    .where("a <> b").groupBy("a", "b").agg(F.max("close").alias("close")), "pairs")
     ends = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     needed = classes.join(ends, "set_id").select("first_doc").distinct()
@@ -245,10 +272,10 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     one = keyed.join(classes.select("set_id", F.col("first_doc").alias("doc_id")), ["set_id", "doc_id"])
     links = None
     reached = one.select(F.col("set_id").alias("node"), F.col("set_id").alias("component")).limit(0)
-    for trees in (range(FIRST_TREES), range(FIRST_TREES, TREES)):
+    for trees, reach in ((range(FIRST_TREES), FIRST_REACH), (range(TREES), REACH)):
         known = reached.select(F.col("node").alias("set_id"), "component")
         sets = one.join(known, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-        found = _links(rows, classes, sets, trees, shingle_words, percent)
+        found = _links(rows, classes, sets, trees, reach, shingle_words, percent)
         links = found if links is None else links.unionByName(found)
         reached = stored(connected_components(links), "components")
 

@@ -206,3 +206,39 @@ def test_empty_tables(spark, workdir):
                packing.pack_documents(docs, tokenizer_path()), id_files.read_documents(spark, f"{workdir}/none"),
                pieces.encode_pieces(docs, tokenizer_path(name="piece_bpe_32k.model"))):
         assert df.count() == 0
+
+
+def test_parity_sketches_never_differ_more_than_their_sets():
+    rng = np.random.default_rng(3)
+    pool = rng.integers(0, 1 << 63, 3000, dtype=np.uint64)
+    sets = [set(rng.choice(pool, n, replace=False).tolist()) for n in (1, 5, 40, 400, 2500) for _ in range(4)]
+    flat = np.concatenate([np.array(sorted(s), np.uint64) for s in sets])
+    first = np.cumsum([0] + [len(s) for s in sets[:-1]])
+    sketches = near_dups._parity_sketch(near_dups.mix(flat), first)
+    for a, x in zip(sets, sketches):
+        for b, y in zip(sets, sketches):
+            assert np.bitwise_count(x ^ y).sum() <= len(a ^ b)
+
+
+def test_text_at_the_edge_of_a_large_group(spark):
+    """Texts made up for the test: one base text with a few words changed in each of many copies."""
+    rng = np.random.default_rng(5)
+    base = [f"w{i}" for i in range(200)]
+    texts = []
+    for i in range(600):
+        words = list(base)
+        for at in rng.choice(200, rng.integers(1, 7), replace=False):
+            words[at] = f"x{i}-{at}"
+        texts.append(" ".join(words))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_dups.near_duplicates(docs).collect()}
+
+    sets = [{tuple(t.split()[i:i + 5]) for i in range(196)} for t in texts]
+    root = list(range(len(sets)))
+    for i, a in enumerate(sets):
+        for j in range(i):
+            both = len(a & sets[j])
+            if 100 * both >= 80 * (len(a) + len(sets[j]) - both):
+                low, high = sorted((root[i], root[j]))
+                root = [low if x == high else x for x in root]
+    assert got == dict(enumerate(root))
