@@ -56,7 +56,7 @@ PLACE_LSAD_CODES: tuple[str, ...] = ("25", "48", "70", "57", "43", "06", "28")
 
 # Places need strictly more residents than this.
 POPULATION_THRESHOLD = 10000
-# Minimum land area in square metres (about one H3 resolution-7 cell).
+# Minimum land area in square metres (about three H3 resolution-8 cells).
 AREA_THRESHOLD_M2 = 2_220_000
 
 # Numeric values below this are ACS sentinels (-666666666, -555555555, -222222222 ...).
