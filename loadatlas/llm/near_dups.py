@@ -17,6 +17,10 @@ first text only; texts that this leaves apart are compared with all their
 candidates. A few trees run first with a short reach; then all trees look much
 further, but only between sets that no links connect yet, so a large group
 causes few links per text and a text at its edge still finds its partner.
+
+A tree can't search regions larger than that reach whole. The sets in them are
+joined exactly in the end: sets that are similar enough always share one of
+their rarest shingles, so those alone are matched, between components only.
 """
 
 from __future__ import annotations
@@ -25,7 +29,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadatlas.llm.components import stored, connected_components
@@ -214,15 +218,9 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(100 * both >= percent * (F.size("x") + F.size("y") - both)).select("a", "b"))
 
 
-def _links(rows: DataFrame, classes: DataFrame, sets: DataFrame, trees: range, reach: int, shingle_words: int,
-           percent: int) -> DataFrame:
-    """Confirmed links (a, b) between sets that these trees bring together."""
-    order = ["tree", "key"]
-    pairs = stored(_forest(sets, trees).repartitionByRange(*order).sortWithinPartitions(*order)
-                   .mapInArrow(_neighbours(reach, percent), "a long, b long, close boolean")
-                   .where("a <> b").groupBy("a", "b").agg(F.max("close").alias("close")), "pairs")
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    needed = classes.join(ends, "set_id").select("first_doc").distinct()
+def _full_sets(rows: DataFrame, classes: DataFrame, ids: DataFrame, shingle_words: int) -> DataFrame:
+    """``set_id`` and ``shingles`` of the sets in ``ids``, read from one text each."""
+    needed = classes.join(ids, "set_id").select("first_doc").distinct()
 
     def read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -239,10 +237,21 @@ def _links(rows: DataFrame, classes: DataFrame, sets: DataFrame, trees: range, r
                     [pa.array(set_id), pa.ListArray.from_arrays(offsets, pa.array(hashes.view(np.int64)))],
                     ["set_id", "shingles"])
 
-    full = stored(rows.join(sized_broadcast(needed, BROADCAST_LIMIT), F.col("doc_id") == F.col("first_doc"),
+    return stored(rows.join(sized_broadcast(needed, BROADCAST_LIMIT), F.col("doc_id") == F.col("first_doc"),
                             "left_semi")
                   .select("text").mapInArrow(read_sets, "set_id long, shingles array<long>"), "sets")
 
+
+def _links(rows: DataFrame, classes: DataFrame, sets: DataFrame, trees: range, reach: int, shingle_words: int,
+           percent: int) -> DataFrame:
+    """Confirmed links (a, b) between sets that these trees bring together."""
+    order = ["tree", "key"]
+    pairs = stored(_forest(sets, trees).repartitionByRange(*order).sortWithinPartitions(*order)
+                   .mapInArrow(_neighbours(reach, percent), "a long, b long, close boolean")
+                   .where("a <> b").groupBy("a", "b").agg(F.max("close").alias("close")), "pairs")
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    full = _full_sets(rows, classes, ends, shingle_words)
+
     groups = connected_components(pairs.where("close"))
     star = groups.where("node <> component").select(F.col("node").alias("a"), F.col("component").alias("b"))
     linked = stored(_confirmed(star, full, percent), "links")
@@ -253,6 +262,67 @@ def _links(rows: DataFrame, classes: DataFrame, sets: DataFrame, trees: range, r
     return stored(linked.unionByName(_confirmed(rest, full, percent)), "links")
 
 
+def _crowded(sets: DataFrame) -> DataFrame:
+    """``set_id`` of the sets in regions of more than ``REACH`` sets that are not all linked yet."""
+    heads = [F.xxhash64(F.lit(tree), F.substring("hashes", 2 * PREFIX * tree + 1, 2 * PREFIX)) for tree in range(TREES)]
+    rows = sets.select("set_id", "component", F.explode(F.array(*heads)).alias("region"))
+    regions = stored(rows.groupBy("region").agg(F.count("*").alias("n"), F.min("component").alias("low"),
+                                                F.max("component").alias("high"))
+                     .where((F.col("n") > REACH) & (F.col("low") < F.col("high"))).select("region"), "regions")
+    return rows.join(sized_broadcast(regions, BROADCAST_LIMIT), "region", "left_semi").select("set_id").distinct()
+
+
+def _may_be_similar(percent: int) -> Callable[..., Column]:
+    """Whether two sets, given by sketches and summed size, differ in few enough bits."""
+
+    @F.arrow_udf("boolean")
+    def few_differ(x: pa.Array, y: pa.Array, sizes: pa.Array) -> pa.Array:
+        differing = np.bitwise_count(_rows(x, np.uint64, SKETCH_WORDS) ^ _rows(y, np.uint64, SKETCH_WORDS))
+        return pa.array(differing.sum(axis=1, dtype=np.int64) * (100 + percent) <= (100 - percent) * sizes.to_numpy())
+
+    return few_differ
+
+
+def _exact_links(rows: DataFrame, classes: DataFrame, sets: DataFrame, ids: DataFrame, shingle_words: int,
+                 percent: int) -> DataFrame:
+    """All links (a, b) between the sets in ``ids`` that are in different components.
+
+    With the shingles of every set in one order, rare ones first, the first
+    shingle that two similar sets share is among the leading ones of both: if
+    it came later, too few would be left to share. The smaller set needs even
+    fewer leading shingles than the larger one.
+    """
+    full = _full_sets(rows, classes, ids, shingle_words)
+    each = full.select("set_id", F.explode("shingles").alias("shingle"))
+    common = stored(each.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1"), "common")
+    ordered = (each.join(sized_broadcast(common, BROADCAST_LIMIT), "shingle", "left").groupBy("set_id")
+               .agg(F.array_sort(F.collect_set(F.struct(F.coalesce("n", F.lit(1)).alias("n"), "shingle"))).alias("all"))
+               .withColumn("size", F.size("all")))
+    spare = F.col("size") * (100 - percent)
+    leading = (ordered.join(sets.select("set_id", "component").distinct(), "set_id")
+               .select("set_id", "component", "size", F.floor(spare / (100 + percent)).alias("last"),
+                       F.posexplode(F.slice("all", 1, (F.floor(spare / 100) + 1).cast("int"))).alias("at", "item"))
+               .where("item.n > 1")
+               .select("set_id", "component", "size", (F.col("at") <= F.col("last")).alias("early"), "item.shingle"))
+    leading = stored(leading, "leading")
+    # The largest component of a shingle is not matched with itself, so a large group costs a row per set.
+    largest = (leading.groupBy("shingle", "component").agg(F.count("*").alias("n")).groupBy("shingle")
+               .agg(F.max(F.struct("n", "component")).alias("top"), F.count("*").alias("parts"))
+               .where("parts > 1").select("shingle", F.col("top.component").alias("largest")))
+    matched = stored(leading.join(largest, "shingle"), "matched")
+    x, y = matched.where("component <> largest").alias("x"), matched.alias("y")
+    pairs = (x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & F.expr(
+        "x.component <> y.component and (x.early and x.size <= y.size or y.early and y.size <= x.size)")
+        & (100 * F.least("x.size", "y.size") >= percent * F.greatest("x.size", "y.size")))
+        .select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct())
+    sketches = sets.select("set_id", "n_shingles", "sketch").dropDuplicates(["set_id"])
+    for end in ("a", "b"):
+        pairs = pairs.join(sketches.select(F.col("set_id").alias(end), F.col("n_shingles").alias(f"{end}_size"),
+                                           F.col("sketch").alias(f"{end}_sketch")), end)
+    near = _may_be_similar(percent)("a_sketch", "b_sketch", F.col("a_size") + F.col("b_size"))
+    return stored(_confirmed(stored(pairs.where(near).select("a", "b"), "pairs"), full, percent), "links")
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                     shingle_words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` of every row.
@@ -262,8 +332,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     links lead to, and ``kept`` marks the rows that carry it. Null and empty
     texts and texts without words are linked with nothing. Rows with a null
     id stay on their own, with a null ``component_id``, and are kept. Rows
-    that repeat an id are all returned. Candidates are found with a miss
-    rate below one in a million for a pair exactly at 80 %.
+    that repeat an id are all returned. A pair exactly at 80 % is missed as a
+    candidate a few times in a million, however many texts are like it.
     """
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     described = stored(_describe(rows, shingle_words), "signatures")
@@ -272,10 +342,18 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     one = keyed.join(classes.select("set_id", F.col("first_doc").alias("doc_id")), ["set_id", "doc_id"])
     links = None
     reached = one.select(F.col("set_id").alias("node"), F.col("set_id").alias("component")).limit(0)
-    for trees, reach in ((range(FIRST_TREES), FIRST_REACH), (range(TREES), REACH)):
+    for trees, reach in ((range(FIRST_TREES), FIRST_REACH), (range(TREES), REACH), (None, None)):
         known = reached.select(F.col("node").alias("set_id"), "component")
         sets = one.join(known, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-        found = _links(rows, classes, sets, trees, reach, shingle_words, percent)
+        if trees:
+            found = _links(rows, classes, sets, trees, reach, shingle_words, percent)
+        else:
+            crowded = stored(_crowded(sets), "crowded")
+            if crowded.isEmpty():
+                break
+            found = _exact_links(rows, classes, sets, crowded, shingle_words, percent)
+            if found.isEmpty():
+                break
         links = found if links is None else links.unionByName(found)
         reached = stored(connected_components(links), "components")
 

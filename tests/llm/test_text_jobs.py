@@ -220,6 +220,19 @@ def test_parity_sketches_never_differ_more_than_their_sets():
             assert np.bitwise_count(x ^ y).sum() <= len(a ^ b)
 
 
+def groups(texts, percent):
+    """The smallest index that links lead to from each text, by comparing all pairs."""
+    sets = [shingles(t, 5) for t in texts]
+    root = list(range(len(sets)))
+    for i, a in enumerate(sets):
+        for j in range(i):
+            both = len(a & sets[j])
+            if 100 * both >= percent * (len(a) + len(sets[j]) - both):
+                low, high = sorted((root[i], root[j]))
+                root = [low if x == high else x for x in root]
+    return dict(enumerate(root))
+
+
 def test_text_at_the_edge_of_a_large_group(spark):
     """Texts made up for the test: one base text with a few words changed in each of many copies."""
     rng = np.random.default_rng(5)
@@ -232,13 +245,22 @@ def test_text_at_the_edge_of_a_large_group(spark):
         texts.append(" ".join(words))
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r.doc_id: r.component_id for r in near_dups.near_duplicates(docs).collect()}
+    assert got == groups(texts, 80)
 
-    sets = [{tuple(t.split()[i:i + 5]) for i in range(196)} for t in texts]
-    root = list(range(len(sets)))
-    for i, a in enumerate(sets):
-        for j in range(i):
-            both = len(a & sets[j])
-            if 100 * both >= 80 * (len(a) + len(sets[j]) - both):
-                low, high = sorted((root[i], root[j]))
-                root = [low if x == high else x for x in root]
-    assert got == dict(enumerate(root))
+
+def test_groups_in_a_region_beyond_the_reach(spark, monkeypatch):
+    """Texts made up for the test: all fill in one form, and some entries are edited copies of others."""
+    monkeypatch.setattr(near_dups, "FIRST_REACH", 1)
+    monkeypatch.setattr(near_dups, "REACH", 1)
+    rng = np.random.default_rng(6)
+    form = [f"w{i}" for i in range(150)]
+    texts = []
+    for i in range(300):
+        own = [f"x{i}-{at}" for at in range(30)]
+        texts.append(" ".join(form + own))
+        own[int(rng.integers(8, 22)):] = [f"y{i}-{at}" for at in range(int(rng.integers(5, 20)))]
+        texts.append(" ".join(form + own))
+    order = rng.permutation(len(texts)).tolist()
+    docs = spark.createDataFrame([(i, texts[at]) for i, at in enumerate(order)], "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_dups.near_duplicates(docs, percent=85).collect()}
+    assert got == groups([texts[at] for at in order], 85)
