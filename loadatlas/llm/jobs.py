@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadatlas.llm import archive, id_files, near_dups, packing, pieces, quality, repeated_passages, topk, toxicity
+from loadatlas.llm import (archive, id_files, near_dups, ngram_join, packing, pieces, quality, repeated_passages, topk,
+                           toxicity)
 from loadatlas.llm.token_ids import tokenizer_path
 from loadatlas.session import scratch_path
 
@@ -67,3 +68,8 @@ def passages_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
 def piece_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """SentencePiece ids of every document as a count and checksum, decoded again as a test."""
     return pieces.encode_pieces(table(spark, sf_dir, "documents"), tokenizer_path(name="piece_bpe_32k.model"))
+
+
+def similar_document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents linked by at least 85 % common four-word n-grams, no link missed."""
+    return ngram_join.similar_documents(table(spark, sf_dir, "documents"), words=4, percent=85)

@@ -19,8 +19,7 @@ further, but only between sets that no links connect yet, so a large group
 causes few links per text and a text at its edge still finds its partner.
 
 A tree can't search regions larger than that reach whole. The sets in them are
-joined exactly in the end: sets that are similar enough always share one of
-their rarest shingles, so those alone are matched, between components only.
+joined exactly in the end (``ngram_join``), between components only.
 """
 
 from __future__ import annotations
@@ -29,11 +28,12 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadatlas.llm.components import stored, connected_components
-from loadatlas.llm.textblocks import TextBlock, mix, run_hash, span_hash, text_blocks
+from loadatlas.llm.ngram_join import linked_sets
+from loadatlas.llm.textblocks import mix, shingle_sets, text_blocks
 from loadatlas.operators.joins import sized_broadcast
 
 SHINGLE_WORDS = 5
@@ -57,30 +57,6 @@ _SEEDS = _RNG.integers(1, 1 << 32, HASHES, dtype=np.uint32)
 _FACTORS = _RNG.integers(1, 1 << 32, HASHES, dtype=np.uint32) | np.uint32(1)
 
 
-def shingle_sets(block: TextBlock, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """(text, hash) of every distinct run of ``n`` words, A-Z folded, sorted by both.
-
-    A text with fewer words has its whole sequence as its only shingle; one without words has none.
-    """
-    start, end = block.words()
-    owner = block.owner(start)
-    words = span_hash(block.prefix(fold_case=True), start, end)
-    runs = run_hash(words, n)
-    inside = owner[: len(runs)] == owner[n - 1:] if len(runs) else np.zeros(0, bool)
-    text, hashes = owner[: len(runs)][inside], runs[inside]
-    count = np.bincount(owner, minlength=len(block))
-    first = np.cumsum(count) - count
-    short = np.flatnonzero((count > 0) & (count < n))
-    if len(short):
-        whole = [run_hash(words[first[i]: first[i] + count[i]], count[i])[0] for i in short]
-        text, hashes = np.append(text, short), np.append(hashes, np.array(whole, np.uint64))
-    order = np.lexsort((hashes, text))
-    text, hashes = text[order], hashes[order]
-    new = np.ones(len(text), bool)
-    new[1:] = (text[1:] != text[:-1]) | (hashes[1:] != hashes[:-1])
-    return text[new], hashes[new]
-
-
 def _min_hashes(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
     """The ``HASHES`` min-hashes, 16 bits each, of the sets that start at ``first``."""
     out = np.empty((len(first), HASHES), np.uint16)
@@ -272,57 +248,6 @@ def _crowded(sets: DataFrame) -> DataFrame:
     return rows.join(sized_broadcast(regions, BROADCAST_LIMIT), "region", "left_semi").select("set_id").distinct()
 
 
-def _may_be_similar(percent: int) -> Callable[..., Column]:
-    """Whether two sets, given by sketches and summed size, differ in few enough bits."""
-
-    @F.arrow_udf("boolean")
-    def few_differ(x: pa.Array, y: pa.Array, sizes: pa.Array) -> pa.Array:
-        differing = np.bitwise_count(_rows(x, np.uint64, SKETCH_WORDS) ^ _rows(y, np.uint64, SKETCH_WORDS))
-        return pa.array(differing.sum(axis=1, dtype=np.int64) * (100 + percent) <= (100 - percent) * sizes.to_numpy())
-
-    return few_differ
-
-
-def _exact_links(rows: DataFrame, classes: DataFrame, sets: DataFrame, ids: DataFrame, shingle_words: int,
-                 percent: int) -> DataFrame:
-    """All links (a, b) between the sets in ``ids`` that are in different components.
-
-    With the shingles of every set in one order, rare ones first, the first
-    shingle that two similar sets share is among the leading ones of both: if
-    it came later, too few would be left to share. The smaller set needs even
-    fewer leading shingles than the larger one.
-    """
-    full = _full_sets(rows, classes, ids, shingle_words)
-    each = full.select("set_id", F.explode("shingles").alias("shingle"))
-    common = stored(each.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1"), "common")
-    ordered = (each.join(sized_broadcast(common, BROADCAST_LIMIT), "shingle", "left").groupBy("set_id")
-               .agg(F.array_sort(F.collect_set(F.struct(F.coalesce("n", F.lit(1)).alias("n"), "shingle"))).alias("all"))
-               .withColumn("size", F.size("all")))
-    spare = F.col("size") * (100 - percent)
-    leading = (ordered.join(sets.select("set_id", "component").distinct(), "set_id")
-               .select("set_id", "component", "size", F.floor(spare / (100 + percent)).alias("last"),
-                       F.posexplode(F.slice("all", 1, (F.floor(spare / 100) + 1).cast("int"))).alias("at", "item"))
-               .where("item.n > 1")
-               .select("set_id", "component", "size", (F.col("at") <= F.col("last")).alias("early"), "item.shingle"))
-    leading = stored(leading, "leading")
-    # The largest component of a shingle is not matched with itself, so a large group costs a row per set.
-    largest = (leading.groupBy("shingle", "component").agg(F.count("*").alias("n")).groupBy("shingle")
-               .agg(F.max(F.struct("n", "component")).alias("top"), F.count("*").alias("parts"))
-               .where("parts > 1").select("shingle", F.col("top.component").alias("largest")))
-    matched = stored(leading.join(largest, "shingle"), "matched")
-    x, y = matched.where("component <> largest").alias("x"), matched.alias("y")
-    pairs = (x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & F.expr(
-        "x.component <> y.component and (x.early and x.size <= y.size or y.early and y.size <= x.size)")
-        & (100 * F.least("x.size", "y.size") >= percent * F.greatest("x.size", "y.size")))
-        .select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct())
-    sketches = sets.select("set_id", "n_shingles", "sketch").dropDuplicates(["set_id"])
-    for end in ("a", "b"):
-        pairs = pairs.join(sketches.select(F.col("set_id").alias(end), F.col("n_shingles").alias(f"{end}_size"),
-                                           F.col("sketch").alias(f"{end}_sketch")), end)
-    near = _may_be_similar(percent)("a_sketch", "b_sketch", F.col("a_size") + F.col("b_size"))
-    return stored(_confirmed(stored(pairs.where(near).select("a", "b"), "pairs"), full, percent), "links")
-
-
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                     shingle_words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` of every row.
@@ -342,20 +267,16 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     one = keyed.join(classes.select("set_id", F.col("first_doc").alias("doc_id")), ["set_id", "doc_id"])
     links = None
     reached = one.select(F.col("set_id").alias("node"), F.col("set_id").alias("component")).limit(0)
-    for trees, reach in ((range(FIRST_TREES), FIRST_REACH), (range(TREES), REACH), (None, None)):
+    for trees, reach in ((range(FIRST_TREES), FIRST_REACH), (range(TREES), REACH)):
         known = reached.select(F.col("node").alias("set_id"), "component")
         sets = one.join(known, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-        if trees:
-            found = _links(rows, classes, sets, trees, reach, shingle_words, percent)
-        else:
-            crowded = stored(_crowded(sets), "crowded")
-            if crowded.isEmpty():
-                break
-            found = _exact_links(rows, classes, sets, crowded, shingle_words, percent)
-            if found.isEmpty():
-                break
+        found = _links(rows, classes, sets, trees, reach, shingle_words, percent)
         links = found if links is None else links.unionByName(found)
         reached = stored(connected_components(links), "components")
+    placed = one.join(reached.withColumnRenamed("node", "set_id"), "set_id", "left")
+    crowded = stored(_crowded(placed.withColumn("component", F.coalesce("component", "set_id"))), "crowded")
+    if not crowded.isEmpty():
+        reached = linked_sets(rows, classes.join(crowded, "set_id"), shingle_words, percent, links)
 
     reached = reached.withColumnRenamed("node", "set_id")
     member = classes.join(reached, "set_id", "left").select(

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadatlas.llm.components import stored
+from loadatlas.llm.exchange import MESSAGE, answers_to, bucket_of, find, messages, received
 from loadatlas.llm.textblocks import TextBlock, mix, powers, span_hash, text_blocks
 
 LENGTH = 50
@@ -36,7 +37,6 @@ SHARD_BYTES = 8 << 20
 # Entries of this many shards meet in one merging task on average.
 SHARDS_PER_BUCKET = 4
 
-_MESSAGE = "bucket long, shard long, payload binary"
 _NONE = np.zeros(0, np.uint64)
 
 
@@ -134,58 +134,6 @@ class _Anchors:
         return mix(span_hash(self.prefix, self.first, self.last + LENGTH) + self.offset)
 
 
-def _bucket(keys: np.ndarray, buckets: int) -> np.ndarray:
-    return ((keys >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
-
-
-def _planes(column: np.ndarray) -> bytes:
-    """A column's bytes plane by plane: sorted keys and small ids then compress well on the way."""
-    return column.view(np.uint8).reshape(-1, column.itemsize).T.tobytes()
-
-
-def _messages(shard: int, keys: np.ndarray, buckets: int, *columns: np.ndarray) -> pa.Table:
-    """One row per bucket with the columns' entries for it; ``keys`` must be sorted."""
-    bucket = _bucket(keys, buckets)
-    edges = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])) if len(keys) else np.zeros(0, int)
-    parts = [b"".join(_planes(c[a:b]) for c in columns) for a, b in zip(edges, [*edges[1:], len(keys)])]
-    return pa.table({"bucket": pa.array(bucket[edges].astype(np.int64)),
-                     "shard": pa.array(np.full(len(edges), shard, np.int64)),
-                     "payload": pa.array(parts, pa.binary())})
-
-
-def _received(table: pa.Table, *types: type) -> tuple[np.ndarray, ...]:
-    """The messages' columns, end to end, then the row each entry came with."""
-    width = sum(np.dtype(t).itemsize for t in types)
-    parts: list[list[np.ndarray]] = [[np.zeros(0, t)] for t in types]
-    sizes = []
-    for payload in table["payload"]:
-        data, at = payload.as_buffer(), 0
-        n = len(data) // width
-        for part, t in zip(parts, types):
-            size = np.dtype(t).itemsize
-            planes = np.frombuffer(data, np.uint8, n * size, at).reshape(size, n)
-            part.append(np.ascontiguousarray(planes.T).reshape(-1).view(t))
-            at += n * size
-        sizes.append(n)
-    return *(np.concatenate(p) for p in parts), np.repeat(np.arange(len(sizes)), sizes)
-
-
-def _answers(table: pa.Table, row: np.ndarray, *columns: np.ndarray) -> pa.Table:
-    """Send entries back to the shards of the rows they came with."""
-    edges = np.searchsorted(row, np.arange(table.num_rows + 1))
-    parts = [b"".join(_planes(c[a:b]) for c in columns) for a, b in zip(edges[:-1], edges[1:])]
-    out = pa.table({"bucket": table["bucket"], "shard": table["shard"], "payload": pa.array(parts, pa.binary())})
-    return out.filter(pa.array(np.diff(edges) > 0))
-
-
-def _find(sorted_keys: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Binary search: (where each key is found or would be, whether it is there)."""
-    if not len(sorted_keys):
-        return np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
-    at = np.minimum(np.searchsorted(sorted_keys, keys), len(sorted_keys) - 1)
-    return at, sorted_keys[at] == keys
-
-
 def _groups(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(sorted order, whether each sorted entry starts a new group) for equal keys, first key first."""
     order = np.lexsort(keys[::-1])
@@ -206,7 +154,7 @@ def _smallest(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 def _short(keys: np.ndarray, buckets: int) -> np.ndarray:
     """Bucket and low half of a key: enough to tell which anchors may occur elsewhere."""
-    return (_bucket(keys, buckets) << np.uint64(32)) | (keys & np.uint64(0xFFFFFFFF))
+    return (bucket_of(keys, buckets) << np.uint64(32)) | (keys & np.uint64(0xFFFFFFFF))
 
 
 def _runs(table: pa.Table) -> Iterator[tuple[np.ndarray, TextBlock, _Anchors]]:
@@ -218,7 +166,7 @@ def _runs(table: pa.Table) -> Iterator[tuple[np.ndarray, TextBlock, _Anchors]]:
 
 def _shared_anchors(keys: np.ndarray, docs: np.ndarray, answers: pa.Table) -> np.ndarray:
     """Sorted short keys of anchors that occur in more than one document, here or elsewhere."""
-    elsewhere, row = _received(answers, np.uint32)
+    elsewhere, row = received(answers, np.uint32)
     bucket = answers["bucket"].to_numpy().astype(np.uint64)
     here, least, most = _smallest(keys, docs)
     return np.union1d((bucket[row] << np.uint64(32)) | elsewhere, here[least != most])
@@ -226,7 +174,7 @@ def _shared_anchors(keys: np.ndarray, docs: np.ndarray, answers: pa.Table) -> np
 
 def _settled(answers: pa.Table, id_type: type) -> tuple[np.ndarray, np.ndarray]:
     """Sorted keys and the smallest document of each, or ``_OPEN`` where windows must be compared."""
-    keys, docs, _ = _received(answers, np.uint64, id_type)
+    keys, docs, _ = received(answers, np.uint64, id_type)
     order = np.argsort(keys)
     docs = docs[order].astype(np.int64)
     return keys[order], np.where(docs == np.iinfo(id_type).min, _OPEN, docs)
@@ -266,47 +214,47 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
 
     def offer_anchors(table: pa.Table) -> pa.Table:
         keys = np.unique(np.concatenate([_NONE, *(np.unique(a.key) for _, _, a in _runs(table))]))
-        return _messages(table["shard"][0].as_py(), keys, buckets, keys.astype(np.uint32))
+        return messages(table["shard"][0].as_py(), keys, buckets, keys.astype(np.uint32))
 
     def meet_anchors(table: pa.Table) -> pa.Table:
-        keys, row = _received(table, np.uint32)
+        keys, row = received(table, np.uint32)
         ordered = np.sort(keys)
         twice = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
-        found = _find(twice, keys)[1]
-        return _answers(table, row[found], keys[found])
+        found = find(twice, keys)[1]
+        return answers_to(table, row[found], keys[found])
 
     def offer_surroundings(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
         if not table.num_rows:
-            return _messages(0, _NONE, buckets)
+            return messages(0, _NONE, buckets)
         keys, around, doc = (np.concatenate(p) for p in zip(
             *((a.key, a.surroundings(), ids[a.doc]) for ids, _, a in _runs(table))))
         short = _short(keys, buckets)
-        keep = _find(_shared_anchors(short, doc, answers), short)[1]
+        keep = find(_shared_anchors(short, doc, answers), short)[1]
         keys, around, doc = keys[keep], around[keep], doc[keep]
         order, new = _groups(keys, around)
         first = np.flatnonzero(new)
         least = np.minimum.reduceat(doc[order], first) if len(first) else doc
-        return _messages(key[0].as_py(), keys[order][first], buckets, keys[order][first], around[order][first],
+        return messages(key[0].as_py(), keys[order][first], buckets, keys[order][first], around[order][first],
                          least.astype(id_type))
 
     def meet_surroundings(table: pa.Table) -> pa.Table:
-        keys, around, doc, row = _received(table, np.uint64, np.uint64, id_type)
+        keys, around, doc, row = received(table, np.uint64, np.uint64, id_type)
         distinct, least, _ = _smallest(keys, doc)
         order, new = _groups(keys, around)
-        variants = np.bincount(_find(distinct, keys[order][new])[0], minlength=len(distinct))
-        at = _find(distinct, keys)[0]
+        variants = np.bincount(find(distinct, keys[order][new])[0], minlength=len(distinct))
+        at = find(distinct, keys)[0]
         verdict = np.where(variants > 1, np.iinfo(id_type).min, least)[at].astype(id_type)
         once = np.ones(len(keys), bool)  # a shard's entries are sorted by key
         once[1:] = (keys[1:] != keys[:-1]) | (row[1:] != row[:-1])
-        return _answers(table, row[once], keys[once], verdict[once])
+        return answers_to(table, row[once], keys[once], verdict[once])
 
     def offer_windows(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
         if not table.num_rows:
-            return _messages(0, _NONE, buckets)
+            return messages(0, _NONE, buckets)
         known, verdict = _settled(answers, id_type)
         hashes, doc = [_NONE], [np.zeros(0, np.int64)]
         for ids, block, anchors in _runs(table):
-            at, found = _find(known, anchors.key)
+            at, found = find(known, anchors.key)
             keep = found & (verdict[at] == _OPEN) if len(known) else found
             if not keep.any():
                 continue
@@ -323,14 +271,14 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
             hashes.append(span_hash(anchors.prefix, source[begins], source[begins] + LENGTH))
             doc.append(np.minimum.reduceat(owner, begins))
         keys, least, _ = _smallest(np.concatenate(hashes), np.concatenate(doc))
-        return _messages(key[0].as_py(), keys, buckets, keys, least.astype(id_type))
+        return messages(key[0].as_py(), keys, buckets, keys, least.astype(id_type))
 
     def meet_windows(table: pa.Table) -> pa.Table:
-        keys, doc, row = _received(table, np.uint64, id_type)
+        keys, doc, row = received(table, np.uint64, id_type)
         distinct, least, _ = _smallest(keys, doc)
-        overall = least[_find(distinct, keys)[0]]
+        overall = least[find(distinct, keys)[0]]
         lower = overall < doc  # a shard knows its own smallest document
-        return _answers(table, row[lower], keys[lower], overall[lower])
+        return answers_to(table, row[lower], keys[lower], overall[lower])
 
     def finish(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
         kind = answers["bucket"].to_numpy() < 0
@@ -340,7 +288,7 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
         results: list[tuple] = []
         edges = []
         for ids, block, anchors in _runs(table):
-            at, found = _find(known, anchors.key)
+            at, found = find(known, anchors.key)
             verdicts = np.where(found, verdict[at], np.iinfo(np.int64).max) if len(known) else np.full(
                 len(anchors.key), np.iinfo(np.int64).max)
             settled = (verdicts != _OPEN) & (verdicts < ids[anchors.doc])
@@ -357,8 +305,8 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
         columns: list[list] = [[], [], [], [], [], []]
         for (ids, block, spans), (start, hashes, owner) in zip(results, edges):
             if len(start):
-                overall = least[_find(local, hashes)[0]]
-                at, found = _find(windows, hashes)
+                overall = least[find(local, hashes)[0]]
+                at, found = find(windows, hashes)
                 if len(windows):
                     overall = np.where(found, np.minimum(overall, smallest[at]), overall)
                 gone = start[overall < owner]
@@ -382,20 +330,20 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
         out = {n: pa.array(c, t) for n, c, t in zip(names, columns, types)}
         return pa.table(out | {c: table[c] for c in carried})
 
-    def with_answers(step: Callable, answers: DataFrame, schema: str, docs: DataFrame) -> DataFrame:
+    def withanswers_to(step: Callable, answers: DataFrame, schema: str, docs: DataFrame) -> DataFrame:
         return docs.groupBy("shard").cogroup(answers.groupBy("shard")).applyInArrow(step, schema)
 
     names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", *["kept_text"] * with_text]
     result = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string" + (
         ", kept_text string" * with_text) + "".join(
         f", `{c}` {rows.schema[c].dataType.simpleString()}" for c in carried)
-    anchors = (numbered.groupBy("shard").applyInArrow(offer_anchors, _MESSAGE)
-               .groupBy("bucket").applyInArrow(meet_anchors, _MESSAGE))
-    verdicts = stored(with_answers(offer_surroundings, anchors, _MESSAGE, numbered)
-                     .groupBy("bucket").applyInArrow(meet_surroundings, _MESSAGE), "anchors")
-    windows = (with_answers(offer_windows, verdicts, _MESSAGE, numbered).groupBy("bucket")
-               .applyInArrow(meet_windows, _MESSAGE).withColumn("bucket", F.lit(-1).cast("long")))
-    found = with_answers(finish, verdicts.unionByName(windows), result, dealt.where("doc_id is not null"))
+    anchors = (numbered.groupBy("shard").applyInArrow(offer_anchors, MESSAGE)
+               .groupBy("bucket").applyInArrow(meet_anchors, MESSAGE))
+    verdicts = stored(withanswers_to(offer_surroundings, anchors, MESSAGE, numbered)
+                     .groupBy("bucket").applyInArrow(meet_surroundings, MESSAGE), "anchors")
+    windows = (withanswers_to(offer_windows, verdicts, MESSAGE, numbered).groupBy("bucket")
+               .applyInArrow(meet_windows, MESSAGE).withColumn("bucket", F.lit(-1).cast("long")))
+    found = withanswers_to(finish, verdicts.unionByName(windows), result, dealt.where("doc_id is not null"))
     plain = rows.where("doc_id is null").select(
         "doc_id", F.octet_length("text").cast("long").alias("n_bytes"), F.lit(0).cast("long").alias("n_removed"),
         F.lit(0).cast("long").alias("n_spans"), F.sha2("text", 256).alias("kept_sha256"),
