@@ -1,8 +1,9 @@
 """Content-addressed web archive: every distinct payload once, record headers apart.
 
-Pages with equal payloads share one stored copy, found by its SHA-1 digest.
-The header block of every WARC record is kept exactly as written, so joining
-headers and payloads by digest gives back the original records. Among equal
+Pages with equal payloads share one stored copy, found by its SHA-256 digest.
+The header block of every WARC record is kept exactly as written, with the
+SHA-1 digest that WARC readers expect, so joining headers and payloads by
+address gives back the original records. Among equal
 payloads the page with the largest id is the ``response`` record; the others
 are ``revisit`` records that refer to it.
 """
@@ -26,6 +27,11 @@ def sha1_base32(payload: Column) -> Column:
     return F.translate(F.concat(*parts), _HEX_DIGITS, _BASE32_DIGITS)
 
 
+def address(payload: Column) -> Column:
+    """SHA-256 of a binary column, the key of the payload store."""
+    return F.unhex(F.sha2(payload, 256))
+
+
 def _record_id(page_id: Column) -> Column:
     return F.concat(F.lit("<urn:page:"), F.coalesce(page_id.cast("string"), F.lit("")), F.lit(">"))
 
@@ -59,17 +65,18 @@ def write_archive(pages: DataFrame, path: str, page_id: str = "page_id", url: st
     """
     rows = (pages.select(F.col(page_id).cast("long").alias("page_id"), F.col(url).alias("url"),
                          F.encode(F.coalesce(html, F.lit("")), "UTF-8").alias("payload"))
-            .withColumn("payload_digest", sha1_base32(F.col("payload"))))
-    slim = rows.select("page_id", "url", "payload_digest", F.octet_length("payload").alias("payload_bytes"))
-    keepers = slim.groupBy("payload_digest").agg(F.max("page_id").alias("keeper"))
-    (slim.join(keepers, "payload_digest")
-     .select("page_id", "payload_digest", _header_block(captured_at).alias("header"))
+            .withColumn("address", address(F.col("payload"))))
+    slim = rows.select("page_id", "url", "address", sha1_base32(F.col("payload")).alias("payload_digest"),
+                       F.octet_length("payload").alias("payload_bytes"))
+    keepers = slim.groupBy("address").agg(F.max("page_id").alias("keeper"))
+    (slim.join(keepers, "address").select("page_id", "address", _header_block(captured_at).alias("header"))
      .write.parquet(f"{path}/{HEADERS}"))
-    kept = keepers.select(F.col("payload_digest").alias("digest"), "keeper")
-    (rows.join(kept, (F.col("payload_digest") == F.col("digest")) & F.col("page_id").eqNullSafe(F.col("keeper")),
-               "left_semi")
-     .select("page_id", "payload_digest", "payload").dropDuplicates(["payload_digest", "page_id"])
-     .select("payload_digest", "payload").write.parquet(f"{path}/{PAYLOADS}"))
+    # Joined and made distinct by the same two columns, payloads are shuffled once.
+    named = rows.join(keepers.select("address", F.col("keeper").alias("page_id")), ["address", "page_id"], "left_semi")
+    nameless = rows.where("page_id is null").join(keepers.where("keeper is null"), "address", "left_semi")
+    (named.dropDuplicates(["address", "page_id"]).select("address", "payload")
+     .unionByName(nameless.dropDuplicates(["address"]).select("address", "payload"))
+     .write.parquet(f"{path}/{PAYLOADS}"))
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -80,18 +87,18 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """
     header = F.col("header")
     payloads = spark.read.parquet(f"{path}/{PAYLOADS}").select(
-        F.when(sha1_base32(F.col("payload")) == F.col("payload_digest"), F.col("payload_digest"))
-        .otherwise(F.raise_error(F.concat(F.lit("damaged payload "), F.col("payload_digest"))))
-        .alias("payload_digest"),
+        F.when(address(F.col("payload")) == F.col("address"), F.col("address"))
+        .otherwise(F.raise_error(F.concat(F.lit("damaged payload "), F.hex("address"))).cast("binary"))
+        .alias("address"),
         F.octet_length("payload").cast("long").alias("payload_bytes"), "payload")
     number = r"<urn:page:(-?\d+)>"
     found = spark.read.parquet(f"{path}/{HEADERS}").select(
-        "header", F.regexp_extract(header, r"WARC-Payload-Digest: sha1:(\w+)", 1).alias("payload_digest"),
+        "header", "address", F.regexp_extract(header, r"WARC-Payload-Digest: sha1:(\w+)", 1).alias("payload_digest"),
         F.regexp_extract(header, "WARC-Type: (.*?)\r", 1).alias("record_type"),
         F.nullif(F.regexp_extract(header, "WARC-Record-ID: " + number, 1), F.lit("")).cast("long").alias("page_id"),
         F.nullif(F.regexp_extract(header, "WARC-Refers-To: " + number, 1), F.lit("")).cast("long")
         .alias("refers_to"))
     body = F.when(F.col("record_type") == "response", F.col("payload")).otherwise(F.lit(b""))
-    return found.join(payloads, "payload_digest").select(
+    return found.join(payloads, "address").select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "header", "payload",
         F.concat(F.encode("header", "UTF-8"), body, F.lit(b"\r\n\r\n")).alias("record"))

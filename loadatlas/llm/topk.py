@@ -33,15 +33,15 @@ _BLOCK_SCHEMA = "block long, ids binary, vectors binary, width int"
 
 
 def integer_vectors(rows: DataFrame, vec_id: str = "vec_id", embedding: str = "embedding",
-                    scale: int = 64) -> DataFrame:
-    """``vec_id`` and ``v`` = floor(scale * x); vectors that are null or hold null or non-finite
-    numbers, and rows without an id, are left out."""
+                    scale: int = 64, carry: tuple[str, ...] = ()) -> DataFrame:
+    """``vec_id``, ``v`` = floor(scale * x) and the columns in ``carry``; vectors that are null or
+    hold null or non-finite numbers, and rows without an id, are left out."""
     wide = F.col(embedding).cast("array<double>")
     broken = F.exists(wide, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     return (rows.where(F.col(vec_id).isNotNull() & F.col(embedding).isNotNull())
             .where(~F.coalesce(broken, F.lit(False)))
             .select(F.col(vec_id).cast("long").alias("vec_id"),
-                    F.transform(wide, lambda x: F.floor(x * scale).cast("long")).alias("v")))
+                    F.transform(wide, lambda x: F.floor(x * scale).cast("long")).alias("v"), *carry))
 
 
 def _in_blocks(vectors: DataFrame, size: int) -> DataFrame:
@@ -83,7 +83,7 @@ def _unpack(table: pa.Table, i: int, prefix: str) -> tuple[np.ndarray, np.ndarra
     return ids, np.frombuffer(table[prefix + "vectors"][i].as_buffer(), np.int64).reshape(len(ids), width)
 
 
-def _exact_type(a: np.ndarray, b: np.ndarray) -> type:
+def exact_type(a: np.ndarray, b: np.ndarray) -> type:
     """The fastest number type that holds every product sum of the two blocks exactly."""
     bound = float(np.abs(a).max(initial=0)) * float(np.abs(b).max(initial=0)) * max(a.shape[1], 1)
     return np.float32 if bound < 1 << 24 else np.float64 if bound < 1 << 53 else np.int64
@@ -122,7 +122,7 @@ def best_in_bucket(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray,
     unit = vectors / np.maximum(length, 1e-300)[:, None]
     by_coordinate: dict[int, tuple[np.ndarray, np.ndarray]] = {}
     together = []
-    kind = _exact_type(queries, vectors)
+    kind = exact_type(queries, vectors)
     typed = vectors.astype(kind)
     for q in active:
         t = cosine[q]
@@ -214,7 +214,7 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = K, bucket_rows: in
             "score": np.concatenate([s for _, _, s in found] or none)})
 
     def paired(side: DataFrame, column: str, others: list[int], name: str) -> DataFrame:
-        return side.withColumn(name, F.explode(F.array(*map(F.lit, others))))
+        return side.withColumn(name, F.explode(F.array(*[F.lit(n).cast("long") for n in others])))
 
     key = ["q_block", "block"]
     first = paired(buckets.where(F.col("block") == numbers[0]), "block", blocks_q, "q_block")
