@@ -5,9 +5,11 @@ them. Candidates come from pivotal grams. Every word has its bigrams in one
 order, rare ones first; its three rarest form its prefix, and two of the prefix
 that don't overlap are its pivots. One edit spoils at most one of two bigrams
 that don't overlap, so of two near words, the pivots of one meet the prefix of
-the other: of the word whose prefix ends earlier in the order. An edit also
-moves a bigram by one place at most, and only if the lengths differ, so pivots
-are looked up by bigram, place and length. What meets is verified.
+the other: of the word whose prefix ends earlier in the order. The edit lies on
+one side of such a pivot, so on the other side the words agree and the pivot
+has the same place. Pivots are therefore looked up together with all that stands
+before them, or after them, and with the lengths that one edit allows. What
+meets is verified.
 """
 
 from __future__ import annotations
@@ -15,6 +17,9 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
+from operator import xor
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -103,25 +108,26 @@ def near_words(words: DataFrame) -> DataFrame:
         for batch in batches:
             out: list[tuple] = []
             for word in batch.column(0).to_pylist():
-                ranks = order[_bigrams(word)]
+                ranks, code = order[_bigrams(word)], word.encode("latin-1")
                 last, chosen = int(np.sort(ranks)[PREFIX_GRAMS - 1]), pivots(ranks)
-                out += [(word, len(word), int(ranks[at]), int(at), last, int(at) in chosen)
-                        for at in np.flatnonzero(ranks <= last)]
+                odd = reduce(xor, (1 << (c & 31) for c in code))  # letters that occur an odd number of times
+                for at in np.flatnonzero(ranks <= last).tolist():
+                    for side in (crc32(code[: at + 2]), crc32(code[at:], 1)):
+                        out.append((word, len(word), side, odd, last, at in chosen))
             columns = list(zip(*out)) or [()] * 6
-            types = [pa.string(), pa.int32(), pa.int32(), pa.int32(), pa.int32(), pa.bool_()]
+            types = [pa.string(), pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.bool_()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
-                                             ["word", "length", "gram", "at", "last", "pivot"])
+                                             ["word", "length", "side", "odd", "last", "pivot"])
 
     prefixes = stored(words.select("word").mapInArrow(
-        describe, "word string, length int, gram int, at int, last int, pivot boolean"), "prefixes")
-    # (change of length, change of place) that one edit can cause.
-    moves = F.array(*[F.struct(F.lit(a).alias("longer"), F.lit(b).alias("moved"))
-                      for a, b in ((0, 0), (1, 0), (1, 1), (-1, 0), (-1, -1))])
-    sought = (prefixes.where("pivot").select("word", "last", "gram", "length", "at", F.explode(moves).alias("m"))
-              .select(F.col("word").alias("sought"), F.col("last").alias("sought_last"), "gram",
-                      (F.col("length") + F.col("m.longer")).alias("length"), (F.col("at") + F.col("m.moved")).alias("at")))
-    met = sought.join(prefixes, ["gram", "length", "at"]).where(
-        (F.col("sought_last") <= F.col("last")) & (F.levenshtein("sought", "word", 1) == 1))
+        describe, "word string, length int, side long, odd long, last int, pivot boolean"), "prefixes")
+    lengths = F.explode(F.sequence(F.col("length") - 1, F.col("length") + 1)).alias("length")
+    sought = prefixes.where("pivot").select(F.col("word").alias("sought"), F.col("odd").alias("sought_odd"),
+                                            F.col("last").alias("sought_last"), "side", lengths)
+    # One edit changes how often at most two letters occur.
+    met = sought.join(prefixes, ["side", "length"]).where(
+        (F.col("sought_last") <= F.col("last")) & (F.bit_count(F.col("odd").bitwiseXOR(F.col("sought_odd"))) <= 2)
+        & (F.levenshtein("sought", "word", 1) == 1))
     return met.select(F.least("sought", "word").alias("a"), F.greatest("sought", "word").alias("b")).distinct()
 
 
