@@ -15,7 +15,8 @@ Nothing here loops over geometries or sends one geometry to one task:
 2. Rings are exploded to segments and every segment is listed in the grid
    cells its line passes through. A self-join on (geometry, cell) yields
    the candidate segment pairs, so a 40,000-vertex coastline costs about
-   linear work spread over many tasks, not a quadratic test in one.
+   linear work spread over many tasks, not a quadratic test in one. Crowded
+   cells are cut into strips first.
 3. Pairs are classified by orientation signs: proper crossings, collinear
    overlaps and point touches.
 4. Hole and part containment uses ray crossing counts: test vertices are
@@ -32,13 +33,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadatlas.session import scratch_root
 
 # Relative padding of cell ranges, so rounding never drops a cell a segment touches.
 _PAD = 1e-9
+# Cells with more segments than this are cut into strips that hold about so many on average.
+CROWDED, STRIP_SEGMENTS = 32, 8
+STRIP_PAD = 1e-6
 SEG_COLS = ("part", "ring", "seg", "nseg", "x1", "y1", "x2", "y2")
 
 
@@ -127,8 +131,7 @@ def _cells(seg: DataFrame) -> DataFrame:
 
     Columns are enumerated along x; within a column the segment's y range
     there gives the rows. Work is proportional to the segment's length in
-    cells, also for long diagonal segments. A cell is one long:
-    column x 2^32 + row.
+    cells, also for long diagonal segments. A cell is ``cell`` = (column, row).
     """
     csx, csy, gx, gy = F.col("csx"), F.col("csy"), F.col("gx"), F.col("gy")
     x1, y1, x2, y2 = F.col("x1"), F.col("y1"), F.col("x2"), F.col("y2")
@@ -144,26 +147,46 @@ def _cells(seg: DataFrame) -> DataFrame:
         yb = F.when(dx == 0, y2).otherwise(y1 + (xb - x1) * (y2 - y1) / dx)
         r0 = F.floor((F.least(ya, yb) - gy - csy * _PAD) / csy)
         r1 = F.floor((F.greatest(ya, yb) - gy + csy * _PAD) / csy)
-        return F.transform(F.sequence(r0, r1), lambda cy: cx * F.lit(1 << 32) + cy)
+        return F.transform(F.sequence(r0, r1), lambda cy: F.struct(cx.alias("col"), cy.alias("row")))
 
     cells = F.flatten(F.transform(F.sequence(c0, c1), rows_in))
     return seg.select(*seg.columns, F.explode(cells).alias("cell"))
 
 
+def _strips(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Cut crowded cells into strips: adds ``strip``, with a row for each one that a segment reaches.
+
+    Strips run along the axis in which the cell's segments are longer, so many
+    narrow parallel segments, such as the teeth of a comb, fall apart into
+    strips of a few. Elsewhere ``strip`` is 0.
+    """
+    around = Window.partitionBy(*keys, "cell")
+    long_x, long_y = (F.avg(F.least(F.abs(F.col(f"{c}2") - F.col(f"{c}1")), F.col(f"cs{c}"))).over(around) for c in "xy")
+    counted = cells.select("*", F.count("*").over(around).alias("held"), (long_x <= long_y).alias("cut_x"))
+    number = F.when(F.col("held") > CROWDED, F.ceil(F.col("held") / STRIP_SEGMENTS)).otherwise(F.lit(1))
+
+    def reach(c: str, place: str) -> list[Column]:
+        """First and last strip along one axis, counted from the cell's edge."""
+        side = F.col(f"cs{c}")
+        edge = F.col(f"g{c}") + F.col(f"cell.{place}") * side
+        return [F.greatest(F.lit(0), F.least(number - 1, F.floor((end - edge) / side * number + pad))).cast("int")
+                for end, pad in ((F.least(f"{c}1", f"{c}2"), -STRIP_PAD), (F.greatest(f"{c}1", f"{c}2"), STRIP_PAD))]
+
+    first, last = (F.when(F.col("cut_x"), x).otherwise(y) for x, y in zip(reach("x", "col"), reach("y", "row")))
+    return counted.select(*cells.columns, F.explode(F.sequence(first, last)).alias("strip"))
+
+
 def _contacts(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Candidate segment pairs sharing a cell, classified.
+    """Candidate segment pairs sharing a strip of a cell, classified.
 
-    Returns ``bad`` (a crossing, an overlap, or a self-touch of one ring)
-    and, for point touches between different rings of one part, the touch
-    flags ``t1``-``t4`` of the four end points.
+    Returns ``bad`` (a crossing, an overlap, or a self-touch of one ring),
+    ``meets`` (point touches between different rings) with the touch flags
+    ``t1``-``t4`` of the four end points, and ``ring_touch`` for those between
+    rings of one part.
     """
-    # The pair count can far exceed the cell rows (dense rings), so the join
-    # keeps its full partition count rather than letting adaptive execution
-    # coalesce the small input into a few tasks.
-    parts = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cells = cells.repartition(parts, *keys, "cell")
-    a = cells.select(*keys, "cell", *[F.col(c).alias(f"a_{c}") for c in SEG_COLS])
-    b = cells.select(*keys, "cell", *[F.col(c).alias(f"b_{c}") for c in SEG_COLS if c != "nseg"])
+    place = ["cell", "strip"]
+    a = cells.select(*keys, *place, "gy", "csy", *[F.col(c).alias(f"a_{c}") for c in SEG_COLS])
+    b = cells.select(*keys, *place, *[F.col(c).alias(f"b_{c}") for c in SEG_COLS if c != "nseg"])
     first = (F.col("a_part") < F.col("b_part")) | (
         (F.col("a_part") == F.col("b_part")) & ((F.col("a_ring") < F.col("b_ring")) | (
             (F.col("a_ring") == F.col("b_ring")) & (F.col("a_seg") < F.col("b_seg")))))
@@ -171,8 +194,8 @@ def _contacts(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     bx1, by1, bx2, by2 = (F.col(f"b_{c}") for c in ("x1", "y1", "x2", "y2"))
     boxes = (F.least(ax1, ax2) <= F.greatest(bx1, bx2)) & (F.least(bx1, bx2) <= F.greatest(ax1, ax2)) \
         & (F.least(ay1, ay2) <= F.greatest(by1, by2)) & (F.least(by1, by2) <= F.greatest(ay1, ay2))
-    pairs = a.join(b, list(keys) + ["cell"]).where(first & boxes)
-    ids = list(keys) + ["a_part", "a_ring", "a_seg", "a_nseg", "b_part", "b_ring", "b_seg"]
+    pairs = a.join(b, list(keys) + place).where(first & boxes)
+    ids = list(keys) + ["gy", "csy", "a_part", "a_ring", "a_seg", "a_nseg", "b_part", "b_ring", "b_seg"]
     coords = ["a_x1", "a_y1", "a_x2", "a_y2", "b_x1", "b_y1", "b_x2", "b_y2"]
     staged = pairs.select(*ids, *coords,
                           _orient(ax1, ay1, ax2, ay2, bx1, by1).alias("d1"),
@@ -201,10 +224,36 @@ def _contacts(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     bad = F.when(adjacent, F.col("overlap")) \
         .when(same_ring, F.col("proper") | F.col("overlap") | touches) \
         .otherwise(F.col("proper") | F.col("overlap"))
-    ring_touch = ~same_ring & (F.col("a_part") == F.col("b_part")) & ~F.col("proper") \
-        & ~F.col("overlap") & touches
-    return flags.select(*keys, *coords, "a_part", "a_ring", "b_ring", "t1", "t2", "t3", "t4",
-                        bad.alias("bad"), ring_touch.alias("ring_touch"))
+    meets = ~same_ring & ~F.col("proper") & ~F.col("overlap") & touches
+    return flags.select(*keys, *coords, "gy", "csy", "a_part", "a_ring", "a_seg", "b_part", "b_ring", "b_seg",
+                        "t1", "t2", "t3", "t4", bad.alias("bad"), meets.alias("meets"),
+                        (meets & (F.col("a_part") == F.col("b_part"))).alias("ring_touch"))
+
+
+def _piece_middles(contacts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """(keys, part, ring, gy, csy, x, y): a point on each piece of the segments that other rings touch.
+
+    Rings that neither cross nor overlap can only change sides where they
+    touch. So each piece of a segment between two contact points lies wholly
+    inside or wholly outside another ring, and its middle tells which.
+    """
+    sides = []
+    for own, other, flags in (("a", "b", ("t1", "t2")), ("b", "a", ("t3", "t4"))):
+        touched = F.array(*[F.when(F.col(t), F.struct(F.col(f"{other}_x{i}").alias("x"), F.col(f"{other}_y{i}").alias("y")))
+                            for i, t in enumerate(flags, 1)])
+        sides.append(contacts.where("meets").select(
+            *keys, "gy", "csy", *[F.col(f"{own}_{c}").alias(c) for c in ("part", "ring", "seg", "x1", "y1", "x2", "y2")],
+            F.explode(F.filter(touched, lambda p: p.isNotNull())).alias("p")))
+    segment = [*keys, "gy", "csy", "part", "ring", "seg", "x1", "y1", "x2", "y2"]
+    cut = sides[0].unionByName(sides[1]).groupBy(*segment).agg(F.collect_set("p").alias("touched"))
+    ends = [F.struct(F.col(f"x{i}").alias("x"), F.col(f"y{i}").alias("y")) for i in (1, 2)]
+    along = F.array_sort(F.array_union("touched", F.array(*ends)), lambda a, b: F.when(
+        F.abs(F.col("x2") - F.col("x1")) >= F.abs(F.col("y2") - F.col("y1")), F.signum(a["x"] - b["x"]))
+        .otherwise(F.signum(a["y"] - b["y"])).cast("int"))
+    cut = cut.withColumn("along", along).where(F.size("along") > 2)
+    middles = F.zip_with(F.slice("along", 1, F.size("along") - 1), F.slice("along", 2, F.size("along") - 1),
+                         lambda a, b: F.struct(((a["x"] + b["x"]) / 2).alias("x"), ((a["y"] + b["y"]) / 2).alias("y")))
+    return cut.select(*keys, "part", "ring", "gy", "csy", F.explode(middles).alias("p"))
 
 
 def _touch_points(contacts: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -221,11 +270,12 @@ def _touch_points(contacts: DataFrame, keys: Sequence[str]) -> DataFrame:
         t.select(*keys, "part", F.col("b_ring").alias("ring"), "p.x", "p.y")).distinct()
 
 
-def _containment(rings: DataFrame, seg: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _containment(rings: DataFrame, seg: DataFrame, contacts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Geometries with a hole outside its shell, nested holes, or overlapping parts.
 
     Test vertices are the vertices and segment middles of every hole, and of
-    every shell of multipolygons with two or more parts. Each test vertex is joined to the
+    every shell of multipolygons with two or more parts; segments that other
+    rings touch are tested piece by piece. Each test vertex is joined to the
     segments of its horizontal grid band and counts crossings of a ray
     towards +x.
     """
@@ -237,6 +287,9 @@ def _containment(rings: DataFrame, seg: DataFrame, keys: Sequence[str]) -> DataF
         ((a["x"] + b["x"]) / 2).alias("x"), ((a["y"] + b["y"]) / 2).alias("y")))
     pts = tested.select(*keys, "part", "ring", "gy", "csy",
                         F.posexplode(F.concat(vertices, middles)).alias("vid", "p"))
+    pieces = _piece_middles(contacts, keys)
+    pts = pts.withColumn("vid", F.col("vid").cast("long")).unionByName(
+        pieces.withColumn("vid", F.xxhash64("p.x", "p.y")))
     pts = pts.select(*keys, F.col("part").alias("p_part"), F.col("ring").alias("p_ring"), "vid",
                      F.col("p.x").alias("px"), F.col("p.y").alias("py"),
                      F.floor((F.col("p.y") - F.col("gy")) / F.col("csy")).alias("band"))
@@ -339,7 +392,7 @@ def geometry_validity(geoms: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     # Flat segment rows are cached (cheap to store); nested vertex arrays are not.
     seg = segments_of(rings.where(F.col("ring_ok")), keys).persist()
-    contacts = _contacts(_cells(seg), keys).persist()
+    contacts = _contacts(_strips(_cells(seg), keys), keys).persist()
     bad_pairs = contacts.where(F.col("bad")).select(*keys)
     invalid = bad_rings.unionByName(bad_pairs)
     # Rings rarely touch and most geometries have neither holes nor several
@@ -347,7 +400,7 @@ def geometry_validity(geoms: DataFrame, keys: Sequence[str]) -> DataFrame:
     if contacts.where("ring_touch").limit(1).count() > 0:
         invalid = invalid.unionByName(_touch_cycles(_touch_points(contacts, keys), keys))
     if rings.where("complex").limit(1).count() > 0:
-        invalid = invalid.unionByName(_containment(rings.where(F.col("ring_ok")), seg, keys))
+        invalid = invalid.unionByName(_containment(rings.where(F.col("ring_ok")), seg, contacts, keys))
     # Keys of invalid geometries only: computed once, then joined back by their
     # measured size (a broadcast when small), so the rows are not shuffled.
     invalid = invalid.distinct().withColumn("_bad", F.lit(True)).persist()

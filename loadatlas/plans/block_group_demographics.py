@@ -7,12 +7,17 @@ state. A rerun replaces only the states it writes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import add, and_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadatlas.functions.hours import daily_energy
 from loadatlas.operators.census import covered_states
-from loadatlas.schema import ACS_NAMES, ACS_VARIABLES
+from loadatlas.schema import ACS_NAMES, ACS_VARIABLES, INCOME_NAMES
 from loadatlas.session import scratch_path
+from loadatlas.sources.load_curves import read_evolved_load
 from loadatlas.sources.tables import read_table, require_columns
 
 
@@ -72,3 +77,33 @@ def demographics_by_place_via_crosswalk(spark: SparkSession, tables_dir: str,
     aggs = [F.sum(F.when(w.isNotNull() & (F.col(n) >= 0), w * F.col(n))).alias(n)
             for n in ACS_NAMES]
     return pairs.groupBy("place_name", "place_state").agg(*aggs)
+
+
+def median_bracket(brackets: list[str] = INCOME_NAMES) -> Column:
+    """Name of the first count column at which the running sum reaches half of all counts."""
+    total = reduce(add, map(F.col, brackets))
+    reached = [reduce(add, map(F.col, brackets[: i + 1])) for i in range(len(brackets))]
+    return F.coalesce(*[F.when(2 * sums >= total, F.lit(name)) for sums, name in zip(reached, brackets)])
+
+
+def charging_by_income_bracket(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ports and daily energy per resident by the block groups' median income bracket, scenario and year.
+
+    Block groups with a missing or negative count, or without any household,
+    are left out. ``residents`` are those of all block groups of a bracket,
+    with or without load.
+    """
+    counts = [F.col(c) for c in ["total_pop", *INCOME_NAMES]]
+    known = reduce(and_, [c.isNotNull() & (c >= 0) for c in counts]) & (F.greatest(*counts[1:]) > 0)
+    groups = (block_group_demographics(spark, tables_dir).dropDuplicates(["GEOID"]).where(known)
+              .select(F.col("GEOID").alias("geoid"), "total_pop", median_bracket().alias("income_bracket")))
+    residents = groups.groupBy("income_bracket").agg(F.sum("total_pop").alias("residents"))
+    load = read_evolved_load(spark, tables_dir).select("geoid", "scenario", "year", "ports", daily_energy().alias("kwh"))
+    # Added up per block group before the join, so one with very many rows is spread over tasks.
+    load = load.groupBy("geoid", "scenario", "year").agg(F.sum("ports").alias("ports"), F.sum("kwh").alias("kwh"))
+    sums = load.join(groups, "geoid").groupBy("income_bracket", "scenario", "year").agg(
+        F.sum("ports").alias("ports"), F.sum("kwh").alias("daily_kwh"))
+    per_head = [(F.lit(factor) * F.col(c) / F.nullif(F.col("residents"), F.lit(0.0))).alias(name)
+                for factor, c, name in ((1000.0, "ports", "ports_per_1000"), (1.0, "daily_kwh", "kwh_per_resident"))]
+    return sums.join(F.broadcast(residents), "income_bracket").select(  # at most one row per bracket
+        "income_bracket", "scenario", "year", "residents", "ports", "daily_kwh", *per_head)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadatlas.functions import geometry as G
+from loadatlas.functions.hours import daily_energy
 from loadatlas.operators import boundaries as B
 from loadatlas.operators import census as C
 from loadatlas.operators.joins import sized_broadcast
@@ -176,8 +177,6 @@ def ports_per_capita_by_place(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def load_density_by_place(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily charging energy per km² of land for places in the roll-up and the census."""
-    from loadatlas.functions.hours import daily_energy
-
     keys = ["place_name", "place_state", "scenario", "year"]
     rolled = _place_state_rollup(spark, tables_dir)
     daily = rolled.select(*keys, daily_energy().alias("d")).groupBy(*keys) \
@@ -191,6 +190,21 @@ def load_density_by_place(spark: SparkSession, tables_dir: str) -> DataFrame:
                     (F.col("daily_kwh") / F.col("land_km2")).alias("kwh_per_km2"))
 
 
+def place_load_per_resident(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily charging energy per resident of places in both the roll-up and the census.
+
+    Same-named places of a state are taken together; a repeated place counts once.
+    """
+    keys = ["place_name", "place_state", "scenario", "year"]
+    daily = _place_state_rollup(spark, tables_dir).select(*keys, daily_energy().alias("d")) \
+        .groupBy(*keys).agg(F.sum("d").alias("daily_kwh"))
+    residents = census_places(spark, tables_dir).dropDuplicates(["GEOID"]).groupBy(
+        F.col("NAME").alias("place_name"), F.col("STATE").alias("place_state")).agg(
+        F.sum("total_pop").alias("total_pop"))
+    return daily.join(residents, ["place_name", "place_state"]).select(
+        *keys, "daily_kwh", "total_pop", (F.col("daily_kwh") / F.col("total_pop")).alias("kwh_per_resident"))
+
+
 def _typed_places_sql() -> str:
     from loadatlas.functions.text import NUMBER_PATTERN
     from loadatlas.schema import ACS_VARIABLES

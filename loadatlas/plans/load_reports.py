@@ -37,6 +37,12 @@ def hourly_load_long(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.hourly_long(place_rollup(spark, tables_dir), PLACE)
 
 
+def utility_hourly_load_long(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The utility roll-up with one row per hour, for joining to system load curves."""
+    return profiles.hourly_long(table_rollup(spark, tables_dir, "utility_crosswalk", "utility_name"),
+                                ["utility_name", *PLACE[1:]])
+
+
 def peak_hour_by_place(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily energy, peak load, peak hour and load factor per place roll-up row."""
     return profiles.peak_profile(place_rollup(spark, tables_dir), PLACE)

@@ -10,7 +10,8 @@ It reads ``IN/block_group_load_curves/evolved_*/*.parquet`` (files directly
 inside evolved run folders only), joins them to the crosswalk on block group
 and charger type, sums weighted hourly load and ports per target, charge
 category, scenario and year, orders the rows by those keys (nulls last) and
-writes ``OUT/full_results.parquet``, replacing earlier output.
+writes ``OUT/full_results.parquet``, replacing earlier output. Its hours are
+named ``0`` to ``23``.
 
 The ``*_by_*`` functions run the same plan on the delivered tables of a
 tables folder (``load_curves`` with its ``source_file`` column, and the place
@@ -23,8 +24,9 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadatlas.operators.apportion import crosswalk_join, rollup
-from loadatlas.schema import CROSSWALK_REQUIRED, LOAD_REQUIRED
+from loadatlas.operators.apportion import crosswalk_join, rollup, weighted_rollup
+from loadatlas.operators.joins import sized_broadcast
+from loadatlas.schema import CROSSWALK_REQUIRED, HOURS, NUMBERED_HOURS
 from loadatlas.sources.load_curves import read_evolved_load, scan_load_curve_folders
 from loadatlas.sources.tables import read_table, require_columns
 
@@ -41,16 +43,21 @@ def parse_target(aggregation_col: str) -> list[str]:
 
 def run_load_rollup(spark: SparkSession, inputs_path: str, outputs_path: str,
                     cross_table_path: str, aggregation_col: str,
-                    decimal_ports: bool = False) -> DataFrame:
-    """The roll-up job over a load-curve folder layout; returns the written result."""
+                    decimal_ports: bool = False, view: str = JOINED_VIEW) -> DataFrame:
+    """The roll-up job over a load-curve folder layout; returns the written result.
+
+    Every load file must have the required columns. The joined load and
+    crosswalk rows are registered as ``view``; the result names its hours
+    ``0`` to ``23``, as delivered files do.
+    """
     target = parse_target(aggregation_col)
     load = scan_load_curve_folders(spark, f"{inputs_path.rstrip('/')}/block_group_load_curves")
-    crosswalk = spark.read.parquet(cross_table_path)
-    require_columns(load, LOAD_REQUIRED, "load curves")
-    require_columns(crosswalk, CROSSWALK_REQUIRED + target, "crosswalk")
-    result = rollup(load, crosswalk, target, decimal_ports=decimal_ports)
+    crosswalk = require_columns(spark.read.parquet(cross_table_path), CROSSWALK_REQUIRED + target, "crosswalk")
+    joined = crosswalk_join(load, sized_broadcast(crosswalk))
+    joined.createOrReplaceTempView(view)
+    result = weighted_rollup(joined, target, decimal_ports=decimal_ports)
     out = f"{outputs_path.rstrip('/')}/full_results.parquet"
-    result.write.mode("overwrite").parquet(out)
+    result.withColumnsRenamed(dict(zip(HOURS, NUMBERED_HOURS))).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 
@@ -118,10 +125,11 @@ def main(argv: list[str] | None = None) -> None:
                         help="target column(s): place_name, utility_name, or a comma list")
     parser.add_argument("--decimal_ports", action="store_true",
                         help="sum port totals in exact decimals")
+    parser.add_argument("--view", default=JOINED_VIEW, help="name of the joined table")
     args = parser.parse_args(argv)
     spark = build_session("load_rollup")
     run_load_rollup(spark, args.inputs_path, args.outputs_path, args.cross_table_path,
-                    args.aggregation_col, decimal_ports=args.decimal_ports)
+                    args.aggregation_col, decimal_ports=args.decimal_ports, view=args.view)
 
 
 

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 # Hour columns of a daily load profile: h00 ... h23 (load in kW for that hour).
 HOURS: list[str] = [f"h{h:02d}" for h in range(24)]
+# The same hours as delivered load files and the roll-up's published result name them.
+NUMBERED_HOURS: list[str] = [str(h) for h in range(24)]
 
 # Load-curve columns every roll-up needs besides the hours.
 LOAD_KEYS: list[str] = ["geoid", "charge_category", "scenario", "year"]

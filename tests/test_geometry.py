@@ -53,6 +53,16 @@ VALIDITY_CASES = [
         [(i, 5), (i + 1, 4), (i + 2, 5), (i + 1, 6), (i, 5)] for i in range(2, 36, 2)]), True),
     ("chain_from_side_to_side", poly(box(0, 0, 40), *[
         [(i, 5), (i + 1, 4), (i + 2, 5), (i + 1, 6), (i, 5)] for i in range(0, 40, 2)]), False),
+    ("parts_touching_at_vertices_and_middles", multi(
+        [[(0, 0), (2, -1), (4, 0), (6, -1), (8, 0), (8, 2.5), (6, 4), (6, 6.5), (4, 8), (2, 6.5), (2, 4), (0, 2.5),
+          (0, 0)]], [[(0, 0), (8, 0), (4, 8), (0, 0)]]), False),
+    ("parts_side_by_side_at_points", multi(
+        [[(0, 0), (8, 0), (8, -4), (0, -4), (0, 0)]],
+        [[(0, 4), (2, 0), (3, 4), (4, 0), (5, 4), (6, 0), (8, 4), (0, 4)]]), False),
+    ("teeth_on_a_side", multi(
+        [[(0, 0), (8, 0), (8, -4), (0, -4), (0, 0)]],
+        [[(0, 5), (2, 0), (3, 4), (4, 0), (5, 4), (6, 0), (8, 5), (0, 5)]]), True),
+    ("comb", poly([(0, -1), *[(i / 400, (i // 2) % 2 * 3.0) for i in range(1, 4000)], (10, -1), (0, -1)]), True),
     ("missing", None, False),
 ]
 

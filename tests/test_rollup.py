@@ -109,7 +109,7 @@ def test_job_reads_only_evolved_files_and_writes_full_results(spark, workdir):
         res = load_rollup.run_load_rollup(spark, os.path.join(workdir, "in"), out_dir, xw_path,
                                           "place_name")
     assert os.path.isdir(os.path.join(out_dir, "full_results.parquet"))
-    assert [r["h00"] for r in res.collect()] == [3.0]
+    assert [r["0"] for r in res.collect()] == [3.0]
 
 
 def test_job_checks_columns_before_running(spark, workdir):
