@@ -57,7 +57,7 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents that share at least 80 % of their four-word shingles."""
-    return near_dups.near_duplicates(table(spark, sf_dir, "documents"), shingle_words=4)
+    return near_dups.near_duplicates(table(spark, sf_dir, "documents"), shingle_words=4).drop("text_key")
 
 
 def passages_removed(spark: SparkSession, sf_dir: str) -> DataFrame:

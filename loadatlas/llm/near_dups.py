@@ -28,7 +28,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadatlas.llm.components import stored, connected_components
@@ -78,6 +78,11 @@ def _parity_sketch(mixed: np.ndarray, first: np.ndarray) -> np.ndarray:
                      for w in range(SKETCH_WORDS)], axis=1)
 
 
+def text_key(text: Column) -> Column:
+    """A hash that tells texts of rows with the same id apart."""
+    return F.xxhash64(text)
+
+
 def _describe(docs: DataFrame, n: int) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``set_id`` (equal for equal sets, null for empty ones), ``hashes``, ``sketch``."""
 
@@ -97,12 +102,13 @@ def _describe(docs: DataFrame, n: int) -> DataFrame:
                     set_id[some] = mix(total).view(np.int64)
                     signature[some] = _min_hashes(hashes, first)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(row, len(block)), pa.array(size, pa.int64()),
+                    [*(batch.column(c).slice(row, len(block)) for c in (0, 2)), pa.array(size, pa.int64()),
                      pa.array(set_id, mask=~some), pa.array([s.tobytes() for s in signature], pa.binary()),
                      pa.array([s.tobytes() for s in sketch], pa.binary())],
-                    ["doc_id", "n_shingles", "set_id", "hashes", "sketch"])
+                    ["doc_id", "text_key", "n_shingles", "set_id", "hashes", "sketch"])
 
-    return docs.mapInArrow(describe, "doc_id long, n_shingles long, set_id long, hashes binary, sketch binary")
+    keyed = docs.select("doc_id", "text", text_key(F.col("text")).alias("text_key"))
+    return keyed.mapInArrow(describe, "doc_id long, text_key long, n_shingles long, set_id long, hashes binary, sketch binary")
 
 
 def _forest(sets: DataFrame, trees: range) -> DataFrame:
@@ -250,7 +256,7 @@ def _crowded(sets: DataFrame) -> DataFrame:
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                     shingle_words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` of every row.
+    """``doc_id``, ``n_shingles``, ``component_id``, ``kept`` and ``text_key`` of every row.
 
     Documents are linked when their shingle sets overlap by at least
     ``percent`` of their union; ``component_id`` is the smallest id that
@@ -284,6 +290,6 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     smallest = member.groupBy("component").agg(F.min("first_doc").alias("component_id"))
     found = member.join(smallest, "component").select("set_id", "component_id")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
-    return (described.select("doc_id", "n_shingles", "set_id").join(found, "set_id", "left")
+    return (described.select("doc_id", "text_key", "n_shingles", "set_id").join(found, "set_id", "left")
             .select("doc_id", "n_shingles", component.alias("component_id"),
-                    F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept")))
+                    F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"), "text_key"))

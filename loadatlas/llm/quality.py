@@ -5,7 +5,8 @@ words. References are the same histograms summed over all texts of each
 language. A text is kept when its Jensen-Shannon distance to the nearest
 reference is small; texts with few words are judged on characters alone,
 since their word histogram says little, and the word limit widens as texts get
-shorter. Cheap base rules (too few words, too
+shorter. Languages without a list of common words are judged on characters
+too, by the texts that carry their label. Cheap base rules (too few words, too
 much repetition) come first.
 """
 
@@ -139,52 +140,58 @@ def _distance(p: np.ndarray, q: np.ndarray) -> np.ndarray:
     return np.sqrt(np.clip((left + right) / 2, 0, 1))
 
 
-def nearest_reference(histogram: np.ndarray, n_words: np.ndarray, references: np.ndarray) -> np.ndarray:
+def nearest_reference(histogram: np.ndarray, n_words: np.ndarray, langs: list[str | None],
+                      references: dict[str, np.ndarray]) -> np.ndarray:
     """Divergence of each text from its nearest reference, as a share of the limits.
 
     1 is the limit of the stricter of both histograms; 0 is returned where
-    there is no reference to compare with.
+    there is no reference to compare with. A language without a word list is
+    compared by characters, and only with texts labelled as such.
     """
-    if not len(references):
-        return np.zeros(len(histogram))
-    found = []
+    found = [np.full(len(histogram), np.inf)]
+    labels = np.array([x or "" for x in langs], object)
     limit = np.maximum(MAX_WORD_DISTANCE, 0.1 + WORD_NOISE / np.sqrt(np.maximum(n_words, 1)))
-    for q in references:
+    for lang, q in references.items():
         classes = _distance(histogram[:, :N_CLASSES], q[:N_CLASSES]) / MAX_CLASS_DISTANCE
-        words = _distance(histogram[:, N_CLASSES:], q[N_CLASSES:]) / limit
-        found.append(np.where(n_words >= MIN_WORDS_FOR_HISTOGRAM, np.maximum(classes, words), classes))
-    return np.min(found, axis=0)
+        if lang in COMMON_WORDS:
+            words = _distance(histogram[:, N_CLASSES:], q[N_CLASSES:]) / limit
+            found.append(np.where(n_words >= MIN_WORDS_FOR_HISTOGRAM, np.maximum(classes, words), classes))
+        else:
+            found.append(np.where(labels == lang, classes, np.inf))
+    nearest = np.min(found, axis=0)
+    return np.where(np.isfinite(nearest), nearest, 0)
 
 
-def language_references(docs: DataFrame, text: str = "text", lang: str = "lang") -> np.ndarray:
-    """One summed histogram per language of ``COMMON_WORDS``, over all texts labelled with it.
+def language_references(docs: DataFrame, text: str = "text", lang: str = "lang") -> dict[str, np.ndarray]:
+    """One summed histogram per language, over all texts labelled with it.
 
-    Each task adds up its own texts, so a row per task and language is
-    shuffled. Other languages and null labels add nothing; a language
-    without texts has no reference.
+    Labels are two or three lower-case letters; others and null add nothing.
+    Each task adds up its own texts, so a row per task, language and histogram
+    entry is shuffled.
     """
-    names = list(COMMON_WORDS)
 
     def histograms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((len(names), HISTOGRAM_SIZE), np.int64)
+        total: dict[str, np.ndarray] = {}
         for batch in batches:
-            column = batch.column(1).to_pylist()
+            labels = np.array(batch.column(1).to_pylist(), object)
             for first, block in text_blocks(batch.column(0)):
                 _, histogram = measure(block)
-                label = np.array([names.index(x) if x in names else -1
-                                  for x in column[first: first + len(block)]])
-                np.add.at(total, label[label >= 0], histogram[label >= 0])
-        slot = np.arange(total.size)
-        yield pa.RecordBatch.from_arrays([pa.array(slot), pa.array(total.ravel())], ["slot", "n"])
-
-    rows = (docs.select(F.col(text).alias("text"), F.col(lang).alias("lang"))
-            .mapInArrow(histograms, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n"))
+                own = labels[first: first + len(block)]
+                for name in set(own):
+                    total[name] = total.get(name, 0) + histogram[own == name].sum(axis=0)
+        for name, sums in total.items():
+            slot = np.flatnonzero(sums)
+            yield pa.RecordBatch.from_arrays([pa.array([name] * len(slot), pa.string()), pa.array(slot),
+                                              pa.array(sums[slot])], ["lang", "slot", "n"])
+
+    labelled = docs.select(F.col(text).alias("text"), F.col(lang).cast("string").alias("lang"))
+    rows = (labelled.where(F.col("lang").rlike(r"^[a-z]{2,3}\z"))
+            .mapInArrow(histograms, "lang string, slot long, n long").groupBy("lang", "slot").agg(F.sum("n").alias("n"))
             .collect())  # languages x histogram size numbers, however many texts there are
-    out = np.zeros(len(names) * HISTOGRAM_SIZE)
-    for row in rows:
-        out[row.slot] = row.n
-    out = out.reshape(len(names), HISTOGRAM_SIZE)
-    return out[out.sum(axis=1) > 0]
+    out: dict[str, np.ndarray] = {}
+    for row in sorted(rows):
+        out.setdefault(row.lang, np.zeros(HISTOGRAM_SIZE))[row.slot] = row.n
+    return out
 
 
 def apply_quality_rules(docs: DataFrame, text: str = "text", lang: str = "lang",
@@ -194,21 +201,23 @@ def apply_quality_rules(docs: DataFrame, text: str = "text", lang: str = "lang",
     Input columns of the same names are replaced. A null text counts as
     empty: it has no words, so it fails the base rules. Rows are neither
     joined nor shuffled, so repeated rows and null keys pass through as they
-    are. With no usable ``lang`` labels there is no reference and the base
-    rules decide alone.
+    are. Texts without a reference to compare with are judged by the base
+    rules alone.
     """
     references = language_references(docs, text, lang)
 
     @F.arrow_udf("struct<" + ", ".join(f"{c}: long" for c in COUNTS)
                  + ", base_failed: boolean, divergence: double, kept: boolean>")
-    def rules(column: pa.Array) -> pa.Array:
+    def rules(column: pa.Array, langs: pa.Array) -> pa.Array:
+        labels = langs.to_pylist()
         parts = {c: [np.zeros(0, np.int64)] for c in COUNTS}
         divergence = [np.zeros(0)]
-        for _, block in text_blocks(column):
+        for first, block in text_blocks(column):
             counts, histogram = measure(block)
             for c in COUNTS:
                 parts[c].append(counts[c])
-            divergence.append(nearest_reference(histogram, counts["n_words"], references))
+            divergence.append(nearest_reference(histogram, counts["n_words"], labels[first: first + len(block)],
+                                                references))
         counts = {c: np.concatenate(v) for c, v in parts.items()}
         distance = np.concatenate(divergence)
         failed = ((counts["n_words"] < MIN_WORDS)
@@ -217,5 +226,5 @@ def apply_quality_rules(docs: DataFrame, text: str = "text", lang: str = "lang",
         return pa.StructArray.from_arrays(list(map(pa.array, found)), names=ADDED)
 
     verdict = "verdict of the rules"
-    return (docs.drop(*ADDED).withColumn(verdict, rules(F.col(text)))
+    return (docs.drop(*ADDED).withColumn(verdict, rules(F.col(text), F.col(lang).cast("string")))
             .select(*[docs[c] for c in docs.columns if c not in ADDED], f"`{verdict}`.*"))
