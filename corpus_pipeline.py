@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadatlas.llm import near_dups, packing, quality, repeated_passages, toxicity
+from loadatlas.llm.components import stored
 from loadatlas.llm.token_ids import tokenizer_path
 from loadatlas.operators.joins import sized_broadcast
 from loadatlas.session import scratch_path
@@ -20,29 +21,55 @@ from loadatlas.session import scratch_path
 BROADCAST_LIMIT = 32 << 20
 
 
+def _with_row(docs: DataFrame, *columns: str) -> DataFrame:
+    """The named columns, with the others in a struct ``row`` that no operator's columns can clash with."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c != "text"]
+    return docs.select(*columns, F.struct(*others).alias("row"))
+
+
+def _as_before(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` again, in their order."""
+    return rows.select(*[F.col("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that the classifier, trained on the folder's labels, calls toxic."""
     model = toxicity.train_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return toxicity.score_toxicity(docs, model).where("predicted = 0").select(*docs.columns)
+    return _as_before(toxicity.score_toxicity(_with_row(docs, "doc_id", "text"), model).where("predicted = 0"), docs)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that break the base rules or are unlike any language."""
-    return quality.apply_quality_rules(docs).where("kept").select(*docs.columns)
+    return _as_before(quality.apply_quality_rules(_with_row(docs, "text", "lang")).where("kept"), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near-duplicates."""
-    repeated = near_dups.near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(sized_broadcast(repeated, BROADCAST_LIMIT), "doc_id", "left_anti").select(*docs.columns)
+    """Keep the document with the smallest id of every group of near-duplicates.
+
+    Rows that share an id are told apart by their texts; of rows that share
+    both, one stays. Rows without an id all stay.
+    """
+    groups = stored(near_dups.near_duplicates(docs).where("doc_id is not null").select("doc_id", "text_key", "kept"),
+                    "near-duplicates")
+    key = [docs["doc_id"] == F.col("id"), near_dups.text_key(docs["text"]) == F.col("text_key")]
+
+    def listed(rows: DataFrame) -> DataFrame:
+        return sized_broadcast(rows.select(F.col("doc_id").alias("id"), "text_key").distinct(), BROADCAST_LIMIT)
+
+    repeated = groups.where("kept").groupBy("doc_id", "text_key").count().where("count > 1")
+    once = docs.join(listed(groups.where("not kept").unionByName(repeated, allowMissingColumns=True)), key, "left_anti")
+    if repeated.isEmpty():
+        return once
+    return once.unionByName(docs.join(listed(repeated), key, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of earlier documents; a document with no word left goes."""
-    cut = repeated_passages.remove_repeated_passages(docs, with_text=True, carry=("lang", "source"))
-    return (cut.where("n_removed = 0 or kept_text rlike '[^ \\\\t-\\\\r]'")
-            .select("doc_id", F.col("kept_text").alias("text"), "lang", "source",
-                    F.char_length("kept_text").cast("long").alias("n_chars")))
+    """Cut passages of earlier documents; a document with no word left goes. ``n_chars`` is counted anew."""
+    cut = repeated_passages.remove_repeated_passages(_with_row(docs, "doc_id", "text"), with_text=True, carry=("row",))
+    left = cut.where("n_removed = 0 or kept_text rlike '[^ \\\\t-\\\\r]'").withColumnRenamed("kept_text", "text")
+    if "n_chars" in docs.columns:
+        left = left.withColumn("row", F.col("row").withField("n_chars", F.char_length("text").cast("long")))
+    return _as_before(left, docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -33,9 +33,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadatlas.operators.joins import sized_broadcast
 from loadatlas.session import scratch_root
 
 # Relative padding of cell ranges, so rounding never drops a cell a segment touches.
@@ -160,10 +161,11 @@ def _strips(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     narrow parallel segments, such as the teeth of a comb, fall apart into
     strips of a few. Elsewhere ``strip`` is 0.
     """
-    around = Window.partitionBy(*keys, "cell")
-    long_x, long_y = (F.avg(F.least(F.abs(F.col(f"{c}2") - F.col(f"{c}1")), F.col(f"cs{c}"))).over(around) for c in "xy")
-    counted = cells.select("*", F.count("*").over(around).alias("held"), (long_x <= long_y).alias("cut_x"))
-    number = F.when(F.col("held") > CROWDED, F.ceil(F.col("held") / STRIP_SEGMENTS)).otherwise(F.lit(1))
+    extents = [F.avg(F.least(F.abs(F.col(f"{c}2") - F.col(f"{c}1")), F.col(f"cs{c}"))) for c in "xy"]
+    crowded = cells.groupBy(*keys, "cell").agg(F.count("*").alias("held"), (extents[0] <= extents[1]).alias("cut_x")) \
+        .where(F.col("held") > CROWDED).persist()
+    counted = cells.join(sized_broadcast(crowded), [*keys, "cell"], "left")
+    number = F.coalesce(F.ceil(F.col("held") / STRIP_SEGMENTS), F.lit(1))
 
     def reach(c: str, place: str) -> list[Column]:
         """First and last strip along one axis, counted from the cell's edge."""
@@ -185,6 +187,8 @@ def _contacts(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     rings of one part.
     """
     place = ["cell", "strip"]
+    # Strips hold few segments each, but a small input would be joined in one task otherwise.
+    cells = cells.repartition(int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys, *place)
     a = cells.select(*keys, *place, "gy", "csy", *[F.col(c).alias(f"a_{c}") for c in SEG_COLS])
     b = cells.select(*keys, *place, *[F.col(c).alias(f"b_{c}") for c in SEG_COLS if c != "nseg"])
     first = (F.col("a_part") < F.col("b_part")) | (
@@ -270,7 +274,8 @@ def _touch_points(contacts: DataFrame, keys: Sequence[str]) -> DataFrame:
         t.select(*keys, "part", F.col("b_ring").alias("ring"), "p.x", "p.y")).distinct()
 
 
-def _containment(rings: DataFrame, seg: DataFrame, contacts: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _containment(rings: DataFrame, seg: DataFrame, contacts: DataFrame | None,
+                 keys: Sequence[str]) -> DataFrame:
     """Geometries with a hole outside its shell, nested holes, or overlapping parts.
 
     Test vertices are the vertices and segment middles of every hole, and of
@@ -287,9 +292,9 @@ def _containment(rings: DataFrame, seg: DataFrame, contacts: DataFrame, keys: Se
         ((a["x"] + b["x"]) / 2).alias("x"), ((a["y"] + b["y"]) / 2).alias("y")))
     pts = tested.select(*keys, "part", "ring", "gy", "csy",
                         F.posexplode(F.concat(vertices, middles)).alias("vid", "p"))
-    pieces = _piece_middles(contacts, keys)
-    pts = pts.withColumn("vid", F.col("vid").cast("long")).unionByName(
-        pieces.withColumn("vid", F.xxhash64("p.x", "p.y")))
+    if contacts is not None:
+        pieces = _piece_middles(contacts, keys).withColumn("vid", F.xxhash64("p.x", "p.y"))
+        pts = pts.withColumn("vid", F.col("vid").cast("long")).unionByName(pieces)
     pts = pts.select(*keys, F.col("part").alias("p_part"), F.col("ring").alias("p_ring"), "vid",
                      F.col("p.x").alias("px"), F.col("p.y").alias("py"),
                      F.floor((F.col("p.y") - F.col("gy")) / F.col("csy")).alias("band"))
@@ -397,10 +402,11 @@ def geometry_validity(geoms: DataFrame, keys: Sequence[str]) -> DataFrame:
     invalid = bad_rings.unionByName(bad_pairs)
     # Rings rarely touch and most geometries have neither holes nor several
     # parts; the cached flags show whether those steps have anything to do.
-    if contacts.where("ring_touch").limit(1).count() > 0:
+    meet = not contacts.where("meets").isEmpty()
+    if meet and not contacts.where("ring_touch").isEmpty():
         invalid = invalid.unionByName(_touch_cycles(_touch_points(contacts, keys), keys))
     if rings.where("complex").limit(1).count() > 0:
-        invalid = invalid.unionByName(_containment(rings.where(F.col("ring_ok")), seg, contacts, keys))
+        invalid = invalid.unionByName(_containment(rings.where(F.col("ring_ok")), seg, contacts if meet else None, keys))
     # Keys of invalid geometries only: computed once, then joined back by their
     # measured size (a broadcast when small), so the rows are not shuffled.
     invalid = invalid.distinct().withColumn("_bad", F.lit(True)).persist()
