@@ -86,6 +86,12 @@ def parse_wkb(buf: bytes) -> tuple[str, list[list[np.ndarray]]]:
     raise ValueError(f"unsupported WKB geometry type {code}")
 
 
+def geometry_kind(buf: bytes) -> str:
+    """Type name of a WKB geometry, with " Z" if its points have heights."""
+    _, code, dims, _ = _wkb_header(buf, 0)
+    return {WKB_POLYGON: "Polygon", WKB_MULTIPOLYGON: "MultiPolygon"}[code] + (" Z" if dims > 2 else "")
+
+
 def _list(offsets: list[int], values: pa.Array, mask=None) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values, mask=mask)
 

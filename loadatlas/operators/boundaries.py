@@ -24,20 +24,6 @@ def decode(df: DataFrame, column: str = "geometry") -> DataFrame:
         .withColumn("polygons", F.col("_g.polygons")).drop("_g")
 
 
-def assign_srid(df: DataFrame, srid: int, existing: str | None = None) -> DataFrame:
-    """Label rows with a coordinate system without moving coordinates.
-
-    When ``existing`` names a column already holding an SRID, a different
-    value there is an error.
-    """
-    if existing and existing in df.columns:
-        check = F.when(F.col(existing).isNull() | (F.col(existing) == srid), F.lit(srid)) \
-            .otherwise(F.raise_error(F.concat(F.lit("conflicting SRID "),
-                                              F.col(existing).cast("string"))))
-        return df.withColumn("srid", check.cast("int"))
-    return df.withColumn("srid", F.lit(srid).cast("int"))
-
-
 def to_wgs84(df: DataFrame, source_srid: int) -> DataFrame:
     """Relabel NAD83 or WGS84 boundaries as WGS84 (EPSG:4326).
 

@@ -20,7 +20,9 @@ from loadatlas.operators import census as C
 from loadatlas.operators.joins import sized_broadcast
 from loadatlas.plans.load_reports import table_rollup
 from loadatlas.schema import ACS_NAMES, NAD83, WGS84
-from loadatlas.sources.tables import geoparquet_srid, read_table, require_columns, table_path
+from loadatlas.session import scratch_path
+from loadatlas.sources.geoparquet import stored_srid, write_geoparquet
+from loadatlas.sources.tables import read_table, require_columns, table_path
 
 OUTPUT_NAME = "filtered_census_places.parquet"
 FILTERED_COLUMNS = ["GEOID", "STUSPS", "LSAD", "ALAND", "geometry", "NAME", *ACS_NAMES,
@@ -53,12 +55,12 @@ def place_boundaries_wgs84(spark: SparkSession, tables_dir: str,
                            source_srid: int | None = None) -> DataFrame:
     """Place boundaries relabelled to WGS84, reduced to the columns the job uses.
 
-    The source system comes from ``source_srid``, else from the file's
-    GeoParquet footer, else NAD83 (EPSG:4269), the system the census
+    The source system comes from ``source_srid``, else from the files'
+    GeoParquet footers, else NAD83 (EPSG:4269), the system the census
     publishes boundaries in.
     """
     if source_srid is None:
-        source_srid = geoparquet_srid(table_path(tables_dir, "place_boundaries")) or NAD83
+        source_srid = stored_srid(spark, table_path(tables_dir, "place_boundaries")) or NAD83
     b = read_table(spark, tables_dir, "place_boundaries")
     require_columns(b, ["GEOID", "STUSPS", "LSAD", "ALAND", "geometry"], "place_boundaries")
     return B.to_wgs84(b.select("GEOID", "STUSPS", "LSAD", "ALAND", "geometry"), source_srid)
@@ -138,7 +140,7 @@ def invalid_place_state_report(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def run_census_places(spark: SparkSession, tables_dir: str, output_dir: str) -> dict:
-    """Write filtered_census_places (WKB geometry, srid 4326), replacing earlier output.
+    """Write filtered_census_places as GeoParquet (with srid 4326 as a column too), replacing earlier output.
 
     Returns the reject report (skipped states with their invalid places) and
     the duplicate-name audit as side tables.
@@ -146,12 +148,27 @@ def run_census_places(spark: SparkSession, tables_dir: str, output_dir: str) ->
     checked = _checked_places(spark, tables_dir)
     kept, _ = _gate(checked)
     out = f"{output_dir.rstrip('/')}/{OUTPUT_NAME}"
-    kept.withColumn("srid", F.lit(WGS84).cast("int")).write.mode("overwrite").parquet(out)
+    write_geoparquet(kept.withColumn("srid", F.lit(WGS84).cast("int")), out)
     rejects = checked.where(~F.col("is_valid")).select("GEOID", "STATE", "state_fips", "NAME")
     return {"result": spark.read.parquet(out), "rejects": rejects,
             "duplicate_names": duplicate_name_audit(spark, tables_dir)}
 
 
+def census_places_geoparquet(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the final census places as GeoParquet and list per state what the files hold.
+
+    The dataset goes to ``output_dir``, by default a new folder in the shared
+    scratch folder. Extremes are taken over all vertices, as stored.
+    """
+    out = f"{(output_dir or scratch_path(spark, 'census-places')).rstrip('/')}/{OUTPUT_NAME}"
+    write_geoparquet(census_places(spark, tables_dir), out)
+    points = F.flatten(F.flatten("polygons"))
+    return B.decode(spark.read.parquet(out)).groupBy("STATE").agg(
+        F.count("*").alias("places"), F.sort_array(F.collect_set("geom_type")).alias("geometry_types"),
+        F.min(F.array_min(points["x"])).alias("min_lon"), F.min(F.array_min(points["y"])).alias("min_lat"),
+        F.max(F.array_max(points["x"])).alias("max_lon"), F.max(F.array_max(points["y"])).alias("max_lat"))
+
+
 def place_demographic_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unemployment, degree and high-income shares of each final census place."""
     places = census_places(spark, tables_dir).dropDuplicates(["GEOID"])

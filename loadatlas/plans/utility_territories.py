@@ -18,16 +18,23 @@ from pyspark.sql import functions as F
 from loadatlas.functions import geometry as G
 from loadatlas.operators import boundaries as B
 from loadatlas.schema import AREA_THRESHOLD_M2, WGS84
-from loadatlas.sources.tables import read_table, require_columns
+from loadatlas.sources.geoparquet import stored_srid
+from loadatlas.sources.tables import read_table, require_columns, table_path
 
 ATTRIBUTES = ["OBJECTID", "ID", "NAME", "STATE", "TYPE", "CUSTOMERS"]
 OUTPUT_NAME = "utility_service_territories_polygons.parquet"
 
 
 def read_territories(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Service territories (WGS84) without the LABEL column, geometry as stored."""
+    """Service territories (WGS84) without the LABEL column, geometry as stored.
+
+    Files labelled with another coordinate system are an error.
+    """
     terr = read_table(spark, tables_dir, "service_territories")
     require_columns(terr, ["OBJECTID", "NAME", "geometry"], "service_territories")
+    srid = stored_srid(spark, table_path(tables_dir, "service_territories"))
+    if srid not in (None, WGS84):
+        raise ValueError(f"service_territories is labelled EPSG:{srid}, not EPSG:{WGS84}")
     return terr.drop("LABEL")
 
 

@@ -7,12 +7,8 @@ columns it needs before doing any work and passes the others through.
 
 from __future__ import annotations
 
-import glob
-import json
-import os
 from collections.abc import Iterable
 
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -33,33 +29,3 @@ def require_columns(df: DataFrame, columns: Iterable[str], what: str) -> DataFra
     if missing:
         raise ValueError(f"{what} lacks required column(s): {', '.join(missing)}")
     return df
-
-
-def geoparquet_srid(path: str, column: str = "geometry") -> int | None:
-    """EPSG code of ``column`` from a GeoParquet file's ``geo`` footer, if any.
-
-    Only the footer of one file is read. A ``geo`` entry without a CRS means
-    longitude/latitude on WGS84 (4326), as GeoParquet specifies. Returns None
-    when the file has no ``geo`` entry or cannot be opened from here (for
-    example a cluster URI). A system that isn't an EPSG one is an error.
-    """
-    files = [path] if os.path.isfile(path) else sorted(glob.glob(os.path.join(path, "*.parquet")))
-    if not files:
-        return None
-    try:
-        meta = pq.read_metadata(files[0]).metadata or {}
-    except OSError:
-        return None
-    geo = meta.get(b"geo")
-    if geo is None:
-        return None
-    col = json.loads(geo).get("columns", {}).get(column, {})
-    if "crs" not in col:
-        return 4326
-    crs = col["crs"]  # an explicit null means an unknown system
-    ident = crs.get("id", {}) if isinstance(crs, dict) else {}
-    if ident.get("authority") == "EPSG":
-        return int(ident["code"])
-    if ident.get("authority") == "OGC" and ident.get("code") == "CRS84":
-        return 4326
-    raise ValueError(f"{path} is in an unsupported coordinate system: {ident or 'unknown'}")

@@ -43,16 +43,16 @@ def test_long_to_wide_and_margins(spark):
     assert est.columns == ["GEOID", "NAME"] + ACS_CODES
 
 
-def test_geoparquet_srid(workdir):
+def test_geoparquet_srid(spark, workdir):
     import pyarrow as pa
     import pyarrow.parquet as pq
 
-    from loadatlas.sources.tables import geoparquet_srid
+    from loadatlas.sources.geoparquet import stored_srid
 
     table = pa.table({"geometry": pa.array([b""], pa.binary())})
     plain = os.path.join(workdir, "plain.parquet")
     pq.write_table(table, plain)
-    assert geoparquet_srid(plain) is None
+    assert stored_srid(spark, plain) is None
     for crs, want in [(None, 4326), ({"id": {"authority": "EPSG", "code": 4269}}, 4269)]:
         geo = {"version": "1.0.0", "primary_column": "geometry",
                "columns": {"geometry": {"encoding": "WKB", "geometry_types": [], "crs": crs}}}
@@ -60,4 +60,4 @@ def test_geoparquet_srid(workdir):
             del geo["columns"]["geometry"]["crs"]
         path = os.path.join(workdir, f"geo_{want}.parquet")
         pq.write_table(table.replace_schema_metadata({"geo": json.dumps(geo)}), path)
-        assert geoparquet_srid(path) == want
+        assert stored_srid(spark, path) == want
