@@ -39,3 +39,13 @@ def sized_broadcast(df: DataFrame, limit: int = DEFAULT_BROADCAST_LIMIT) -> Data
     """``df`` marked for broadcast when its counted size is under ``limit``, else ``df``."""
     rows = df.count()
     return F.broadcast(df) if estimated_bytes(df, rows) <= limit else df
+
+
+def by_key(df: DataFrame) -> DataFrame:
+    """``df`` marked to be joined by shuffling both sides, never by a broadcast.
+
+    For rows exploded from a few large ones, such as the segments of a
+    boundary: Spark estimates them by the size of the stored file and would
+    broadcast millions of them.
+    """
+    return df.hint("merge")

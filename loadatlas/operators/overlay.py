@@ -19,6 +19,7 @@ from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import ArrayType, BinaryType, DoubleType, IntegerType, StructField, StructType
 
 from loadatlas.functions import geometry as G
+from loadatlas.operators.joins import by_key
 
 # Side of a grid cell in metres: about the size of a town.
 CELL_M = 8192.0
@@ -184,6 +185,6 @@ def overlap_areas(a: DataFrame, b: DataFrame) -> DataFrame:
     Both come from ``covered_cells``, with keys of different names and one cell size.
     """
     keys = [a.columns[0], b.columns[0]]
-    met = a.join(b, ["cell_x", "cell_y"])
+    met = a.join(by_key(b), ["cell_x", "cell_y"])
     return met.select(*keys, _shared_m2(*[f"{k}_edges" for k in keys]).alias("m2")) \
         .groupBy(*keys).agg(F.sum("m2").alias("overlap_m2"))

@@ -36,6 +36,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadatlas.operators.joins import by_key
 from loadatlas.session import scratch_root
 
 # Relative padding of cell ranges, so rounding never drops a cell a segment touches.
@@ -194,7 +195,7 @@ def _contacts(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     bx1, by1, bx2, by2 = (F.col(f"b_{c}") for c in ("x1", "y1", "x2", "y2"))
     boxes = (F.least(ax1, ax2) <= F.greatest(bx1, bx2)) & (F.least(bx1, bx2) <= F.greatest(ax1, ax2)) \
         & (F.least(ay1, ay2) <= F.greatest(by1, by2)) & (F.least(by1, by2) <= F.greatest(ay1, ay2))
-    pairs = a.join(b, list(keys) + place).where(first & boxes)
+    pairs = a.join(by_key(b), list(keys) + place).where(first & boxes)
     ids = list(keys) + ["gy", "csy", "a_part", "a_ring", "a_seg", "a_nseg", "b_part", "b_ring", "b_seg"]
     coords = ["a_x1", "a_y1", "a_x2", "a_y2", "b_x1", "b_y1", "b_x2", "b_y2"]
     staged = pairs.select(*ids, *coords,
@@ -299,7 +300,7 @@ def _containment(rings: DataFrame, seg: DataFrame, contacts: DataFrame, keys: Se
     b1 = F.floor((F.greatest("y1", "y2") - F.col("gy") + pad) / F.col("csy"))
     band_seg = seg.where("complex").select(*keys, "part", "ring", "x1", "y1", "x2", "y2",
                                            F.explode(F.sequence(b0, b1)).alias("band"))
-    j = pts.join(band_seg, list(keys) + ["band"])
+    j = pts.join(by_key(band_seg), list(keys) + ["band"])
     hole_pt = F.col("p_ring") > 0
     target = F.when(hole_pt, (F.col("part") == F.col("p_part")) & (F.col("ring") != F.col("p_ring"))) \
         .otherwise(F.col("part") != F.col("p_part"))

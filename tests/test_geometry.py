@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from loadatlas.functions import geometry as G
 from loadatlas.operators import boundaries as B
+from loadatlas.operators import validity as V
 from loadatlas.plans import census_places, utility_territories
 
 
@@ -153,3 +154,15 @@ def test_census_gate_drops_whole_states(spark, sf_dir):
     assert not skipped & set(places["state_fips"])
     assert places["is_valid"].all()
     assert set(places["state_fips"]) == set(report.loc[~report["skipped"], "state_fips"])
+
+
+def test_segments_of_a_small_file_are_not_broadcast(spark, workdir):
+    spark.createDataFrame([(1, poly(SQ, box(1, 1, 1)))], "id int, geometry binary").write.parquet(f"{workdir}/g")
+    rings = V.rings_of(V.with_grid(B.decode(spark.read.parquet(f"{workdir}/g"))), ["id"])
+    segments = V.segments_of(rings, ["id"])
+    contacts = V._contacts(V._strips(V._cells(segments), ["id"]), ["id"])
+    outside = V._containment(rings, segments, contacts, ["id"])
+    assert "BroadcastHashJoin [id" not in contacts._jdf.queryExecution().executedPlan().toString()
+    assert "band" not in "".join(line for line in outside._jdf.queryExecution().executedPlan().toString().splitlines()
+                                 if "BroadcastHashJoin" in line)
+    assert outside.count() == 0

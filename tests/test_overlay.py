@@ -86,3 +86,12 @@ def test_places_and_territories(spark):
     assert (rows["alone", None].overlap_m2, rows["alone", None].place_share) == (0, 0)
     assert {tuple(r) for r in left_out.collect()} == {("place", "missing", None), ("place", "bow tie", None),
                                                       ("territory", "3", 1)}
+
+
+def test_cells_meet_without_a_broadcast(spark):
+    square = spark.createDataFrame([(1, 0, 0, [pieces([box(0, 0, 4)], 10)[0, 0]])],
+                                   "k int, cell_x int, cell_y int, edges array<binary>")
+    shared = overlay.overlap_areas(square.toDF("a", "cell_x", "cell_y", "a_edges").limit(1),
+                                   square.toDF("b", "cell_x", "cell_y", "b_edges").limit(1))
+    assert "BroadcastHashJoin" not in shared._jdf.queryExecution().executedPlan().toString()
+    assert shared.first()["overlap_m2"] == pytest.approx(16)
