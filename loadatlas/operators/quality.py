@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadatlas.functions.text import is_block_group_id
+from loadatlas.operators.joins import sized_broadcast
 from loadatlas.schema import HOURS
 
 LOAD_ISSUES = ["null_geoid", "bad_geoid", "null_year", "null_ports", "null_hour",
@@ -22,9 +23,11 @@ def flag_load_rows(load: DataFrame, charger_types: DataFrame) -> DataFrame:
     """Add ``issues``: the reasons a load row cannot be apportioned cleanly.
 
     ``charger_types`` is a one-column table of the crosswalk's charger types;
-    a charge category equal to none of them (exactly) is unknown.
+    a charge category equal to none of them (exactly) is unknown. The few
+    distinct types are broadcast: shuffled by category, the load would end up
+    in a handful of tasks.
     """
-    types = charger_types.select(F.col("charger_type").alias("_known_type")).distinct()
+    types = sized_broadcast(charger_types.select(F.col("charger_type").alias("_known_type")).distinct())
     joined = load.join(types, load["charge_category"] == F.col("_known_type"), "left")
     any_null_hour = F.lit(False)
     any_negative = F.lit(False)

@@ -6,6 +6,7 @@ import os
 
 import pytest
 from oracle import duckdb_over, same_rows
+from pyspark.sql import functions as F
 
 from loadatlas.operators import quality
 from loadatlas.plans import input_audits as A
@@ -79,3 +80,18 @@ def test_file_inventory(spark, data_root, folder):
     want.columns = got.columns
     want["file_modified_at"] = want["file_modified_at"].dt.tz_localize(None)
     same_rows(got, want)
+
+
+def test_categories_reach_the_load_without_a_shuffle(spark):
+    load = spark.range(1, 4).select(F.concat(F.lit("L"), "id").alias("charge_category"), F.lit("110010001001").alias("geoid"),
+                                    F.lit(2030).alias("year"), F.lit(1).alias("ports"), *[F.lit(1.0).alias(h) for h in HOURS])
+    types = spark.createDataFrame([("L1",), ("L1",), ("L2",)], "charger_type string")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the crosswalk's file were large
+    try:
+        flagged = quality.flag_load_rows(load, types)
+        assert "SortMergeJoin" not in flagged._jdf.queryExecution().executedPlan().toString()
+        assert sorted((r["charge_category"], r["issues"]) for r in flagged.collect()) \
+            == [("L1", []), ("L2", []), ("L3", ["unknown_category"])]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
