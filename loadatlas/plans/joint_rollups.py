@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from loadatlas.operators.apportion import ceiling_as_double, crosswalk_join, rollup
 from loadatlas.operators.joins import sized_broadcast
-from loadatlas.schema import CROSSWALK_REQUIRED, HOURS, LOAD_KEYS, LOAD_REQUIRED, ROLLUP_KEYS
+from loadatlas.schema import CROSSWALK_REQUIRED, HOURS, LOAD_REQUIRED, ROLLUP_KEYS
 from loadatlas.sources.load_curves import read_evolved_load
 from loadatlas.sources.tables import read_table, require_columns
 
@@ -33,21 +33,16 @@ def combined_crosswalk(places: DataFrame, utilities: DataFrame) -> DataFrame:
         F.sum(F.col("place_weight") * F.col("utility_weight")).alias("weight"))
 
 
-def block_group_load(load: DataFrame) -> DataFrame:
-    """Load rows added up per block group, category, scenario and year, nulls skipped.
+def place_utility_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each place's hourly load and ports divide among the utilities that serve it.
 
-    Sums are formed before the shuffle, so a block group with very many rows
-    costs each task one row per scenario and year.
+    Rows come in no particular order. The load is shuffled once, to meet the
+    weights: few of its rows share all their keys, so adding them up first would
+    move nearly as much again.
     """
-    return load.groupBy(*LOAD_KEYS).agg(*[F.sum(c).alias(c) for c in ["ports"] + HOURS])
-
-
-def place_utility_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How each place's hourly load and ports divide among the utilities that serve it."""
     weights = combined_crosswalk(read_table(spark, tables_dir, "place_crosswalk"),
                                  read_table(spark, tables_dir, "utility_crosswalk"))
-    load = block_group_load(read_evolved_load(spark, tables_dir).select(*LOAD_REQUIRED))
-    return rollup(load, weights, ["place_name", "place_state", "utility_name"])
+    return rollup(read_evolved_load(spark, tables_dir), weights, ["place_name", "place_state", "utility_name"], sort=False)
 
 
 def scaled_weights(crosswalk: DataFrame) -> DataFrame:

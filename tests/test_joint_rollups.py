@@ -73,3 +73,10 @@ def test_utility_load_by_hour(spark, sf_dir):
     long = load_reports.utility_hourly_load_long(spark, sf_dir)
     assert long.count() == 24 * wide.count()
     assert long.where("hour = 7").agg(F.sum("load_kw")).first()[0] == pytest.approx(wide.agg(F.sum(HOURS[7])).first()[0])
+
+
+def test_place_utility_load_is_not_sorted_as_a_whole(spark, sf_dir):
+    plan = joint_rollups.place_utility_load(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "rangepartitioning" not in plan
+    # The load itself is summed once, by the keys of the result.
+    assert "hashpartitioning(geoid" not in plan
