@@ -3,7 +3,7 @@
 Large-star and small-star steps (Kiveris et al., 2014) hang every node on the
 smallest node it can reach. A node's neighbours are never gathered: each step
 aggregates minima and joins them back, so a node with very many edges is
-spread over tasks. Steps go on until no edge changes.
+spread over tasks. Steps go on until every node hangs on the smallest one directly.
 """
 
 from __future__ import annotations
@@ -21,6 +21,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _settled(tree: DataFrame) -> bool:
+    """Whether each node of ``tree`` (a, b; b is smaller) hangs on one other that hangs on none."""
+    ends = tree.select(F.explode(F.array(
+        F.struct(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")),
+        F.struct(F.col("b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))).alias("e")).select("e.*")
+    ends = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return ends.where("up > 1 or up = 1 and down = 1").count() == 0
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its smallest reachable node) of every node with an edge.
 
@@ -29,8 +38,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     nodes = (edges.select(F.explode(F.array("a", "b")).alias("node")).where("node is not null").distinct())
     tree = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    tree, last = stored(tree, "edges"), None
-    while True:
+    tree = stored(tree, "edges")
+    while not _settled(tree):
         # Large star: larger neighbours of a node move to the smallest node around it.
         both = tree.unionByName(tree.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
@@ -42,9 +51,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
             F.struct(F.col("b").alias("a"), F.col("m").alias("b")), F.struct("a", F.col("m").alias("b")))).alias("e"))
             .select("e.*").where("a <> b").distinct())
         tree = stored(tree, "edges")
-        state = tree.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == last:
-            break
-        last = state
     return (nodes.join(tree.select(F.col("a").alias("node"), F.col("b").alias("component")), "node", "left")
             .select("node", F.coalesce("component", "node").alias("component")))
+
+
+def joined_components(groups: DataFrame | None, links: DataFrame) -> DataFrame:
+    """``groups`` (node, component) with further ``links`` (a, b) between their nodes, or to new ones.
+
+    Links inside a component are dropped and the others connect whole
+    components, so what was connected before isn't gone through again.
+    """
+    if groups is None:
+        return connected_components(links)
+    side = [groups.select(F.col("node").alias(c), F.col("component").alias(f"{c}_group")) for c in ("a", "b")]
+    between = (links.join(side[0], "a", "left").join(side[1], "b", "left")
+               .select(F.coalesce("a_group", "a").alias("a"), F.coalesce("b_group", "b").alias("b")))
+    moved = stored(connected_components(stored(between.distinct(), "links")), "moved")
+    new = moved.join(groups.select("node"), "node", "left_anti")
+    return (groups.join(moved.select(F.col("node").alias("component"), F.col("component").alias("further")), "component", "left")
+            .select("node", F.coalesce("further", "component").alias("component")).unionByName(new))

@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadatlas.llm.components import stored, connected_components
+from loadatlas.llm.components import connected_components, joined_components, stored
 from loadatlas.llm.ngram_join import linked_sets
 from loadatlas.llm.textblocks import mix, shingle_sets, text_blocks
 from loadatlas.operators.joins import sized_broadcast
@@ -271,18 +271,16 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     keyed = described.where("set_id is not null and doc_id is not null")
     classes = stored(keyed.groupBy("set_id").agg(F.min("doc_id").alias("first_doc")), "classes")
     one = keyed.join(classes.select("set_id", F.col("first_doc").alias("doc_id")), ["set_id", "doc_id"])
-    links = None
-    reached = one.select(F.col("set_id").alias("node"), F.col("set_id").alias("component")).limit(0)
+    reached = None
+    sets = one.withColumn("component", F.col("set_id"))
     for trees, reach in ((range(FIRST_TREES), FIRST_REACH), (range(TREES), REACH)):
-        known = reached.select(F.col("node").alias("set_id"), "component")
-        sets = one.join(known, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-        found = _links(rows, classes, sets, trees, reach, shingle_words, percent)
-        links = found if links is None else links.unionByName(found)
-        reached = stored(connected_components(links), "components")
-    placed = one.join(reached.withColumnRenamed("node", "set_id"), "set_id", "left")
-    crowded = stored(_crowded(placed.withColumn("component", F.coalesce("component", "set_id"))), "crowded")
+        links = _links(rows, classes, sets, trees, reach, shingle_words, percent)
+        reached = stored(joined_components(reached, links), "components")
+        sets = one.join(reached.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
+            "component", F.coalesce("component", "set_id"))
+    crowded = stored(_crowded(sets), "crowded")
     if not crowded.isEmpty():
-        reached = linked_sets(rows, classes.join(crowded, "set_id"), shingle_words, percent, links)
+        reached = linked_sets(rows, classes.join(crowded, "set_id"), shingle_words, percent, reached)
 
     reached = reached.withColumnRenamed("node", "set_id")
     member = classes.join(reached, "set_id", "left").select(

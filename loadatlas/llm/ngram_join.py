@@ -14,8 +14,9 @@ n-grams, so only those are joined. A pair goes on if
 What passes is confirmed once on the full sets. Equal sets count as one.
 
 Only groups are wanted, so a group of very many similar texts needs no pair
-for each two of them: a few rounds compare each set with one drawn set for each
-of its n-grams, and the full join then looks between the groups found only.
+for each two of them: a few rounds, while they find links, compare each set with
+one drawn set for each of its n-grams, and the full join then looks between the
+groups found only.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadatlas.llm.components import connected_components, stored
+from loadatlas.llm.components import joined_components, stored
 from loadatlas.llm.exchange import MESSAGE, answers_to, bucket_of, find, messages, received
 from loadatlas.llm.textblocks import mix, shingle_sets, text_blocks
 from loadatlas.operators.joins import sized_broadcast
@@ -227,13 +228,13 @@ def _all_pairs(rows: DataFrame, percent: int) -> DataFrame:
             .select(*_pair("x", "y")).distinct())
 
 
-def linked_sets(rows: DataFrame, classes: DataFrame, words: int, percent: int, links: DataFrame | None = None
+def linked_sets(rows: DataFrame, classes: DataFrame, words: int, percent: int, groups: DataFrame | None = None
                 ) -> DataFrame:
     """``node`` (a set id) and ``component`` of every set that links lead to or from.
 
     ``rows`` holds texts (doc_id, text) and ``classes`` the sets to join, each
-    with the ``first_doc`` that holds it. Given ``links`` (a, b) count as
-    confirmed; what they connect is not compared again.
+    with the ``first_doc`` that holds it. Given ``groups`` (node, component)
+    count as linked; their sets are not compared among themselves again.
     """
 
     def texts_of(some: DataFrame) -> DataFrame:
@@ -241,18 +242,28 @@ def linked_sets(rows: DataFrame, classes: DataFrame, words: int, percent: int, l
         return rows.join(sized_broadcast(ids, BROADCAST_LIMIT), "doc_id", "left_semi")
 
     leading = stored(leading_shingles(texts_of(classes), words, percent), "leading")
-    if links is None:
-        links = leading.select(F.col("set_id").alias("a"), F.col("set_id").alias("b")).limit(0)
-    for turn in range(STAR_ROUNDS + 1):
-        groups = stored(connected_components(links), "groups")
+    if groups is None:
+        groups = leading.select(F.col("set_id").alias("node"), F.col("set_id").alias("component")).limit(0)
+
+    def link(groups: DataFrame, turn: int | None) -> tuple[DataFrame, bool]:
+        """The groups after one more comparison, by stars or (without ``turn``) in full, and whether it found links."""
         placed = (leading.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
                   .withColumn("component", F.coalesce("component", "set_id")))
-        pairs = _star_pairs(placed, turn, percent) if turn < STAR_ROUNDS else _all_pairs(placed, percent)
-        pairs = stored(pairs, "pairs")
+        pairs = stored(_all_pairs(placed, percent) if turn is None else _star_pairs(placed, turn, percent), "pairs")
+        if pairs.isEmpty():
+            return groups, False
         ends = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
         sets = stored(full_sets(texts_of(classes.join(ends, "set_id")), words), "sets")
-        links = links.unionByName(stored(confirmed(pairs, sets, percent), "links"))
-    return stored(connected_components(links), "groups")
+        links = stored(confirmed(pairs, sets, percent), "links")
+        if links.isEmpty():
+            return groups, False
+        return stored(joined_components(groups, links), "groups"), True
+
+    for turn in range(STAR_ROUNDS):
+        groups, found = link(groups, turn)
+        if not found:
+            break
+    return link(groups, None)[0]
 
 
 def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = NGRAM_WORDS,

@@ -75,3 +75,19 @@ def test_components_of_long_chains_and_stars(spark):
     got = dict(map(tuple, components.connected_components(
         spark.createDataFrame(edges, "a long, b long")).collect()))
     assert got == {**{i: 0 for i in range(61)}, **{i: 100 for i in range(100, 160)}, 200: 200}
+
+
+def test_further_links_do_not_go_through_known_components_again(spark, monkeypatch):
+    stored, rows = components.stored, []
+
+    def counted(df, name):
+        out = stored(df, name)
+        rows.append(out.count())
+        return out
+
+    monkeypatch.setattr(components, "stored", counted)
+    groups = spark.createDataFrame([(i, i // 500 * 500) for i in range(1500)], "node long, component long")
+    links = spark.createDataFrame([(3, 4), (1100, 900), (2000, 1499), (3001, 3000), (7, 7)], "a long, b long")
+    got = dict(map(tuple, components.joined_components(groups, links).collect()))
+    assert got == {**{i: 0 for i in range(500)}, **{i: 500 for i in range(500, 1500)}, 2000: 500, 3000: 3000, 3001: 3000}
+    assert max(rows) <= 7
