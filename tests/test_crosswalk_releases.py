@@ -8,7 +8,7 @@ from oracle import same_rows
 from pyspark.sql import functions as F
 
 from loadatlas.functions.hours import daily_energy
-from loadatlas.operators.apportion import rollup
+from loadatlas.operators.apportion import rollup, weighted_rollup
 from loadatlas.operators.snapshots import read_current
 from loadatlas.plans import crosswalk_releases as R
 from loadatlas.schema import HOURS
@@ -32,6 +32,19 @@ def test_only_touched_groups_are_summed_again(spark, workdir):
         ("kept", 10.0), ("reweighted", 25.0), ("new", 100.0), (None, 200.0)}
 
 
+def test_releases_share_one_shuffle_of_the_load(spark, data_root):
+    tables = os.path.join(data_root, "sf0.001")
+    releases = spark.read.parquet(f"{tables}/place_crosswalk_releases.parquet")
+    placed = R.placed_load(read_evolved_load(spark, tables), releases)
+    newest = releases.agg(F.max("release")).first()[0]
+    summed = weighted_rollup(R.weighted_by(placed, newest), R.PLACE, sort=False)
+    plan = summed._jdf.queryExecution().executedPlan().toString()
+    # Summing needs no shuffle besides the one that spread the placed rows.
+    assert plan.count("Exchange hashpartitioning(place_name") == 1
+    same_rows(summed.toPandas(), rollup(read_evolved_load(spark, tables), releases.where(F.col("release") == newest),
+                                        R.PLACE, sort=False).toPandas())
+
+
 def test_every_release_equals_a_full_rollup(spark, data_root, workdir):
     for folder in ("sf0.001", "odd"):
         tables, state = os.path.join(data_root, folder), f"{workdir}/{folder}"
